@@ -57,7 +57,8 @@ def period_to_date(
     rows = df.where((F.col(ts) <= a) & (F.col(ts) >= earliest))
     if dedup_on is not None:
         rows = rows.select(*by, *dedup_on).distinct()
-    v = N.clean(F.col(value))
+    # Decimal sums: the total, and so its truncation, cannot depend on addition order.
+    v = N.clean(F.col(value)).cast("decimal(38,10)")
     sums = [F.sum(F.when(F.col(ts) >= starts[p], v)).alias(f"_sum_{p}") for p in periods]
     agg = rows.groupBy(*by).agg(*sums) if by else rows.agg(*sums)
     cards = F.explode(F.array(*[

@@ -98,3 +98,71 @@ def transaction_rolling_volume(spark: SparkSession, root: str, window: int = 7)
     rolled = rolling_mean_dense(daily, [], "bucket_index", "transactions", window)
     return rolled.select(F.to_date("bucket_start").alias("day"), F.col("transactions").cast("long").alias("transactions"),
                          "rolling_mean")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+
+def _seconds_sql(x: str) -> str:
+    return f"(CASE WHEN {x} > 16307632000 THEN {x} // 1000 ELSE {x} END)"
+
+
+def _time_sql(x: str) -> str:
+    return f"(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({_seconds_sql(x)}))"
+
+
+NORMALIZE_EPOCH_TIMES_SQL = f"""
+SELECT x, {_time_sql('x')} AS ts, date_trunc('day', {_time_sql('x')}) AS day_start
+FROM (SELECT DISTINCT block_timestamp AS x FROM chain_blocks WHERE block_timestamp IS NOT NULL)
+"""
+
+RELATIVE_DAY_STRINGS_SQL = f"""
+SELECT x, strftime(CAST({_time_sql('x')} AS DATE) - 1, '%Y-%m-%d') AS day
+FROM (SELECT DISTINCT block_timestamp AS x FROM chain_blocks WHERE block_timestamp IS NOT NULL)
+"""
+
+RENAMED_CHAIN_BLOCKS_SQL = """
+SELECT block_number, block_timestamp, miner_address, num_transactions, nrg_consumed AS block_nrg_consumed, nrg_limit,
+       approx_nrg_reward AS nrg_reward, block_size, year AS block_year, month AS block_month, day AS block_day
+FROM chain_blocks
+"""
+
+CHAIN_DAILY_BLOCK_KPIS_SQL = f"""
+WITH b AS (SELECT DISTINCT ON (block_number) * FROM chain_blocks WHERE block_timestamp IS NOT NULL)
+SELECT CAST({_time_sql('block_timestamp')} AS DATE) AS day, count(*) AS blocks,
+       CAST(sum(num_transactions) AS BIGINT) AS transactions, CAST(sum(nrg_consumed) AS BIGINT) AS nrg_consumed,
+       CAST(sum(CAST(CASE WHEN isnan(approx_nrg_reward) THEN NULL ELSE approx_nrg_reward END AS DECIMAL(38,10))) AS DOUBLE) AS nrg_reward,
+       count(DISTINCT miner_address) AS miners
+FROM b GROUP BY 1
+"""
+
+TRANSFERS_LAST_30_DAYS_SQL = f"""
+WITH t AS (SELECT *, {_seconds_sql('transfer_timestamp')} AS s FROM token_transfers),
+b AS (SELECT max(s) AS hi FROM t)
+SELECT transaction_hash, strftime(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(s), '%Y-%m-%d %H:%M:%S') AS block_timestamp,
+       block_number, token_symbol, from_addr, to_addr, approx_value AS value
+FROM t, b WHERE s BETWEEN hi - 30 * 86400 AND hi
+"""
+
+HOURLY_TRANSFER_TIMELINE_SQL = f"""
+WITH t AS (SELECT token_symbol, {_time_sql('transfer_timestamp')} AS ts,
+                  CASE WHEN isnan(approx_value) THEN NULL ELSE approx_value END AS v FROM token_transfers),
+o AS (SELECT date_trunc('day', min(ts)) AS origin FROM t),
+b AS (SELECT token_symbol, date_diff('microsecond', origin, ts) // 3600000000 AS k, v FROM t, o),
+agg AS (SELECT token_symbol, k, count(*) AS n, sum(CAST(v AS DECIMAL(38,10))) AS s FROM b GROUP BY ALL),
+grid AS (SELECT token_symbol, unnest(generate_series(min(k), max(k))) AS k FROM agg GROUP BY token_symbol)
+SELECT g.token_symbol, o.origin + to_seconds(g.k * 3600) AS bucket_start, coalesce(a.n, 0) AS transfers,
+       coalesce(CAST(a.s AS DOUBLE), 0.0) AS value
+FROM grid AS g LEFT JOIN agg AS a USING (token_symbol, k), o
+"""
+
+DAILY_TRANSACTIONS_ROLLING_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (transaction_hash) transaction_hash, block_timestamp FROM chain_transactions),
+daily AS (SELECT CAST({_time_sql('block_timestamp')} AS DATE) AS day, count(*) AS n FROM once GROUP BY 1),
+grid AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
+f AS (SELECT g.day, coalesce(d.n, 0) AS transactions FROM grid AS g LEFT JOIN daily AS d USING (day))
+SELECT day, transactions,
+       CASE WHEN count(*) OVER w = 7 THEN CAST(sum(transactions) OVER w AS DOUBLE) / 7 END AS rolling_mean
+FROM f WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

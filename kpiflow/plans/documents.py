@@ -50,3 +50,25 @@ def document_calendar_scan(spark: SparkSession, root: str, start=None, end=None)
         "block_day": F.dayofmonth("date"),
         "block_year": F.year("date"),
     })
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+_LEAVES_SQL = """market.name AS market_name, market.pair AS market_pair, market.exchange.id AS market_exchange_id,
+       market.exchange.region AS market_exchange_region, price.usd AS price_usd, price.btc AS price_btc"""
+
+FLATTENED_DOCUMENTS_SQL = f"""
+SELECT _id, timestamp, date, source, {_LEAVES_SQL}, volume, tags FROM market_documents
+"""
+
+FLATTENED_DOCUMENTS_WITHOUT_ID_SQL = f"""
+SELECT timestamp, date, source, {_LEAVES_SQL}, volume, tags FROM market_documents
+"""
+
+DOCUMENTS_LAST_90_DAYS_WITH_CALENDAR_SQL = """
+WITH b AS (SELECT max(timestamp) AS hi FROM market_documents)
+SELECT d.*, CAST(month(d.date) AS INTEGER) AS block_month, CAST(day(d.date) AS INTEGER) AS block_day,
+       CAST(year(d.date) AS INTEGER) AS block_year
+FROM market_documents AS d, b WHERE d.timestamp BETWEEN b.hi - INTERVAL 90 DAY AND b.hi
+"""

@@ -152,7 +152,7 @@ def inventory_weekday_profile(spark: SparkSession, root: str, period: str = "mon
     rows = _deliveries(spark, root, CARD_COLUMNS)
     day = F.to_date(DELIVERED)
     return (rows.groupBy(T.day_name(day).alias("day_of_week"), T.period_label(day, period).alias("period_label"))
-            .agg(F.avg(N.clean(F.col(AMOUNT))).alias("mean_amount")))
+            .agg(R.exact_mean(AMOUNT).alias("mean_amount")))
 
 
 def _default_range(spark, root, start, end, days: int = 28):
@@ -315,3 +315,147 @@ def shift_date_py(day, period: str, times: int):
     months = T.PERIOD_MONTHS[period] * times
     y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
     return day.replace(year=y, month=m + 1, day=min(day.day, calendar.monthrange(y, m + 1)[1]))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+_CARD_PERIODS_SQL = """
+periods AS (
+  SELECT v.period,
+         CASE WHEN v.period = 'week' THEN a.anchor - to_days(CAST(isodow(a.anchor) - 1 AS INTEGER))
+              ELSE date_trunc(v.period, a.anchor) END AS period_start,
+         a.anchor
+  FROM (VALUES ('week'), ('month'), ('quarter'), ('year')) AS v(period), anchor AS a
+)"""
+
+FLAGSHIP_KPI_CARDS_SQL = """
+WITH kept AS (SELECT DISTINCT l_quantity AS x, l_shipdate AS ts FROM lineitem)
+SELECT p.period, date_trunc(p.period, TIMESTAMP '1998-08-20 00:00:00') AS period_start,
+       CAST(trunc(coalesce(sum(CAST(CASE WHEN isnan(k.x) THEN NULL ELSE k.x END AS DECIMAL(38,10))), 0)) AS BIGINT) AS value
+FROM (VALUES ('week'), ('month'), ('quarter'), ('year')) AS p(period)
+LEFT JOIN kept AS k
+  ON k.ts BETWEEN date_trunc(p.period, TIMESTAMP '1998-08-20 00:00:00') AND TIMESTAMP '1998-08-20 00:00:00'
+GROUP BY p.period
+"""
+
+INVENTORY_KPI_CARDS_SQL = """
+WITH anchor AS (SELECT max(timestamp_delivered) AS anchor FROM deliveries),
+""" + _CARD_PERIODS_SQL + """,
+kept AS (SELECT DISTINCT delivery_amount AS x, timestamp_delivered AS ts FROM deliveries
+         WHERE timestamp_delivered <= (SELECT anchor FROM anchor))
+SELECT p.period, p.period_start,
+       CAST(trunc(coalesce(sum(CAST(CASE WHEN isnan(k.x) THEN NULL ELSE k.x END AS DECIMAL(38,10))), 0)) AS BIGINT) AS value
+FROM periods AS p LEFT JOIN kept AS k ON k.ts BETWEEN p.period_start AND p.anchor
+GROUP BY p.period, p.period_start
+"""
+
+INVENTORY_KPI_CARDS_BY_GENDER_SQL = """
+WITH anchor AS (SELECT max(timestamp_delivered) AS anchor FROM deliveries),
+""" + _CARD_PERIODS_SQL + """,
+kept AS (
+  SELECT DISTINCT gender AS v, delivery_amount AS x, timestamp_delivered AS ts FROM deliveries
+  WHERE gender IS NOT NULL AND gender <> 'all' AND timestamp_delivered <= (SELECT anchor FROM anchor)
+  UNION ALL
+  SELECT DISTINCT 'all' AS v, delivery_amount AS x, timestamp_delivered AS ts FROM deliveries
+  WHERE timestamp_delivered <= (SELECT anchor FROM anchor)
+),
+vals AS (SELECT DISTINCT gender AS v FROM deliveries WHERE gender IS NOT NULL AND gender <> 'all'
+         UNION SELECT 'all')
+SELECT vals.v AS gender_value, p.period, p.period_start,
+       CAST(trunc(coalesce(sum(CAST(CASE WHEN isnan(k.x) THEN NULL ELSE k.x END AS DECIMAL(38,10))), 0)) AS BIGINT) AS value
+FROM vals CROSS JOIN periods AS p
+LEFT JOIN kept AS k ON k.v = vals.v AND k.ts BETWEEN p.period_start AND p.anchor
+GROUP BY vals.v, p.period, p.period_start
+"""
+
+WAREHOUSE_KPI_CARDS_SQL = """
+WITH anchor AS (SELECT max(timestamp_delivered) AS anchor FROM deliveries),
+""" + _CARD_PERIODS_SQL + """,
+kept AS (SELECT DISTINCT warehouse AS w, delivery_amount AS x, timestamp_delivered AS ts FROM deliveries
+         WHERE timestamp_delivered <= (SELECT anchor FROM anchor)),
+houses AS (SELECT DISTINCT warehouse AS w FROM deliveries)
+SELECT h.w AS warehouse, p.period, p.period_start,
+       CAST(trunc(coalesce(sum(CAST(CASE WHEN isnan(k.x) THEN NULL ELSE k.x END AS DECIMAL(38,10))), 0)) AS BIGINT) AS value
+FROM houses AS h CROSS JOIN periods AS p
+LEFT JOIN kept AS k ON k.w IS NOT DISTINCT FROM h.w AND k.ts BETWEEN p.period_start AND p.anchor
+GROUP BY h.w, p.period, p.period_start
+"""
+
+DEDUP_DELIVERIES_SQL = "SELECT DISTINCT delivery_amount, timestamp_delivered FROM deliveries"
+
+FILTER_DELIVERIES_SQL = "SELECT * FROM deliveries"
+
+DIMENSION_MENU_SQL = """
+SELECT 'gender' AS dimension, v AS value
+FROM (SELECT DISTINCT gender AS v FROM deliveries WHERE gender IS NOT NULL UNION SELECT 'all')
+"""
+
+DELIVERY_TIME_BOUNDS_SQL = """
+SELECT min(timestamp_delivered) AS min_value, max(timestamp_delivered) AS max_value FROM deliveries
+"""
+
+PERIOD_LABELS_SQL = """
+SELECT d AS day, strftime(d, '%Y') AS year_label, strftime(d, '%Y') || 'Q' || CAST(quarter(d) AS VARCHAR) AS quarter_label,
+       strftime(d, '%Y-%m') AS month_label,
+       strftime(d - CAST(isodow(d) - 1 AS INTEGER), '%Y-%m-%d') || '/' || strftime(d - CAST(isodow(d) - 1 AS INTEGER) + 6, '%Y-%m-%d') AS week_label,
+       dayname(d) AS day_name
+FROM (SELECT DISTINCT CAST(timestamp_delivered AS DATE) AS d FROM deliveries)
+"""
+
+PERIOD_STARTS_SQL = """
+SELECT t, t - to_days(CAST(isodow(t) - 1 AS INTEGER)) AS week_start, date_trunc('week', t) AS week_start_midnight,
+       date_trunc('month', t) AS month_start, date_trunc('quarter', t) AS quarter_start, date_trunc('year', t) AS year_start
+FROM (SELECT DISTINCT timestamp_delivered AS t FROM deliveries)
+"""
+
+FLOOR_TIMESTAMPS_SQL = """
+SELECT t, date_trunc('hour', t) AS hour_floor, date_trunc('day', t) AS day_floor
+FROM (SELECT DISTINCT loaded_at AS t FROM deliveries)
+"""
+
+QUARTER_DAY_OFFSETS_SQL = """
+SELECT d AS day, CAST(date_diff('day', CAST(date_trunc('quarter', d) AS DATE), d) AS INTEGER) AS day_of_quarter
+FROM (SELECT DISTINCT CAST(timestamp_delivered AS DATE) AS d FROM deliveries)
+"""
+
+SHIFT_PERIOD_BOUNDS_SQL = """
+SELECT t, p.period,
+       CASE p.period WHEN 'week' THEN t - INTERVAL 7 DAY WHEN 'month' THEN t - INTERVAL 1 MONTH
+                     WHEN 'quarter' THEN t - INTERVAL 3 MONTH ELSE t - INTERVAL 12 MONTH END AS shifted
+FROM (SELECT DISTINCT timestamp_delivered AS t FROM deliveries)
+CROSS JOIN (VALUES ('week'), ('month'), ('quarter'), ('year')) AS p(period)
+"""
+
+WEEKDAY_PROFILE_BY_MONTH_SQL = """
+SELECT dayname(timestamp_delivered) AS day_of_week, strftime(timestamp_delivered, '%Y-%m') AS period_label,
+       CAST(sum(CAST(CASE WHEN isnan(delivery_amount) THEN NULL ELSE delivery_amount END AS DECIMAL(38,10))) AS DOUBLE)
+         / count(CASE WHEN isnan(delivery_amount) THEN NULL ELSE delivery_amount END) AS mean_amount
+FROM deliveries GROUP BY 1, 2
+"""
+
+DELIVERY_DAY_RANGE_SQL = """
+WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries)
+SELECT d.* FROM deliveries AS d, b
+WHERE CAST(d.timestamp_delivered AS DATE) BETWEEN b.e - 29 AND b.e
+"""
+
+DAILY_ZERO_SERIES_SQL = """
+WITH f AS (SELECT min(CAST(timestamp_delivered AS DATE)) AS first_day FROM deliveries)
+SELECT CAST(CAST(s AS DATE) AS TIMESTAMP) AS date, 0.0 AS value
+FROM f, generate_series(CAST(f.first_day - 14 AS TIMESTAMP), CAST(f.first_day - 8 AS TIMESTAMP), INTERVAL 1 DAY) AS g(s)
+WHERE NOT EXISTS (SELECT 1 FROM deliveries
+                  WHERE CAST(timestamp_delivered AS DATE) BETWEEN f.first_day - 14 AND f.first_day - 7)
+"""
+
+DELIVERY_ROLLING_MEAN_SQL = """
+WITH once AS (SELECT DISTINCT ON (delivery_id) delivery_id, timestamp_delivered, delivery_amount FROM deliveries),
+daily AS (SELECT CAST(timestamp_delivered AS DATE) AS day,
+                 sum(CAST(CASE WHEN isnan(delivery_amount) THEN NULL ELSE delivery_amount END AS DECIMAL(38,10))) AS s
+          FROM once GROUP BY 1),
+grid AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
+filled AS (SELECT g.day, coalesce(CAST(d.s AS DOUBLE), 0.0) AS amount FROM grid AS g LEFT JOIN daily AS d USING (day))
+SELECT day, amount,
+       CASE WHEN count(*) OVER w = 7 THEN CAST(sum(CAST(amount AS DECIMAL(38,10))) OVER w / 7 AS DOUBLE) END AS rolling_mean
+FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -284,3 +284,191 @@ def message_export_tsv(spark: SparkSession, root: str, output: str | None = None
     table = flatten_archive(spark, root)
     write_delimited(table, output, sep="\t")
     return read_delimited(spark, output, table.schema, sep="\t")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+_STATUS_SHAPE = r"[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}"
+
+
+def _instant_sql(s: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({s}, '{_STATUS_SHAPE}') "
+            f"THEN try_strptime(substr({s}, 5), '%b %d %H:%M:%S %z %Y') END)")
+
+
+def _wall_clock_sql(s: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({s}, '{_STATUS_SHAPE}') "
+            f"THEN try_strptime(substr({s}, 5, 15) || ' ' || substr({s}, 27, 4), '%b %d %H:%M:%S %Y') END)")
+
+
+_MESSAGES_SQL = f"""
+latest AS (SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+msgs AS (SELECT id AS message_ID, timezone('UTC', {_instant_sql('created_at')}) AS created_utc,
+                coalesce(full_text, text) AS message_text, "user".id AS user_ID, "user".screen_name AS screen_name
+         FROM latest)"""
+
+_TOPIC_SQL = r"""
+topic AS (SELECT query AS topic FROM statuses GROUP BY query ORDER BY count(*) DESC, query LIMIT 1),
+terms AS (SELECT list_filter(string_split_regex(lower(topic), '[,\s]+'), lambda x: x <> '') AS terms FROM topic),
+matches AS (SELECT m.* FROM msgs AS m, terms
+            WHERE len(terms) > 0
+              AND list_has_all(list_transform(regexp_extract_all(m.message_text, '[\p{L}\p{N}]+'), lambda x: lower(x)), terms))"""
+
+SEARCH_TOP_TOPIC_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL}
+SELECT message_ID, created_utc AS created_at, message_text AS text FROM matches
+"""
+
+LATEST_100_MESSAGES_SQL = f"""
+WITH {_MESSAGES_SQL}
+SELECT row_number() OVER (ORDER BY created_utc DESC, message_ID DESC) AS rank, message_ID, created_utc AS created_at,
+       message_text AS text
+FROM msgs WHERE created_utc IS NOT NULL ORDER BY created_utc DESC, message_ID DESC LIMIT 100
+"""
+
+TOP_TOPIC_MESSAGE_TABLE_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL}
+SELECT CAST(row_number() OVER (ORDER BY created_utc DESC, message_ID DESC) AS INTEGER) AS rank, message_ID,
+       created_utc AS created_at, message_text AS text
+FROM matches WHERE created_utc IS NOT NULL AND message_text IS NOT NULL
+ORDER BY created_utc DESC, message_ID DESC LIMIT 10
+"""
+
+FIRST_PAGE_OF_TOP_TOPIC_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL}
+SELECT CAST(row_number() OVER (ORDER BY message_ID DESC) AS INTEGER) AS rank, message_ID, created_utc AS created_at,
+       message_text AS text
+FROM matches ORDER BY message_ID DESC LIMIT 100
+"""
+
+ALL_PAGES_OF_TOP_TOPIC_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL},
+ranked AS (SELECT row_number() OVER (ORDER BY message_ID DESC) AS r, message_ID, message_text FROM matches)
+SELECT (r - 1) // 100 + 1 AS page_number, CAST((r - 1) % 100 + 1 AS INTEGER) AS position, message_ID,
+       message_text AS text
+FROM ranked
+"""
+
+MESSAGES_BY_TIME_SQL = f"""
+WITH {_MESSAGES_SQL}
+SELECT row_number() OVER (ORDER BY created_utc ASC NULLS FIRST, user_ID ASC NULLS FIRST, message_ID) AS position,
+       message_ID, round(epoch_us(created_utc) / 1000000.0, 3) AS creation_date, user_ID
+FROM msgs
+"""
+
+LOOKBACK_40000_SECONDS_SQL = f"""
+WITH {_MESSAGES_SQL}, b AS (SELECT max(created_utc) AS hi FROM msgs)
+SELECT message_ID, created_utc AS created_at, message_text AS text, screen_name AS user_screen_name
+FROM msgs, b WHERE created_utc BETWEEN b.hi - INTERVAL 40000 SECOND AND b.hi
+"""
+
+PARSED_STATUS_TIMES_SQL = f"""
+SELECT created_at, {_wall_clock_sql('created_at')} AS wall_clock,
+       CAST(epoch({_instant_sql('created_at')}) AS BIGINT) AS epoch_seconds
+FROM (SELECT DISTINCT created_at FROM statuses WHERE created_at IS NOT NULL)
+"""
+
+TOP_TOPIC_ARRIVAL_GAPS_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL},
+kept AS (SELECT * FROM matches WHERE created_utc IS NOT NULL AND message_text IS NOT NULL),
+g AS (SELECT message_ID, created_utc, lead(created_utc) OVER (ORDER BY created_utc, message_ID) AS nxt FROM kept)
+SELECT message_ID, created_utc AS created_at, date_diff('microsecond', created_utc, nxt) / 1000000.0 AS gap_seconds
+FROM g WHERE nxt IS NOT NULL
+"""
+
+USER_ARRIVAL_GAPS_SQL = f"""
+WITH {_MESSAGES_SQL},
+g AS (SELECT user_ID, message_ID, created_utc,
+             lead(created_utc) OVER (PARTITION BY user_ID ORDER BY created_utc, message_ID) AS nxt
+      FROM msgs WHERE created_utc IS NOT NULL AND user_ID IS NOT NULL)
+SELECT user_ID, message_ID, created_utc AS created_at, date_diff('microsecond', created_utc, nxt) / 1000000.0 AS gap_seconds
+FROM g WHERE nxt IS NOT NULL
+"""
+
+DAILY_MESSAGES_PER_USER_SQL = f"""
+WITH {_MESSAGES_SQL},
+kept AS (SELECT * FROM msgs WHERE created_utc IS NOT NULL AND user_ID IS NOT NULL),
+o AS (SELECT date_trunc('day', min(created_utc)) AS origin FROM kept),
+agg AS (SELECT user_ID, date_diff('microsecond', o.origin, created_utc) // 86400000000 AS k, count(*) AS n
+        FROM kept, o GROUP BY ALL),
+grid AS (SELECT user_ID, unnest(generate_series(min(k), max(k))) AS k FROM agg GROUP BY user_ID)
+SELECT g.user_ID, o.origin + to_seconds(g.k * 86400) AS bucket_start, coalesce(a.n, 0) AS message_count
+FROM grid AS g LEFT JOIN agg AS a USING (user_ID, k), o
+"""
+
+TOP_TOPIC_VOLUME_ROLLING_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL},
+kept AS (SELECT * FROM matches WHERE created_utc IS NOT NULL),
+o AS (SELECT date_trunc('day', min(created_utc)) AS origin FROM kept),
+agg AS (SELECT date_diff('microsecond', o.origin, created_utc) // 900000000 AS k, count(*) AS n FROM kept, o GROUP BY 1),
+grid AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM agg),
+f AS (SELECT g.k, coalesce(a.n, 0) AS n FROM grid AS g LEFT JOIN agg AS a USING (k))
+SELECT o.origin + to_seconds(f.k * 900) AS bucket_start, n AS message_count,
+       CASE WHEN count(*) OVER w = 3 THEN CAST(sum(n) OVER w AS DOUBLE) / 3 END AS rolling_mean
+FROM f, o WINDOW w AS (ORDER BY f.k ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+WEEKLY_MESSAGE_VOLUME_SQL = f"""
+WITH {_MESSAGES_SQL},
+agg AS (SELECT CAST(date_trunc('week', created_utc) AS DATE) AS period_start, count(*) AS n
+        FROM msgs WHERE created_utc IS NOT NULL GROUP BY 1),
+grid AS (SELECT CAST(unnest(generate_series(CAST(min(period_start) AS TIMESTAMP), CAST(max(period_start) AS TIMESTAMP),
+                                            INTERVAL 7 DAY)) AS DATE) AS period_start FROM agg)
+SELECT g.period_start + 6 AS period_end, g.period_start, coalesce(a.n, 0) AS message_count
+FROM grid AS g LEFT JOIN agg AS a USING (period_start)
+"""
+
+_SCORES_SQL = r"""
+pieces AS (SELECT s.message_ID, p.piece
+           FROM scored_input AS s
+           LEFT JOIN LATERAL (SELECT unnest(list_filter(string_split_regex(s.message_text, '[\s\p{Z}\x{85}\x{0B}]+'),
+                                                        lambda x: x <> '')) AS piece) AS p ON TRUE),
+valued AS (SELECT pc.message_ID, pc.piece,
+                  CAST(coalesce(a.valence, b.valence) AS DECIMAL(20,6)) AS v
+           FROM pieces AS pc
+           LEFT JOIN lexicon AS a ON a.token = lower(pc.piece)
+           LEFT JOIN lexicon AS b
+             ON b.token = lower(regexp_replace(pc.piece, '^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$', '', 'g'))),
+sums AS (SELECT message_ID,
+                sum(CASE WHEN piece IS NOT NULL AND v > 0 THEN abs(v) + 1 ELSE 0 END) AS p,
+                sum(CASE WHEN piece IS NOT NULL AND v < 0 THEN abs(v) + 1 ELSE 0 END) AS n,
+                sum(CASE WHEN piece IS NOT NULL AND (v IS NULL OR v = 0) THEN 1 ELSE 0 END) AS u
+         FROM valued GROUP BY message_ID),
+ints AS (SELECT message_ID, CAST(p * 1000000 AS HUGEINT) AS p, CAST(n * 1000000 AS HUGEINT) AS n,
+                CAST(u * 1000000 AS HUGEINT) AS u FROM sums),
+scores AS (SELECT message_ID,
+                  CASE WHEN p + n + u > 0 THEN CAST((p * 200 + (p + n + u)) // ((p + n + u) * 2) AS DOUBLE) / 100 ELSE 0.0 END AS pos,
+                  CASE WHEN p + n + u > 0 THEN CAST((n * 200 + (p + n + u)) // ((p + n + u) * 2) AS DOUBLE) / 100 ELSE 0.0 END AS neg,
+                  CASE WHEN p + n + u > 0 THEN CAST((u * 200 + (p + n + u)) // ((p + n + u) * 2) AS DOUBLE) / 100 ELSE 0.0 END AS neu
+           FROM ints)"""
+
+MESSAGE_SENTIMENT_SHARES_SQL = f"""
+WITH {_MESSAGES_SQL}, scored_input AS (SELECT message_ID, message_text FROM msgs), {_SCORES_SQL}
+SELECT message_ID, pos, neg, neu FROM scores
+"""
+
+TOP_TOPIC_HALF_HOUR_SENTIMENT_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL},
+scored_input AS (SELECT * FROM matches WHERE created_utc IS NOT NULL AND message_text IS NOT NULL), {_SCORES_SQL},
+kept AS (SELECT s.created_utc, sc.pos, sc.neg, sc.neu FROM scored_input AS s JOIN scores AS sc USING (message_ID)),
+o AS (SELECT date_trunc('day', min(created_utc)) AS origin FROM kept),
+agg AS (SELECT date_diff('microsecond', o.origin, created_utc) // 1800000000 AS k,
+               CAST(sum(CAST(pos AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS pos,
+               CAST(sum(CAST(neg AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neg,
+               CAST(sum(CAST(neu AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neu
+        FROM kept, o GROUP BY 1),
+grid AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM agg)
+SELECT o.origin + to_seconds(g.k * 1800) AS bucket_start, coalesce(a.pos, 0.0) AS pos, coalesce(a.neg, 0.0) AS neg,
+       coalesce(a.neu, 0.0) AS neu
+FROM grid AS g LEFT JOIN agg AS a USING (k), o
+"""
+
+FLAT_MESSAGE_TABLE_SQL = f"""
+WITH latest AS (SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+SELECT id AS message_ID, {_wall_clock_sql('created_at')} AS human_readable_creation_date,
+       epoch_us({_instant_sql('created_at')}) / 1000000.0 AS creation_date, coalesce(full_text, text) AS text,
+       "user".id AS user_ID, epoch_us({_instant_sql('"user".created_at')}) / 1000000.0 AS user_creation_date,
+       "user".name AS user_name, "user".screen_name AS user_screen_name
+FROM latest
+"""

@@ -104,3 +104,92 @@ def fill_missing_metrics(spark: SparkSession, root: str, mode: str = "fill") ->
 def format_kpi_values(spark: SparkSession, root: str) -> DataFrame:
     """Whole-table card values: sums truncated, means rounded to 3 places with '%' appended."""
     return kpi.format_metrics(_metrics(spark, root), SOCIAL_METRIC_SPEC)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _spec_sql() -> str:
+    sums = [f"CAST(sum({c}) AS BIGINT) AS {c}" for c in SUMMED_METRICS]
+    means = [f"CAST(sum(CAST({_clean_sql(c)} AS DECIMAL(38,10))) AS DOUBLE) / count({_clean_sql(c)}) AS {c}"
+             for c in AVERAGED_METRICS]
+    return ", ".join(sums + means)
+
+
+_METRIC_LIST = ", ".join(METRICS)
+
+WEEKLY_METRICS_ROLLUP_SQL = f"""
+WITH agg AS (SELECT CAST(date_trunc('week', metric_ts) AS DATE) AS period_start, {_spec_sql()}
+             FROM social_metrics GROUP BY 1),
+grid AS (SELECT CAST(unnest(generate_series(CAST(min(period_start) AS TIMESTAMP), CAST(max(period_start) AS TIMESTAMP),
+                                            INTERVAL 7 DAY)) AS DATE) AS period_start FROM agg)
+SELECT g.period_start + 6 AS period_end, g.period_start, {_METRIC_LIST}
+FROM grid AS g LEFT JOIN agg USING (period_start)
+"""
+
+WEEKLY_METRICS_ROLLUP_BY_TOPIC_SQL = f"""
+WITH agg AS (SELECT topic, CAST(date_trunc('week', metric_ts) AS DATE) AS period_start, {_spec_sql()}
+             FROM social_metrics GROUP BY 1, 2),
+grid AS (SELECT topic, CAST(unnest(generate_series(CAST(min(period_start) AS TIMESTAMP), CAST(max(period_start) AS TIMESTAMP),
+                                                   INTERVAL 7 DAY)) AS DATE) AS period_start FROM agg GROUP BY topic)
+SELECT g.topic, g.period_start + 6 AS period_end, g.period_start, {_METRIC_LIST}
+FROM grid AS g LEFT JOIN agg USING (topic, period_start)
+"""
+
+MONTHLY_MENTION_RATIOS_SQL = """
+WITH agg AS (SELECT CAST(date_trunc('month', metric_ts) AS DATE) AS period_start,
+                    coalesce(sum(tw_mentions), 0) AS i, coalesce(sum(tw_emojis_count), 0) AS f1,
+                    coalesce(sum(tw_replies_from_followers), 0) AS f2, coalesce(sum(tw_replies_from_following), 0) AS f3,
+                    coalesce(sum(tw_reply_hashtags), 0) AS f4
+             FROM social_metrics GROUP BY 1),
+grid AS (SELECT CAST(unnest(generate_series(CAST(min(period_start) AS TIMESTAMP), CAST(max(period_start) AS TIMESTAMP),
+                                            INTERVAL 1 MONTH)) AS DATE) AS period_start FROM agg),
+f AS (SELECT g.period_start, coalesce(i, 0) AS i, coalesce(f1, 0) AS f1, coalesce(f2, 0) AS f2,
+             coalesce(f3, 0) AS f3, coalesce(f4, 0) AS f4 FROM grid AS g LEFT JOIN agg USING (period_start))
+SELECT CAST(period_start + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS period_end, period_start,
+       CASE WHEN i = 0 THEN 0.0 WHEN f1 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f1 END AS count,
+       CASE WHEN i = 0 THEN 0.0 WHEN f2 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f2 END AS followers,
+       CASE WHEN i = 0 THEN 0.0 WHEN f3 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f3 END AS following,
+       CASE WHEN i = 0 THEN 0.0 WHEN f4 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f4 END AS hashtags
+FROM f
+"""
+
+MENTION_RATIO_CARDS_LAST_90_DAYS_SQL = """
+WITH b AS (SELECT max(CAST(metric_ts AS DATE)) AS e FROM social_metrics),
+s AS (SELECT coalesce(sum(tw_mentions), 0) AS i, coalesce(sum(tw_emojis_count), 0) AS f1,
+             coalesce(sum(tw_replies_from_followers), 0) AS f2, coalesce(sum(tw_replies_from_following), 0) AS f3,
+             coalesce(sum(tw_reply_hashtags), 0) AS f4
+      FROM social_metrics, b WHERE CAST(metric_ts AS DATE) BETWEEN b.e - 89 AND b.e)
+SELECT feature, CASE WHEN i = 0 THEN 0.0 WHEN f = 0 THEN NULL ELSE round(CAST(i AS DOUBLE) / f, 3) END AS ratio, title
+FROM s, (SELECT 'tw_emojis_count' AS feature, 1 AS n, 'mentionss per count' AS title
+         UNION ALL SELECT 'tw_replies_from_followers', 2, 'mentionss per followers'
+         UNION ALL SELECT 'tw_replies_from_following', 3, 'mentionss per following'
+         UNION ALL SELECT 'tw_reply_hashtags', 4, 'mentionss per hashtags') AS v,
+     LATERAL (SELECT CASE v.n WHEN 1 THEN f1 WHEN 2 THEN f2 WHEN 3 THEN f3 ELSE f4 END AS f)
+"""
+
+RESAMPLE_METRICS_3H_SQL = f"""
+WITH o AS (SELECT date_trunc('day', min(metric_ts)) AS origin FROM social_metrics),
+agg AS (SELECT date_diff('microsecond', o.origin, metric_ts) // 10800000000 AS k, {_spec_sql()}
+        FROM social_metrics, o GROUP BY 1),
+grid AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM agg)
+SELECT o.origin + to_seconds(g.k * 10800) AS bucket_start, {_METRIC_LIST}
+FROM grid AS g LEFT JOIN agg USING (k), o
+"""
+
+FILLED_METRICS_SQL = "SELECT metric_ts, topic, " + ", ".join(
+    [f"coalesce({c}, 0) AS {c}" for c in SUMMED_METRICS]
+    + [f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in AVERAGED_METRICS]
+) + " FROM social_metrics"
+
+METRIC_CARD_VALUES_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS metric, CAST(trunc(sum({c})) AS DOUBLE) AS value, "
+     f"CAST(CAST(trunc(sum({c})) AS BIGINT) AS VARCHAR) AS label FROM social_metrics" for c in SUMMED_METRICS]
+    + [f"SELECT '{c}' AS metric, round(avg({_clean_sql(c)}), 3) AS value, "
+       f"CAST(round(avg({_clean_sql(c)}), 3) AS VARCHAR) || '%' AS label FROM social_metrics" for c in AVERAGED_METRICS]
+)
