@@ -472,3 +472,22 @@ SELECT id AS message_ID, {_wall_clock_sql('created_at')} AS human_readable_creat
        "user".name AS user_name, "user".screen_name AS user_screen_name
 FROM latest
 """
+
+
+def forecast_message_volume(spark: SparkSession, root: str, horizon_days: int = 14) -> DataFrame:
+    """Daily message volume per search term, forecast ``horizon_days`` ahead with an interval.
+
+    History is the count of distinct statuses per term and UTC day, empty days
+    counted as 0 between a term's first and last day.
+    """
+    from kpiflow.operators.forecast import forecast_series
+
+    msgs = _messages(spark, root, ["created_at", "query"]).where(F.col("created_utc").isNotNull())
+    origin = R.origin_of(msgs, "created_utc")
+    if origin is None:
+        return spark.createDataFrame([], "topic string, day date, forecast double, lower double, upper double")
+    daily = R.resample_fixed(msgs, "created_utc", 86400, [F.count(F.lit(1)).alias("messages")], origin,
+                             by=["query"], fill={"messages": 0})
+    daily = daily.select("query", F.to_date("bucket_start").alias("day"), F.col("messages").cast("double"))
+    out = forecast_series(daily, "query", "day", "messages", horizon_days)
+    return out.withColumnRenamed("series", "topic")

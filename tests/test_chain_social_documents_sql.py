@@ -5,7 +5,7 @@ import pytest
 from kpiflow.plans import chain as C
 from kpiflow.plans import documents as D
 from kpiflow.plans import social as S
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (C.normalize_epoch_times, C.NORMALIZE_EPOCH_TIMES_SQL),
@@ -28,6 +28,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, medium, job, sql):
-    assert_matches_sql(job(spark, medium), sql, medium)
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    folder = sf_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)

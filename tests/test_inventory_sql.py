@@ -3,7 +3,7 @@
 import pytest
 
 from kpiflow.plans import inventory as I
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (I.flagship_kpi_cards, I.FLAGSHIP_KPI_CARDS_SQL),
@@ -26,9 +26,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, medium, job, sql):
-    assert_matches_sql(job(spark, medium), sql, medium)
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    folder = sf_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
 
 
 def test_flagship_values(spark, small):
