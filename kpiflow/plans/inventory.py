@@ -459,3 +459,53 @@ SELECT day, amount,
        CASE WHEN count(*) OVER w = 7 THEN CAST(sum(CAST(amount AS DECIMAL(38,10))) OVER w / 7 AS DOUBLE) END AS rolling_mean
 FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+WEEKLY_ROW_SHIFT_COMPARISON_SQL = """
+WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries),
+r AS (SELECT timestamp_delivered, delivery_amount FROM deliveries, b
+      WHERE CAST(timestamp_delivered AS DATE) BETWEEN b.e - 27 AND b.e + 1),
+p AS (SELECT row_number() OVER (ORDER BY timestamp_delivered, delivery_amount NULLS FIRST) AS row_position,
+             timestamp_delivered AS date,
+             CASE WHEN delivery_amount IS NULL OR isnan(delivery_amount) THEN 0.0 ELSE delivery_amount END AS v
+      FROM r)
+SELECT row_position, date, v AS "0_periods_prev", coalesce(lag(v, 7) OVER w, 0.0) AS "1_periods_prev",
+       coalesce(lag(v, 14) OVER w, 0.0) AS "2_periods_prev", coalesce(lag(v, 21) OVER w, 0.0) AS "3_periods_prev"
+FROM p WINDOW w AS (ORDER BY row_position)
+"""
+
+_DAILY_AMOUNTS_SQL = """
+daily AS (SELECT {keys}CAST(timestamp_delivered AS DATE) AS d,
+                 CAST(sum(CAST(CASE WHEN isnan(delivery_amount) THEN NULL ELSE delivery_amount END AS DECIMAL(38,10))) AS DOUBLE) AS v
+          FROM deliveries GROUP BY ALL)"""
+
+MONTHLY_CALENDAR_COMPARISON_SQL = """
+WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries),
+""" + _DAILY_AMOUNTS_SQL.format(keys="") + """,
+grid AS (SELECT o.day_offset, q.i, CAST(CAST(b.e - 27 AS DATE) - to_months(CAST(q.i AS INTEGER)) AS DATE) + CAST(o.day_offset AS INTEGER) AS d
+         FROM b, (SELECT range AS day_offset FROM range(0, 28)) AS o, (SELECT range AS i FROM range(0, 4)) AS q),
+filled AS (SELECT g.day_offset, g.i, coalesce(daily.v, 0.0) AS v FROM grid AS g LEFT JOIN daily USING (d))
+SELECT CAST(b.e - 27 + CAST(day_offset AS INTEGER) AS DATE) AS day, CAST(day_offset AS INTEGER) AS day_offset,
+       max(CASE WHEN i = 0 THEN v END) AS "0_periods_prev", max(CASE WHEN i = 1 THEN v END) AS "1_periods_prev",
+       max(CASE WHEN i = 2 THEN v END) AS "2_periods_prev", max(CASE WHEN i = 3 THEN v END) AS "3_periods_prev"
+FROM filled, b GROUP BY day_offset, b.e
+"""
+
+WAREHOUSE_WEEKLY_CALENDAR_COMPARISON_SQL = """
+WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries),
+""" + _DAILY_AMOUNTS_SQL.format(keys="warehouse, ") + """,
+houses AS (SELECT DISTINCT warehouse FROM deliveries),
+grid AS (SELECT h.warehouse, o.day_offset, q.i, CAST(b.e - 27 - 7 * q.i + o.day_offset AS DATE) AS d
+         FROM houses AS h, b, (SELECT CAST(range AS INTEGER) AS day_offset FROM range(0, 28)) AS o,
+              (SELECT CAST(range AS INTEGER) AS i FROM range(0, 4)) AS q),
+filled AS (SELECT g.warehouse, g.day_offset, g.i, coalesce(daily.v, 0.0) AS v
+           FROM grid AS g LEFT JOIN daily ON daily.warehouse IS NOT DISTINCT FROM g.warehouse AND daily.d = g.d)
+SELECT warehouse, CAST(b.e - 27 + day_offset AS DATE) AS day, day_offset,
+       max(CASE WHEN i = 0 THEN v END) AS "0_periods_prev", max(CASE WHEN i = 1 THEN v END) AS "1_periods_prev",
+       max(CASE WHEN i = 2 THEN v END) AS "2_periods_prev", max(CASE WHEN i = 3 THEN v END) AS "3_periods_prev"
+FROM filled, b GROUP BY warehouse, day_offset, b.e
+"""
+
+CACHED_LAST_30_DAYS_SQL = """
+WITH b AS (SELECT max(timestamp_delivered) AS hi FROM deliveries)
+SELECT d.* FROM deliveries AS d, b WHERE d.timestamp_delivered BETWEEN b.hi - INTERVAL 30 DAY AND b.hi
+"""

@@ -172,3 +172,57 @@ def snapshot_freshness(spark: SparkSession, root: str, expected: Sequence[str] =
     if as_of is None:
         as_of = scalar(snaps, F.max("snapshot_ts"))
     return kpi.freshness(snaps, list(expected), as_of, ok=F.col("status") == F.lit("ok"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the stored table each job leaves behind with its default parameters.
+
+ALL_DELIVERIES_SQL = "SELECT * FROM deliveries"
+
+DELIVERIES_WITHOUT_LAST_30_DAYS_SQL = """
+WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries)
+SELECT d.* FROM deliveries AS d, b WHERE NOT (CAST(d.timestamp_delivered AS DATE) BETWEEN b.e - 29 AND b.e)
+"""
+
+UPSERTED_LAST_30_DAYS_SQL = """
+WITH c AS (SELECT CAST(max(CAST(timestamp_delivered AS DATE)) - 60 AS TIMESTAMP) AS cutoff FROM deliveries),
+target AS (SELECT d.* FROM deliveries AS d, c WHERE d.loaded_at < c.cutoff),
+batch AS (SELECT d.* FROM deliveries AS d, c
+          WHERE CAST(d.timestamp_delivered AS DATE) BETWEEN CAST(c.cutoff AS DATE) - 30 AND CAST(c.cutoff AS DATE) - 1),
+r AS (SELECT min(CAST(timestamp_delivered AS DATE)) AS lo, max(CAST(timestamp_delivered AS DATE)) AS hi FROM batch)
+SELECT t.* FROM target AS t, r WHERE r.lo IS NULL OR NOT (CAST(t.timestamp_delivered AS DATE) BETWEEN r.lo AND r.hi)
+UNION ALL SELECT * FROM batch
+"""
+
+REPLAYED_MONTH_END_RELOADS_SQL = """
+WITH months AS (SELECT unnest(generate_series(date_trunc('month', min(timestamp_delivered)),
+                                              date_trunc('month', max(timestamp_delivered)), INTERVAL 1 MONTH)) AS m
+                FROM deliveries),
+batches AS (SELECT months.m, d.* FROM months JOIN deliveries AS d
+              ON CAST(d.timestamp_delivered AS DATE) BETWEEN CAST(months.m AS DATE) - 7
+                                                        AND CAST(months.m + INTERVAL 1 MONTH AS DATE) - 1
+             AND d.loaded_at < months.m + INTERVAL 1 MONTH),
+bounds AS (SELECT m, min(CAST(timestamp_delivered AS DATE)) AS lo, max(CAST(timestamp_delivered AS DATE)) AS hi
+           FROM batches GROUP BY m),
+winner AS (SELECT x.day, max(b.m) AS m
+           FROM (SELECT DISTINCT CAST(timestamp_delivered AS DATE) AS day FROM deliveries) AS x
+           JOIN bounds AS b ON x.day BETWEEN b.lo AND b.hi GROUP BY x.day)
+SELECT bt.delivery_id, bt.timestamp_delivered, bt.delivery_amount, bt.gender, bt.warehouse, bt.loaded_at
+FROM batches AS bt JOIN winner AS w ON CAST(bt.timestamp_delivered AS DATE) = w.day AND bt.m = w.m
+"""
+
+DELIVERIES_TABLE_COLUMNS_SQL = """
+SELECT * FROM (VALUES ('delivery_id', 'bigint', false), ('timestamp_delivered', 'timestamp_ntz', false),
+                      ('delivery_amount', 'double', false), ('gender', 'string', false), ('warehouse', 'string', false),
+                      ('loaded_at', 'timestamp_ntz', false), ('delivery_day', 'date', true))
+       AS t(column_name, data_type, is_partition)
+"""
+
+FRESHNESS_OF_DASHBOARD_TABLES_SQL = """
+WITH a AS (SELECT CAST(CAST(max(snapshot_ts) AS DATE) - 1 AS TIMESTAMP) AS cutoff FROM backup_snapshots),
+names AS (SELECT * FROM (VALUES ('statuses'), ('deliveries'), ('social_metrics'), ('market_documents'),
+                                ('chain_blocks'), ('chain_transactions'), ('token_transfers')) AS v(collection)),
+latest AS (SELECT collection, max(snapshot_ts) AS latest_snapshot FROM backup_snapshots WHERE status = 'ok' GROUP BY 1)
+SELECT n.collection, l.latest_snapshot, coalesce(l.latest_snapshot >= a.cutoff, false) AS fresh
+FROM names AS n LEFT JOIN latest AS l USING (collection), a
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiflow.plans.messages import default_topic
+from kpiflow.plans.messages import _instant_sql, _wall_clock_sql, default_topic
 from kpiflow.session import fresh_folder
 from kpiflow.sources.tables import STATUSES, read_table
 from kpiflow.streaming import common as C
@@ -62,3 +62,34 @@ def stream_chain_blocks_ingest(spark: SparkSession, root: str, sink: str | None
     sink, checkpoint = _folders(spark, "blocks", sink, checkpoint)
     J.ingest_blocks(spark, root, sink, checkpoint, pattern="chain_blocks.parquet")
     return spark.read.parquet(sink).select(*J.BLOCK_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the final result of each stream once every file is processed.
+
+
+INGESTED_ARCHIVE_SQL = f"""
+SELECT id AS message_ID, {_wall_clock_sql('created_at')} AS wall_clock,
+       epoch_us({_instant_sql('created_at')}) / 1000000.0 AS creation_date, coalesce(full_text, text) AS text,
+       "user".id AS user_ID, fetched_at
+FROM statuses
+"""
+
+FIRST_FETCHED_STATUSES_SQL = """
+SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
+"""
+
+DAILY_DELIVERY_TOTALS_SQL = """
+SELECT CAST(timestamp_delivered AS DATE) AS delivery_date, count(*) AS deliveries,
+       CAST(sum(CAST(CASE WHEN isnan(delivery_amount) THEN NULL ELSE delivery_amount END AS DECIMAL(38,10))) AS DOUBLE) AS amount
+FROM (SELECT DISTINCT ON (delivery_id) * FROM deliveries) GROUP BY 1
+"""
+
+CLEAN_BLOCKS_SQL = """
+SELECT block_number,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CASE WHEN block_timestamp > 16307632000 THEN block_timestamp // 1000
+                                                         ELSE block_timestamp END) AS block_time,
+       miner_address, num_transactions, nrg_consumed AS block_nrg_consumed, nrg_limit, approx_nrg_reward AS nrg_reward,
+       block_size, year AS block_year, month AS block_month, day AS block_day
+FROM (SELECT DISTINCT ON (block_number) * FROM chain_blocks)
+"""
