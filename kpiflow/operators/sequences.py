@@ -94,3 +94,22 @@ def rolling_mean_dense(df: DataFrame, by: Sequence[str], index: str, value: str,
     joined = df.join(sums, [*by, index], "left")
     mean = F.when(F.col("_n") == window, (F.col("_s") / F.lit(window)).cast("double"))
     return joined.withColumn(out, mean).drop("_s", "_n")
+
+
+def row_shift_comparison(df: DataFrame, order: Sequence[Column], key: Column, value: str, step: int, k: int,
+                         prefix: str = "periods_prev") -> DataFrame:
+    """Each row beside the ``value`` of the rows ``i * step`` positions earlier, for i = 1..k.
+
+    Adds ``row_position`` (1-based, see :func:`global_positions`) and columns
+    ``0_<prefix>`` (the row's own value) to ``k_<prefix>``; a position before
+    the first row gives 0. Each row sends its value forward to the k rows
+    that compare against it, so the work is one shuffle of k copies.
+    """
+    ranked = global_positions(df, order, key, name="row_position")
+    sent = ranked.select(F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_i"), "row_position", F.col(value).alias("_sv"))
+    sent = sent.select((F.col("row_position") + F.col("_i") * F.lit(step)).alias("row_position"), "_i", "_sv")
+    received = sent.groupBy("row_position").pivot("_i", list(range(1, k + 1))).agg(F.first("_sv"))
+    out = ranked.join(received, "row_position", "left")
+    shifted = [F.col(value).alias(f"0_{prefix}")] + [
+        F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias(f"{i}_{prefix}") for i in range(1, k + 1)]
+    return out.select(*[c for c in ranked.columns], *shifted).drop(*[str(i) for i in range(1, k + 1)])

@@ -18,7 +18,7 @@ from kpiflow.functions import times as T
 from kpiflow.operators import filters as FL
 from kpiflow.operators import kpi
 from kpiflow.operators import resample as R
-from kpiflow.operators.sequences import global_positions, rolling_mean_dense
+from kpiflow.operators.sequences import rolling_mean_dense, row_shift_comparison
 from kpiflow.plans.common import latest_time, scalar, to_date, to_datetime
 from kpiflow.sources.tables import read_table
 
@@ -236,15 +236,8 @@ def inventory_period_over_period(spark: SparkSession, root: str, start=None, end
                            *[F.lit(0.0).alias(n) for n in names])
     valued = rows.withColumn("_v", F.coalesce(N.clean(F.col(AMOUNT)), F.lit(0.0)))
     order = [F.col(DELIVERED).asc(), F.col(AMOUNT).asc_nulls_first()]
-    ranked = global_positions(valued, order, T.ntz_to_epoch_micros(F.col(DELIVERED)).cast("double"),
-                              name="row_position")
-    # Every row sends its value to the rows i * step positions later, i = 1..k.
-    sent = ranked.select(F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_i"), "row_position", "_v")
-    sent = sent.select((F.col("row_position") + F.col("_i") * F.lit(step)).alias("row_position"), "_i", "_v")
-    received = sent.groupBy("row_position").pivot("_i", list(range(1, k + 1))).agg(F.first("_v"))
-    out = ranked.select("row_position", F.col(DELIVERED).alias("date"), "_v").join(received, "row_position", "left")
-    cols = [F.col("_v").alias(names[0])] + [F.coalesce(F.col(str(i)), F.lit(0.0)).alias(names[i]) for i in range(1, k + 1)]
-    return out.select("row_position", "date", *cols)
+    shifted = row_shift_comparison(valued, order, T.ntz_to_epoch_micros(F.col(DELIVERED)).cast("double"), "_v", step, k)
+    return shifted.select("row_position", F.col(DELIVERED).alias("date"), *names)
 
 
 def calendar_period_over_period(deliveries: DataFrame, start, end, period: str, k: int,

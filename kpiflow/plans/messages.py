@@ -491,3 +491,24 @@ def forecast_message_volume(spark: SparkSession, root: str, horizon_days: int =
     daily = daily.select("query", F.to_date("bucket_start").alias("day"), F.col("messages").cast("double"))
     out = forecast_series(daily, "query", "day", "messages", horizon_days)
     return out.withColumnRenamed("series", "topic")
+
+TOP_THREE_TOPICS_HOURLY_SENTIMENT_SQL = f"""
+WITH {_MESSAGES_SQL},
+topics AS (SELECT query AS topic FROM statuses GROUP BY query ORDER BY count(*) DESC, query LIMIT 3),
+tt AS (SELECT topic, list_filter(string_split_regex(lower(topic), '[,\\s]+'), lambda x: x <> '') AS terms FROM topics),
+tagged AS (SELECT tt.topic, m.* FROM msgs AS m, tt
+           WHERE m.created_utc IS NOT NULL AND m.message_text IS NOT NULL AND len(tt.terms) > 0
+             AND list_has_all(list_transform(regexp_extract_all(m.message_text, '[\\p{{L}}\\p{{N}}]+'), lambda x: lower(x)), tt.terms)),
+scored_input AS (SELECT DISTINCT message_ID, message_text FROM tagged), {_SCORES_SQL},
+kept AS (SELECT t.topic, t.created_utc, s.pos, s.neg, s.neu FROM tagged AS t JOIN scores AS s USING (message_ID)),
+o AS (SELECT date_trunc('day', min(created_utc)) AS origin FROM kept),
+agg AS (SELECT topic, date_diff('microsecond', o.origin, created_utc) // 3600000000 AS k, count(*) AS n,
+               CAST(sum(CAST(pos AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS pos,
+               CAST(sum(CAST(neg AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neg,
+               CAST(sum(CAST(neu AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neu
+        FROM kept, o GROUP BY ALL),
+grid AS (SELECT topic, unnest(generate_series(min(k), max(k))) AS k FROM agg GROUP BY topic)
+SELECT g.topic, o.origin + to_seconds(g.k * 3600) AS bucket_start, coalesce(a.n, 0) AS message_count,
+       coalesce(a.pos, 0.0) AS pos, coalesce(a.neg, 0.0) AS neg, coalesce(a.neu, 0.0) AS neu
+FROM grid AS g LEFT JOIN agg AS a USING (topic, k), o
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiflow.plans.messages import _instant_sql, _wall_clock_sql, default_topic
+from kpiflow.plans.messages import _MESSAGES_SQL, _SCORES_SQL, _TOPIC_SQL, _instant_sql, _wall_clock_sql, default_topic
 from kpiflow.session import fresh_folder
 from kpiflow.sources.tables import STATUSES, read_table
 from kpiflow.streaming import common as C
@@ -93,3 +93,16 @@ SELECT block_number,
        block_size, year AS block_year, month AS block_month, day AS block_day
 FROM (SELECT DISTINCT ON (block_number) * FROM chain_blocks)
 """
+
+
+TOP_TOPIC_HALF_HOUR_STREAM_SQL = f"""
+WITH {_MESSAGES_SQL}, {_TOPIC_SQL},
+scored_input AS (SELECT * FROM matches WHERE created_utc IS NOT NULL AND message_text IS NOT NULL), {_SCORES_SQL},
+kept AS (SELECT s.created_utc, sc.pos, sc.neg, sc.neu FROM scored_input AS s JOIN scores AS sc USING (message_ID))
+SELECT TIMESTAMP '1970-01-01 00:00:00' + to_seconds((epoch_us(created_utc) // 1800000000) * 1800) AS bucket_start,
+       count(*) AS message_count,
+       CAST(sum(CAST(pos AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS pos,
+       CAST(sum(CAST(neg AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neg,
+       CAST(sum(CAST(neu AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neu
+FROM kept GROUP BY 1
+"""
