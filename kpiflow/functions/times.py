@@ -214,3 +214,35 @@ def format_seconds(ts) -> Column:
 
 def micros_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+
+
+# Text form accepted for plain date-time strings.
+DATETIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def to_utc_time(x, dtype) -> Column:
+    """A naive UTC time from an epoch integer (seconds or milliseconds), a date-time string or a timestamp.
+
+    ``dtype`` is the column's Spark type and picks the conversion; text that
+    does not parse gives null.
+    """
+    from pyspark.sql import types as TT
+
+    x = _c(x)
+    if isinstance(dtype, (TT.LongType, TT.IntegerType, TT.ShortType, TT.DecimalType)):
+        return normalize_epoch(x)
+    if isinstance(dtype, TT.StringType):
+        as_utc = F.try_to_timestamp(F.concat(x, F.lit(" +0000")), F.lit(DATETIME_TEXT_FORMAT + " Z"))
+        return instant_to_ntz(as_utc)
+    if isinstance(dtype, TT.TimestampNTZType):
+        return x
+    if isinstance(dtype, TT.TimestampType):
+        return instant_to_ntz(x)
+    if isinstance(dtype, TT.DateType):
+        return x.cast("timestamp_ntz")
+    raise TypeError(f"cannot read {dtype} as a time")
+
+
+def epoch_seconds_whole(ts) -> Column:
+    """Whole epoch seconds of a naive UTC time (fractions dropped toward the past)."""
+    return F.floor(ntz_to_epoch_micros(ts) / F.lit(1_000_000)).cast("long")

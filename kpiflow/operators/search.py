@@ -57,3 +57,14 @@ def page_all(messages: DataFrame, page_size: int = 100, key: str = "message_ID")
         (F.pmod(F.col("_r") - 1, p) + 1).cast("int").alias("position"),
         *[c for c in messages.columns],
     )
+
+
+def union_batches(batches, key: str | None = None) -> DataFrame:
+    """Concatenate result pages by column name (missing columns become null), optionally once per ``key``."""
+    batches = list(batches)
+    if not batches:
+        raise ValueError("no batches to combine")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out.dropDuplicates([key]) if key else out
