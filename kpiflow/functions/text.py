@@ -40,8 +40,13 @@ def matches_topic(text, topic: str) -> Column:
 
     A topic without terms matches nothing; a null text never matches.
     """
+    return tokens_match_topic(word_tokens(text), topic)
+
+
+def tokens_match_topic(tokens, topic: str) -> Column:
+    """:func:`matches_topic` on an already tokenised text (so several topics share one tokenisation)."""
+    tokens = _c(tokens)
     terms = topic_terms(topic)
-    tokens = word_tokens(text)
     hit = F.forall(terms, lambda t: F.array_contains(tokens, t))
     return F.coalesce((F.size(terms) > 0) & hit, F.lit(False))
 

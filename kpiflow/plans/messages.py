@@ -232,7 +232,9 @@ def topic_comparison_sentiment(spark: SparkSession, root: str, topics: Sequence[
     """Sentiment timelines for several topics on one shared bucket grid, one series per topic."""
     topics = list(topics) if topics is not None else default_topics(spark, root)
     msgs = _messages(spark, root).where(F.col("created_utc").isNotNull() & F.col("message_text").isNotNull())
-    labels = F.filter(F.array(*[F.when(X.matches_topic(F.col("message_text"), t), F.lit(t)) for t in topics]),
+    # Tokenise each text once and test every topic against the same tokens.
+    msgs = msgs.select("message_ID", "created_utc", "message_text", X.word_tokens(F.col("message_text")).alias("_tokens"))
+    labels = F.filter(F.array(*[F.when(X.tokens_match_topic("_tokens", t), F.lit(t)) for t in topics]),
                       lambda x: x.isNotNull())
     tagged = msgs.select("message_ID", "created_utc", "message_text", labels.alias("_topics")).where(F.size("_topics") > 0)
     scored = SE.score_texts(tagged, _lexicon(spark, root), carry=["created_utc", "_topics"])
