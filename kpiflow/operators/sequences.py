@@ -14,7 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiflow.session import checkpoint_root
+
 LONG_MIN = -(2**63)
+# Trailing windows the charts offer: odd lengths from 1 to 19 slots.
+ROLLING_WINDOWS = tuple(range(1, 20, 2))
+
+
+def check_rolling_window(window: int) -> int:
+    """Reject a trailing window the charts do not offer."""
+    if window not in ROLLING_WINDOWS:
+        raise ValueError(f"window must be one of {ROLLING_WINDOWS}")
+    return window
 
 
 def _range_buckets(df: DataFrame, key: str, buckets: int) -> Column:
@@ -30,7 +41,7 @@ def _range_buckets(df: DataFrame, key: str, buckets: int) -> Column:
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], key: Column, buckets: int | None = None,
-                     name: str = "position") -> DataFrame:
+                     name: str = "position", materialize: bool = True) -> DataFrame:
     """1-based position of every row in ``order``, computed in parallel.
 
     ``key`` is a numeric column that never decreases along ``order`` (for
@@ -43,6 +54,11 @@ def global_positions(df: DataFrame, order: Sequence[Column], key: Column, bucket
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_key", key)
+    if materialize:
+        # The cut points are sampled from the input before the numbering runs
+        # over it; a written copy keeps the input from being computed twice.
+        checkpoint_root(spark)
+        keyed = keyed.checkpoint(eager=True)
     keyed = keyed.withColumn("_bucket", _range_buckets(keyed, "_key", buckets))
     local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

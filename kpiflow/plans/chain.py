@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiflow.functions import times as T
 from kpiflow.operators import filters as FL
 from kpiflow.operators import resample as R
-from kpiflow.operators.sequences import rolling_mean_dense
+from kpiflow.operators.sequences import check_rolling_window, rolling_mean_dense
 from kpiflow.plans.common import scalar, to_datetime
 from kpiflow.sources.tables import read_table
 
@@ -87,6 +87,7 @@ def token_transfer_timeline(spark: SparkSession, root: str, width_seconds: int =
 
 def transaction_rolling_volume(spark: SparkSession, root: str, window: int = 7) -> DataFrame:
     """Distinct transactions per UTC day, empty days included, with a trailing rolling mean."""
+    check_rolling_window(window)
     rows = read_table(spark, root, "chain_transactions", ["transaction_hash", "block_timestamp"])
     rows = rows.dropDuplicates(["transaction_hash"]).withColumn("_t", T.normalize_epoch("block_timestamp"))
     origin = R.origin_of(rows, "_t")
@@ -166,3 +167,32 @@ SELECT day, transactions,
        CASE WHEN count(*) OVER w = 7 THEN CAST(sum(transactions) OVER w AS DOUBLE) / 7 END AS rolling_mean
 FROM f WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+
+def top_miners(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` miners with the most blocks: blocks, share of all blocks and rewards, ranked from 1.
+
+    Each block number counts once; ties rank by address. A top-N report, so
+    the limit is the point of the query.
+    """
+    blocks = read_table(spark, root, "chain_blocks", ["block_number", "miner_address", "approx_nrg_reward"])
+    blocks = blocks.dropDuplicates(["block_number"])
+    per_miner = blocks.groupBy("miner_address").agg(F.count(F.lit(1)).alias("blocks"),
+                                                   R.exact_sum("approx_nrg_reward").alias("nrg_reward"))
+    total = scalar(blocks, F.count(F.lit(1)))
+    top = per_miner.orderBy(F.desc("blocks"), F.asc("miner_address")).limit(int(n))
+    # At most n rows reach this window.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("blocks"), F.asc("miner_address"))))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "miner_address", "blocks",
+                         (F.col("blocks") / F.lit(float(max(total, 1)))).alias("share"), "nrg_reward")
+
+
+TOP_20_MINERS_SQL = """
+WITH b AS (SELECT DISTINCT ON (block_number) * FROM chain_blocks),
+m AS (SELECT miner_address, count(*) AS blocks,
+             CAST(sum(CAST(CASE WHEN isnan(approx_nrg_reward) THEN NULL ELSE approx_nrg_reward END AS DECIMAL(38,10))) AS DOUBLE) AS nrg_reward
+      FROM b GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY blocks DESC, miner_address) AS INTEGER) AS rank, miner_address, blocks,
+       blocks / (SELECT count(*) FROM b) AS share, nrg_reward
+FROM m ORDER BY blocks DESC, miner_address LIMIT 20
+"""

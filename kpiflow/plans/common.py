@@ -41,3 +41,18 @@ def to_date(value) -> date:
     if isinstance(value, date):
         return value
     return date.fromisoformat(str(value)[:10])
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate once, in the session's shared checkpoint folder.
+
+    Used where a small bound (a bucket origin, quantile cut points) must be
+    collected before the main plan runs over the same expensive input
+    (deduplicated statuses, topic matches): both then read the written copy
+    instead of recomputing the shuffle, and the copy also cuts the lineage a
+    lost executor would otherwise have to replay.
+    """
+    from kpiflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,8 +18,8 @@ from kpiflow.functions import times as T
 from kpiflow.operators import resample as R
 from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
-from kpiflow.operators.sequences import global_positions, next_in_series
-from kpiflow.plans.common import most_frequent, scalar
+from kpiflow.operators.sequences import check_rolling_window, global_positions, next_in_series, rolling_mean_dense
+from kpiflow.plans.common import most_frequent, reuse, scalar
 from kpiflow.sources import archive as A
 from kpiflow.sources.sinks import write_delimited, read_delimited
 from kpiflow.sources.tables import read_table
@@ -147,8 +147,8 @@ def user_arrival_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def user_message_volume(spark: SparkSession, root: str, width_seconds: int = 86400) -> DataFrame:
     """Statuses per author per bucket on one shared grid, each author's series gap-filled."""
-    msgs = _messages(spark, root, ["created_at", "user"]).where(
-        F.col("created_utc").isNotNull() & F.col("user_ID").isNotNull())
+    msgs = reuse(_messages(spark, root, ["created_at", "user"]).where(
+        F.col("created_utc").isNotNull() & F.col("user_ID").isNotNull()).select("user_ID", "message_ID", "created_utc"))
     origin = R.origin_of(msgs, "created_utc")
     if origin is None:
         return msgs.select("user_ID", F.col("created_utc").alias("bucket_start"), F.lit(0).cast("long").alias("message_count")).limit(0)
@@ -160,15 +160,17 @@ def user_message_volume(spark: SparkSession, root: str, width_seconds: int = 864
 def topic_volume_rolling(spark: SparkSession, root: str, topic: str | None = None, width_seconds: int = 900,
                          window: int = 3) -> DataFrame:
     """Topic matches per bucket (from the first match day's midnight) with a trailing rolling mean."""
+    check_rolling_window(window)
+    if not 300 <= width_seconds <= 2900:
+        raise ValueError("width_seconds must lie in 300..2900")
     topic = topic if topic is not None else default_topic(spark, root)
-    matches = _timed_matches(spark, root, topic, require_text=False)
+    matches = reuse(_timed_matches(spark, root, topic, require_text=False).select("message_ID", "created_utc"))
     origin = R.origin_of(matches, "created_utc")
     if origin is None:
         return matches.select(F.col("created_utc").alias("bucket_start"), F.lit(0).cast("long").alias("message_count"),
                               F.lit(None).cast("double").alias("rolling_mean")).limit(0)
     counts = R.resample_fixed(matches, "created_utc", width_seconds, [F.count(F.lit(1)).alias("message_count")],
                               origin, fill={"message_count": 0}, keep_index=True)
-    from kpiflow.operators.sequences import rolling_mean_dense
     rolled = rolling_mean_dense(counts, [], "bucket_index", "message_count", window)
     return rolled.select("bucket_start", F.col("message_count").cast("long").alias("message_count"), "rolling_mean")
 
@@ -212,8 +214,8 @@ def topic_sentiment_timeline(spark: SparkSession, root: str, topic: str | None =
     matches = _timed_matches(spark, root, topic)
     if n is not None:
         matches = S.newest(matches, n).drop("rank")
-    scored = SE.score_texts(matches.select("message_ID", "created_utc", "message_text"), _lexicon(spark, root),
-                            carry=["created_utc"])
+    matches = reuse(matches.select("message_ID", "created_utc", "message_text"))
+    scored = SE.score_texts(matches, _lexicon(spark, root), carry=["created_utc"])
     origin = R.origin_of(matches, "created_utc")
     if origin is None:
         return scored.select(F.col("created_utc").alias("bucket_start"), "pos", "neg", "neu").limit(0)
@@ -236,7 +238,8 @@ def topic_comparison_sentiment(spark: SparkSession, root: str, topics: Sequence[
     msgs = msgs.select("message_ID", "created_utc", "message_text", X.word_tokens(F.col("message_text")).alias("_tokens"))
     labels = F.filter(F.array(*[F.when(X.tokens_match_topic("_tokens", t), F.lit(t)) for t in topics]),
                       lambda x: x.isNotNull())
-    tagged = msgs.select("message_ID", "created_utc", "message_text", labels.alias("_topics")).where(F.size("_topics") > 0)
+    tagged = reuse(msgs.select("message_ID", "created_utc", "message_text", labels.alias("_topics"))
+                   .where(F.size("_topics") > 0))
     scored = SE.score_texts(tagged, _lexicon(spark, root), carry=["created_utc", "_topics"])
     per_topic = scored.select(F.explode("_topics").alias("topic"), "message_ID", "created_utc", "pos", "neg", "neu")
     origin = R.origin_of(tagged, "created_utc")
@@ -484,7 +487,8 @@ def forecast_message_volume(spark: SparkSession, root: str, horizon_days: int =
     """
     from kpiflow.operators.forecast import forecast_series
 
-    msgs = _messages(spark, root, ["created_at", "query"]).where(F.col("created_utc").isNotNull())
+    msgs = reuse(_messages(spark, root, ["created_at", "query"]).where(F.col("created_utc").isNotNull())
+                 .select("query", "created_utc"))
     origin = R.origin_of(msgs, "created_utc")
     if origin is None:
         return spark.createDataFrame([], "topic string, day date, forecast double, lower double, upper double")

@@ -160,3 +160,19 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
     if columns:
         df = df.select(*columns)
     return df
+
+
+def read_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Read a folder of ``fmt`` files (parquet, json or csv) holding table ``name`` with its declared schema.
+
+    Archives of fetched statuses or exported documents often arrive as JSON
+    lines; a declared schema keeps nested fields typed and skips inference.
+    """
+    reader = spark.read.schema(SCHEMAS[name]).options(**options)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        return reader.option("header", "true").csv(path)
+    raise ValueError(f"unsupported format {fmt!r}")

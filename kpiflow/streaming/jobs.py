@@ -54,7 +54,7 @@ def dedup_first_arrival(spark: SparkSession, source: str, sink: str, checkpoint:
         low = batch.agg(F.min("fetched_at")).first()[0]
         if low is None:
             return
-        horizon = F.timestamp_add("DAY", F.lit(-int(lateness_days)), F.lit(low))
+        horizon = F.timestamp_add("DAY", F.lit(-int(lateness_days)), F.lit(str(low)).cast("timestamp_ntz"))
         seen = (C.read_batch_sink(spark, sink, STATUSES)
                 .where((F.col("batch_id") < batch_id) & (F.col("fetched_at") >= horizon)).select("id"))
         C.write_batch(first.join(seen, "id", "left_anti").select(*columns), sink, batch_id)

@@ -15,6 +15,7 @@ CASES = [
     (C.chain_epoch_range_scan, C.TRANSFERS_LAST_30_DAYS_SQL),
     (C.token_transfer_timeline, C.HOURLY_TRANSFER_TIMELINE_SQL),
     (C.transaction_rolling_volume, C.DAILY_TRANSACTIONS_ROLLING_SQL),
+    (C.top_miners, C.TOP_20_MINERS_SQL),
     (S.social_metrics_calendar_rollup, S.WEEKLY_METRICS_ROLLUP_SQL),
     (S.social_metrics_rollup_by_topic, S.WEEKLY_METRICS_ROLLUP_BY_TOPIC_SQL),
     (S.social_ratio_timeline, S.MONTHLY_MENTION_RATIOS_SQL),
