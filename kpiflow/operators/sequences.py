@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from kpiflow.session import checkpoint_root
 
 LONG_MIN = -(2**63)
+# Upper bound on range buckets for global positions (the bucket tree is log2 of this deep).
+MAX_POSITION_BUCKETS = 4096
 # Trailing windows the charts offer: odd lengths from 1 to 19 slots.
 ROLLING_WINDOWS = tuple(range(1, 20, 2))
 
@@ -28,16 +30,27 @@ def check_rolling_window(window: int) -> int:
     return window
 
 
+def _bucket_of(key: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of cut points below ``key`` as a balanced tree of comparisons (log2 depth).
+
+    A null key compares false everywhere and lands in bucket 0.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key > F.lit(cuts[mid]), _bucket_of(key, cuts, mid + 1, hi)).otherwise(_bucket_of(key, cuts, lo, mid))
+
+
 def _range_buckets(df: DataFrame, key: str, buckets: int) -> Column:
     """Bucket number of a numeric sort key from approximate quantiles (a handful of literals)."""
     if buckets <= 1:
         return F.lit(0)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(v for v in df.approxQuantile(key, probs, 0.001) if v is not None))
+    error = min(0.01, 1.0 / (10 * buckets))
+    cuts = sorted(set(v for v in df.approxQuantile(key, probs, error) if v is not None))
     if not cuts:
         return F.lit(0)
-    edges = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(edges, lambda e: e < F.col(key).cast("double")))
+    return _bucket_of(F.col(key).cast("double"), [float(c) for c in cuts], 0, len(cuts))
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], key: Column, buckets: int | None = None,
@@ -52,7 +65,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], key: Column, bucket
     """
     spark = df.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_BUCKETS)
     keyed = df.withColumn("_key", key)
     if materialize:
         # The cut points are sampled from the input before the numbering runs
