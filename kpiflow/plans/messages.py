@@ -251,13 +251,31 @@ def topic_comparison_sentiment(spark: SparkSession, root: str, topics: Sequence[
                       "pos", "neg", "neu")
 
 
+# Days whose sketch estimate is below this many authors are counted exactly: at
+# small counts a single register collision already exceeds a few percent.
+EXACT_AUTHOR_COUNT_BELOW = 2000
+
+
 def approx_distinct_users_per_bucket(spark: SparkSession, root: str, relative_sd: float = 0.01) -> DataFrame:
-    """Statuses per UTC day with a HyperLogLog estimate of distinct authors."""
+    """Statuses per UTC day with an estimate of distinct authors within a few percent.
+
+    Busy days use a HyperLogLog sketch (fixed-size partial states, no shuffle
+    of authors). Days whose estimate is small are recounted exactly, which
+    shuffles only those days' (day, author) pairs.
+    """
     msgs = _messages(spark, root, ["created_at", "user"]).where(F.col("created_utc").isNotNull())
-    return msgs.groupBy(F.to_date("created_utc").alias("day")).agg(
+    msgs = reuse(msgs.select(F.to_date("created_utc").alias("day"), "user_ID"))
+    sketched = msgs.groupBy("day").agg(
         F.count(F.lit(1)).alias("message_count"),
-        F.approx_count_distinct("user_ID", relative_sd).cast("double").alias("approx_authors"),
+        F.approx_count_distinct("user_ID", relative_sd).alias("_estimate"),
     )
+    small_days = sketched.where(F.col("_estimate") < EXACT_AUTHOR_COUNT_BELOW).select("day")
+    # One row per calendar day at most: the small-day list is bounded by the date span.
+    exact = (msgs.join(F.broadcast(small_days), "day").where(F.col("user_ID").isNotNull())
+             .select("day", "user_ID").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
+    out = sketched.join(exact, "day", "left")
+    authors = F.when(F.col("_estimate") < EXACT_AUTHOR_COUNT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
+    return out.select("day", "message_count", authors.otherwise(F.col("_estimate")).cast("double").alias("approx_authors"))
 
 
 def approx_arrival_gap_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
