@@ -117,22 +117,26 @@ def _month_starts(first, last) -> list:
     return months
 
 
+REPLAYED_THROUGH = "kpiflow.replayed_through"
+
+
 def sequential_range_upserts(spark: SparkSession, root: str, database: str | None = None,
                              lookback_days: int = 7) -> DataFrame:
     """Replay month-end reloads into a stored table, resuming after the last recorded month.
 
     Batch M holds deliveries dated from ``lookback_days`` before M's first day
     to M's last day and loaded before the next month began. Each non-empty
-    batch replaces its first-to-last day range. The table and the last applied
-    month live in ``database``; run again with the same database, the job
-    continues with the month after the recorded one.
+    batch replaces its first-to-last day range. After each month the table
+    records that month as a table property; run again with the same
+    database, the job continues with the month after the recorded one.
     """
     deliveries = _deliveries(spark, root)
     database = database or new_database(spark)
-    name, progress = f"{database}.deliveries", f"{database}.replay_progress"
+    name = f"{database}.deliveries"
     if not spark.catalog.tableExists(name):
         ST.create_day_partitioned_table(spark, name, deliveries.schema, DELIVERED, DAY)
-    done = spark.table(progress).first()["last_month"] if spark.catalog.tableExists(progress) else None
+    recorded = ST.get_property(spark, name, REPLAYED_THROUGH)
+    done = to_date(recorded) if recorded else None
     span = deliveries.agg(F.min(F.to_date(DELIVERED)).alias("a"), F.max(F.to_date(DELIVERED)).alias("b")).first()
     if span["a"] is not None:
         for month in _month_starts(span["a"], span["b"]):
@@ -143,7 +147,7 @@ def sequential_range_upserts(spark: SparkSession, root: str, database: str | Non
                 F.to_date(DELIVERED).between(F.lit(month - timedelta(days=lookback_days)), F.lit(following - timedelta(days=1)))
                 & (F.col("loaded_at") < F.lit(following).cast("timestamp_ntz")))
             ST.replace_day_range(spark, name, batch, stage=False)
-            spark.createDataFrame([(month,)], "last_month date").write.mode("overwrite").saveAsTable(progress)
+            ST.set_property(spark, name, REPLAYED_THROUGH, month.isoformat())
     return ST.read_stored(spark, name)
 
 

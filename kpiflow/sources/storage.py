@@ -12,6 +12,7 @@ partitions but every step can simply be run again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,18 +163,39 @@ def replace_day_range(spark: SparkSession, name: str, batch: DataFrame, stage: b
         folder = fresh_folder(spark, "staging")
         batch.write.parquet(folder)
         batch = spark.read.parquet(folder)
-    bounds = batch.agg(F.min(F.to_date(source)).alias("lo"), F.max(F.to_date(source)).alias("hi")).first()
-    if bounds["lo"] is None:
+    # The batch's days (one row per day, so bounded by its date span) give both
+    # the range to replace and the partitions it refills.
+    batch_days = sorted(r["d"] for r in batch.select(F.to_date(source).alias("d")).distinct().collect()
+                        if r["d"] is not None)
+    if not batch_days:
         return None
-    lo, hi = bounds["lo"], bounds["hi"]
-    batch_days = {r["d"] for r in batch.select(F.to_date(source).alias("d")).distinct().collect()}
-    stored_days = [r[part] for r in spark.table(name).where(F.col(part).between(F.lit(lo), F.lit(hi)))
-                   .select(part).distinct().collect()]
+    lo, hi = batch_days[0], batch_days[-1]
+    stored_days = [d for d in stored_partitions(spark, name) if d is not None and lo <= d <= hi]
     _overwrite_partitions(spark, name, batch)
-    _drop_partitions(spark, name, part, [d for d in stored_days if d not in batch_days])
+    keep = set(batch_days)
+    _drop_partitions(spark, name, part, [d for d in stored_days if d not in keep])
     return lo, hi
 
 
+def stored_partitions(spark: SparkSession, name: str) -> list:
+    """The day partitions a stored table holds, from the catalog (no data is read)."""
+    out = []
+    for row in spark.sql(f"SHOW PARTITIONS {_q(name)}").collect():
+        value = row[0].split("=", 1)[1]
+        out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value))
+    return out
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Record a value on a stored table (a catalog update; no data is written)."""
+    spark.sql(f"ALTER TABLE {_q(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def get_property(spark: SparkSession, name: str, key: str) -> str | None:
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_q(name)}").collect()}
+    return props.get(key)
+
+
 def read_stored(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A stored table without its partition column (or with the given columns)."""
     table = spark.table(name)

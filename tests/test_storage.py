@@ -87,8 +87,8 @@ def test_stopped_replay_resumes_with_the_next_month(spark, monkeypatch):
     monkeypatch.setattr(ST, "replace_day_range", flaky)
     with pytest.raises(RuntimeError):
         MT.sequential_range_upserts(spark, folder, database=database)
-    stopped_after = spark.table(f"{database}.replay_progress").first().last_month
-    assert stopped_after is not None and stopped_after.day == 1
+    stopped_after = ST.get_property(spark, f"{database}.deliveries", MT.REPLAYED_THROUGH)
+    assert stopped_after is not None and stopped_after.endswith("-01")
     monkeypatch.setattr(ST, "replace_day_range", real)
     result = MT.sequential_range_upserts(spark, folder, database=database)
     assert_matches_sql(result, MT.REPLAYED_MONTH_END_RELOADS_SQL, folder)
