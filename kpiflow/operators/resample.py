@@ -39,7 +39,7 @@ def spec_aggregates(spec: Mapping[str, str], types: Mapping[str, str]) -> list[C
             if types.get(c) in ("float", "double"):
                 out.append(exact_sum(c).alias(c))
             else:
-                out.append(F.sum(c).cast(types.get(c, "long") if types.get(c) in ("bigint", "int") else "long").alias(c))
+                out.append(F.sum(c).cast("long").alias(c))
         elif how == "mean":
             out.append(exact_mean(c).alias(c))
         elif how == "count":

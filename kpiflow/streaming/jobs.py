@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpiflow.functions import numbers as N
 from kpiflow.functions import text as X
@@ -63,7 +64,11 @@ def dedup_first_arrival(spark: SparkSession, source: str, sink: str, checkpoint:
     C.run_to_end(stream.writeStream.foreachBatch(C.batch_writer(handle)).option("checkpointLocation", checkpoint))
 
 
-TIMELINE_PARTIALS = "bucket_start timestamp_ntz, message_count bigint, pos decimal(38,10), neg decimal(38,10), neu decimal(38,10)"
+TIMELINE_PARTIALS = T.StructType([
+    T.StructField("bucket_start", T.TimestampNTZType()),
+    T.StructField("message_count", T.LongType()),
+    *[T.StructField(c, T.DecimalType(38, 10)) for c in ("pos", "neg", "neu")],
+])
 
 
 def topic_timeline(spark: SparkSession, source: str, lexicon: DataFrame, sink: str, checkpoint: str, topic: str,
@@ -75,10 +80,7 @@ def topic_timeline(spark: SparkSession, source: str, lexicon: DataFrame, sink: s
     time). Every micro-batch scores its new matches and writes per-bucket
     partial sums; :func:`read_topic_timeline` adds the partials up.
     """
-    from pyspark.sql import types as T
-
-    partial_schema = T._parse_datatype_string(TIMELINE_PARTIALS)
-    C.ensure_batch_sink(spark, sink, partial_schema)
+    C.ensure_batch_sink(spark, sink, TIMELINE_PARTIALS)
     o = F.lit(origin).cast("timestamp_ntz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -103,16 +105,19 @@ def topic_timeline(spark: SparkSession, source: str, lexicon: DataFrame, sink: s
 
 def read_topic_timeline(spark: SparkSession, sink: str) -> DataFrame:
     """The current timeline: partial sums of all batches added up per bucket."""
-    from pyspark.sql import types as T
-
-    parts = C.read_batch_sink(spark, sink, T._parse_datatype_string(TIMELINE_PARTIALS))
+    parts = C.read_batch_sink(spark, sink, TIMELINE_PARTIALS)
     totals = parts.groupBy("bucket_start").agg(F.sum("message_count").alias("message_count"),
                                                *[F.sum(c).alias(c) for c in ("pos", "neg", "neu")])
     return totals.select("bucket_start", F.col("message_count").cast("long").alias("message_count"),
                          *[(F.col(c).cast("double") / F.col("message_count")).alias(c) for c in ("pos", "neg", "neu")])
 
 
-DAILY_PARTIALS = "delivery_date date, deliveries bigint, amount decimal(38,10), amounts bigint"
+DAILY_PARTIALS = T.StructType([
+    T.StructField("delivery_date", T.DateType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("amount", T.DecimalType(38, 10)),
+    T.StructField("amounts", T.LongType()),
+])
 
 
 def delivery_daily_totals(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness_days: int = 90,
@@ -122,9 +127,7 @@ def delivery_daily_totals(spark: SparkSession, source: str, sink: str, checkpoin
     Deduplication state is bounded by ``lateness_days`` on delivery time; each
     micro-batch writes per-day partial sums.
     """
-    from pyspark.sql import types as T
-
-    C.ensure_batch_sink(spark, sink, T._parse_datatype_string(DAILY_PARTIALS))
+    C.ensure_batch_sink(spark, sink, DAILY_PARTIALS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         v = N.clean(F.col("delivery_amount"))
@@ -141,9 +144,7 @@ def delivery_daily_totals(spark: SparkSession, source: str, sink: str, checkpoin
 
 
 def read_delivery_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    parts = C.read_batch_sink(spark, sink, T._parse_datatype_string(DAILY_PARTIALS))
+    parts = C.read_batch_sink(spark, sink, DAILY_PARTIALS)
     totals = parts.groupBy("delivery_date").agg(F.sum("deliveries").alias("deliveries"), F.sum("amount").alias("amount"),
                                                 F.sum("amounts").alias("amounts"))
     return totals.select("delivery_date", F.col("deliveries").cast("long").alias("deliveries"),
