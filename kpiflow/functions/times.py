@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 # milliseconds.
 MILLISECONDS_ABOVE = 16307632000
 
+# English day and month abbreviations of status creation strings.
+DAY_ABBREVIATIONS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 # Shape of a status creation string such as "Wed Sep 25 19:08:51 +0000 2019".
-STATUS_TIME_REGEX = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+STATUS_TIME_REGEX = (
+    "^(" + "|".join(DAY_ABBREVIATIONS) + ") (" + "|".join(MONTH_ABBREVIATIONS) + ")"
+    r" [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+)
 
 PERIODS = ("week", "month", "quarter", "year")
 CALENDAR_PERIODS = {"W": "week", "M": "month", "Q": "quarter"}

@@ -312,7 +312,7 @@ def message_export_tsv(spark: SparkSession, root: str, output: str | None = None
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return with their default parameters.
 
-_STATUS_SHAPE = r"[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}"
+_STATUS_SHAPE = T.STATUS_TIME_REGEX.strip("^$")
 
 
 def _instant_sql(s: str) -> str:
