@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpiflow.operators import kpi
 from kpiflow.plans.common import scalar, to_date, to_datetime
@@ -103,8 +104,8 @@ def delivery_range_upsert(spark: SparkSession, root: str, cutoff=None, window_da
     c = F.lit(str(cutoff)).cast("timestamp_ntz")
     name = _stored_deliveries(spark, root, deliveries.where(F.col("loaded_at") < c))
     first = (cutoff - timedelta(days=window_days)).date()
-    last = (cutoff - timedelta(days=1)).date()
-    batch = deliveries.where(F.to_date(DELIVERED).between(F.lit(first), F.lit(last)))
+    batch = deliveries.where((F.col(DELIVERED) >= F.lit(first).cast("timestamp_ntz"))
+                             & (F.col(DELIVERED) < F.lit(cutoff.date()).cast("timestamp_ntz")))
     ST.replace_day_range(spark, name, batch)
     return ST.read_stored(spark, name)
 
@@ -138,19 +139,37 @@ def sequential_range_upserts(spark: SparkSession, root: str, database: str | Non
     recorded = ST.get_property(spark, name, REPLAYED_THROUGH)
     done = to_date(recorded) if recorded else None
     span = deliveries.agg(F.min(F.to_date(DELIVERED)).alias("a"), F.max(F.to_date(DELIVERED)).alias("b")).first()
-    if span["a"] is not None:
-        for month in _month_starts(span["a"], span["b"]):
-            if done is not None and month <= done:
-                continue
-            following = (month.replace(day=28) + timedelta(days=4)).replace(day=1)
-            batch = deliveries.where(
-                F.to_date(DELIVERED).between(F.lit(month - timedelta(days=lookback_days)), F.lit(following - timedelta(days=1)))
-                & (F.col("loaded_at") < F.lit(following).cast("timestamp_ntz")))
-            ST.replace_day_range(spark, name, batch, stage=False)
-            ST.set_property(spark, name, REPLAYED_THROUGH, month.isoformat())
+    if span["a"] is None:
+        return ST.read_stored(spark, name)
+    batches = _stage_month_batches(spark, deliveries, lookback_days)
+    for month in _month_starts(span["a"], span["b"]):
+        if done is not None and month <= done:
+            continue
+        batch = batches.where(F.col("batch_month") == F.lit(month)).drop("batch_month")
+        ST.replace_day_range(spark, name, batch, stage=False)
+        ST.set_property(spark, name, REPLAYED_THROUGH, month.isoformat())
     return ST.read_stored(spark, name)
 
 
+def _stage_month_batches(spark: SparkSession, deliveries: DataFrame, lookback_days: int) -> DataFrame:
+    """Every month's reload batch, written once, partitioned by batch month.
+
+    A row belongs to the batch of each month M with ``M - lookback_days <= its
+    day <= last day of M`` (its own month and the months its day falls in the
+    look-back of) and only if it was loaded before M ended. One scan tags the
+    rows; each month then reads its own partition only.
+    """
+    day = F.to_date(DELIVERED)
+    first = F.trunc(day, "month")
+    last = F.trunc(F.date_add(day, int(lookback_days)), "month")
+    tagged = deliveries.withColumn("batch_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    tagged = tagged.where(F.col("loaded_at") < F.add_months(F.col("batch_month"), 1).cast("timestamp_ntz"))
+    folder = fresh_folder(spark, "replay-batches")
+    tagged.write.partitionBy("batch_month").parquet(folder)
+    schema = T.StructType(deliveries.schema.fields + [T.StructField("batch_month", T.DateType())])
+    return spark.read.schema(schema).parquet(folder)
+
+
 def table_export_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Export deliveries as CSV with a header to a fresh folder; return the files read back."""
     output = output or fresh_folder(spark, "deliveries-csv")
