@@ -135,8 +135,14 @@ def delete_range(spark: SparkSession, name: str, column: str, lo, hi, mode: str
         return
     if mode == "days" and str(lo)[:10] > str(hi)[:10]:
         return
-    _, part, _, _ = _layout(spark, name)
-    affected = [r[part] for r in table.where(in_range).select(part).distinct().collect()]
+    _, part, source, _ = _layout(spark, name)
+    if mode == "days" and column == source:
+        # Whole days of the partitioning column: the affected partitions are
+        # known from the catalog and only they are read.
+        a, b = date.fromisoformat(str(lo)[:10]), date.fromisoformat(str(hi)[:10])
+        affected = [d for d in stored_partitions(spark, name) if d is not None and a <= d <= b]
+    else:
+        affected = [r[part] for r in table.where(in_range).select(part).distinct().collect()]
     if not affected:
         return
     staging = fresh_folder(spark, "staging")
