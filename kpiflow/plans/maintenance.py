@@ -70,12 +70,15 @@ def _default_cutoff(spark: SparkSession, root: str, days_back: int = 60) -> date
 
 
 def append_deliveries(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Store deliveries loaded before ``cutoff``, then append the rest with columns in another order."""
+    """Store deliveries loaded before ``cutoff``, then append the later loads as one batch.
+
+    The batch is matched to the table by column name and written into the
+    table's day partitions, sorted by time within files.
+    """
     deliveries = _deliveries(spark, root)
     cutoff = F.lit(str(cutoff if cutoff is not None else _default_cutoff(spark, root))).cast("timestamp_ntz")
     name = _stored_deliveries(spark, root, deliveries.where(F.col("loaded_at") < cutoff))
-    batch = deliveries.where(F.col("loaded_at") >= cutoff)
-    ST.append_rows(spark, name, batch.select(*reversed(batch.columns)))
+    ST.append_rows(spark, name, deliveries.where(F.col("loaded_at") >= cutoff))
     return ST.read_stored(spark, name)
 
 

@@ -92,3 +92,12 @@ def test_stopped_replay_resumes_with_the_next_month(spark, monkeypatch):
     monkeypatch.setattr(ST, "replace_day_range", real)
     result = MT.sequential_range_upserts(spark, folder, database=database)
     assert_matches_sql(result, MT.REPLAYED_MONTH_END_RELOADS_SQL, folder)
+
+
+def test_append_matches_columns_by_name_and_keeps_copies(spark):
+    name = _table(spark, [_row(1, D(2024, 1, 1, 9))])
+    batch = spark.createDataFrame([_row(2, D(2024, 1, 2, 9)), _row(2, D(2024, 1, 2, 9))], DELIVERIES)
+    ST.append_rows(spark, name, batch.select(*reversed(batch.columns)))
+    rows = ST.read_stored(spark, name).collect()
+    assert sorted(r.delivery_id for r in rows) == [1, 2, 2]
+    assert all(r.gender == "Male" and r.warehouse == "WH-1" for r in rows)
