@@ -7,7 +7,6 @@ folder unless given; run a job again with the same folders to continue it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kpiflow.plans.messages import _MESSAGES_SQL, _SCORES_SQL, _TOPIC_SQL, _instant_sql, _wall_clock_sql, default_topic
 from kpiflow.session import fresh_folder
