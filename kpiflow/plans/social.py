@@ -63,16 +63,30 @@ def _ratio_names(features: Sequence[str]) -> list[str]:
 def social_ratio_timeline(spark: SparkSession, root: str, period: str = "M", interest: str = INTEREST,
                           features: Sequence[str] = tuple(FEATURES)) -> DataFrame:
     """Per calendar period, the summed interest metric over each feature's sum, one column per feature."""
+    return _ratio_timeline(_metrics(spark, root), period, interest, list(features), by=[])
+
+
+def social_ratio_timeline_by_topic(spark: SparkSession, root: str, period: str = "M", interest: str = INTEREST,
+                                   features: Sequence[str] = tuple(FEATURES)) -> DataFrame:
+    """The ratio timeline for every topic at once, each topic's periods gap-filled."""
+    return _ratio_timeline(_metrics(spark, root), period, interest, list(features), by=["topic"])
+
+
+def _ratio_timeline(df: DataFrame, period: str, interest: str, features: list[str], by: list[str]) -> DataFrame:
+    """Sums per (series, period) over a dense period grid, then guarded divisions.
+
+    A ratio is 0 when the interest sums to 0 and null when only the feature
+    does; empty periods sum to 0.
+    """
     names = _ratio_names(features)
-    df = _metrics(spark, root)
     sums = [F.sum(interest).alias("_i")] + [F.sum(f).alias(f"_f{n}") for n, f in enumerate(features)]
-    rolled = R.resample_calendar(df, "metric_ts", period, sums)
+    rolled = R.resample_calendar(df, "metric_ts", period, sums, by=by)
     i = F.coalesce(F.col("_i"), F.lit(0)).cast("double")
     ratios = []
     for n, name in enumerate(names):
         f = F.coalesce(F.col(f"_f{n}"), F.lit(0)).cast("double")
         ratios.append(F.when(i == 0, F.lit(0.0)).otherwise(F.try_divide(i, f)).alias(name))
-    return rolled.select("period_end", "period_start", *ratios)
+    return rolled.select(*by, "period_end", "period_start", *ratios)
 
 
 def social_ratio_cards(spark: SparkSession, root: str, start=None, end=None, interest: str = INTEREST,
@@ -193,3 +207,21 @@ METRIC_CARD_VALUES_SQL = " UNION ALL ".join(
     + [f"SELECT '{c}' AS metric, round(avg({_clean_sql(c)}), 3) AS value, "
        f"CAST(round(avg({_clean_sql(c)}), 3) AS VARCHAR) || '%' AS label FROM social_metrics" for c in AVERAGED_METRICS]
 )
+
+MONTHLY_MENTION_RATIOS_BY_TOPIC_SQL = """
+WITH agg AS (SELECT topic, CAST(date_trunc('month', metric_ts) AS DATE) AS period_start,
+                    coalesce(sum(tw_mentions), 0) AS i, coalesce(sum(tw_emojis_count), 0) AS f1,
+                    coalesce(sum(tw_replies_from_followers), 0) AS f2, coalesce(sum(tw_replies_from_following), 0) AS f3,
+                    coalesce(sum(tw_reply_hashtags), 0) AS f4
+             FROM social_metrics GROUP BY 1, 2),
+grid AS (SELECT topic, CAST(unnest(generate_series(CAST(min(period_start) AS TIMESTAMP), CAST(max(period_start) AS TIMESTAMP),
+                                                   INTERVAL 1 MONTH)) AS DATE) AS period_start FROM agg GROUP BY topic),
+f AS (SELECT g.topic, g.period_start, coalesce(i, 0) AS i, coalesce(f1, 0) AS f1, coalesce(f2, 0) AS f2,
+             coalesce(f3, 0) AS f3, coalesce(f4, 0) AS f4 FROM grid AS g LEFT JOIN agg USING (topic, period_start))
+SELECT topic, CAST(period_start + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS period_end, period_start,
+       CASE WHEN i = 0 THEN 0.0 WHEN f1 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f1 END AS count,
+       CASE WHEN i = 0 THEN 0.0 WHEN f2 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f2 END AS followers,
+       CASE WHEN i = 0 THEN 0.0 WHEN f3 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f3 END AS following,
+       CASE WHEN i = 0 THEN 0.0 WHEN f4 = 0 THEN NULL ELSE CAST(i AS DOUBLE) / f4 END AS hashtags
+FROM f
+"""

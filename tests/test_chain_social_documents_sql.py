@@ -19,6 +19,7 @@ CASES = [
     (S.social_metrics_calendar_rollup, S.WEEKLY_METRICS_ROLLUP_SQL),
     (S.social_metrics_rollup_by_topic, S.WEEKLY_METRICS_ROLLUP_BY_TOPIC_SQL),
     (S.social_ratio_timeline, S.MONTHLY_MENTION_RATIOS_SQL),
+    (S.social_ratio_timeline_by_topic, S.MONTHLY_MENTION_RATIOS_BY_TOPIC_SQL),
     (S.social_ratio_cards, S.MENTION_RATIO_CARDS_LAST_90_DAYS_SQL),
     (S.resample_metrics, S.RESAMPLE_METRICS_3H_SQL),
     (S.fill_missing_metrics, S.FILLED_METRICS_SQL),
