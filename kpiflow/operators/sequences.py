@@ -30,55 +30,83 @@ def check_rolling_window(window: int) -> int:
     return window
 
 
-def _bucket_of(key: Column, cuts: list[float], lo: int, hi: int) -> Column:
+def _bucket_of(key: Column, cuts: list, lo: int, hi: int) -> Column:
     """Number of cut points below ``key`` as a balanced tree of comparisons (log2 depth).
 
+    ``key`` and the cuts are numbers, or structs compared field by field.
     A null key compares false everywhere and lands in bucket 0.
     """
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(key > F.lit(cuts[mid]), _bucket_of(key, cuts, mid + 1, hi)).otherwise(_bucket_of(key, cuts, lo, mid))
+    return F.when(key > cuts[mid], _bucket_of(key, cuts, mid + 1, hi)).otherwise(_bucket_of(key, cuts, lo, mid))
 
 
-def _range_buckets(df: DataFrame, key: str, buckets: int) -> Column:
-    """Bucket number of a numeric sort key from approximate quantiles (a handful of literals)."""
+def _tuple_cuts(df: DataFrame, columns: list[str], buckets: int, per_bucket: int = 20, seed: int = 7) -> list[tuple]:
+    """Range boundaries over the key tuple from a sample of about ``per_bucket`` rows per bucket."""
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, per_bucket * buckets / total)
+    sample = sorted(tuple(r) for r in df.select(*columns).sample(False, fraction, seed).collect())
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    cuts = sorted(set(sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)))
+    return cuts
+
+
+def _range_buckets(df: DataFrame, keys: list[str], buckets: int) -> Column:
+    """Bucket number of a row's sort-key tuple; ties on the first key are split by the later keys."""
     if buckets <= 1:
         return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    error = min(0.01, 1.0 / (10 * buckets))
-    cuts = sorted(set(v for v in df.approxQuantile(key, probs, error) if v is not None))
+    cuts = _tuple_cuts(df, keys, buckets)
     if not cuts:
         return F.lit(0)
-    return _bucket_of(F.col(key).cast("double"), [float(c) for c in cuts], 0, len(cuts))
+    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    literals = [F.struct(*[F.lit(float(v)).alias(f"k{i}") for i, v in enumerate(cut)]) for cut in cuts]
+    return _bucket_of(row, literals, 0, len(literals))
+
+
+def _numeric_key(col: Column) -> Column:
+    """A non-null double that sorts like ``col`` ascending (nulls first, NaN last)."""
+    x = col.cast("double")
+    return F.when(x.isNull(), F.lit(-1.7e308)).when(F.isnan(x), F.lit(1.7e308)).otherwise(x)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], key: Column, buckets: int | None = None,
+def global_positions(df: DataFrame, order: Sequence[Column], key, buckets: int | None = None,
                      name: str = "position", materialize: bool = True) -> DataFrame:
     """1-based position of every row in ``order``, computed in parallel.
 
-    ``key`` is a numeric column that never decreases along ``order`` (for
-    example epoch micros for an ascending time order, or minus an id for a
-    descending one). Rows are split into ``buckets`` ranges of ``key`` with
-    about equal counts; each range is numbered on its own and shifted by the
-    number of rows in earlier ranges (a table with one row per range).
+    ``key`` is a numeric column, or a list of them, whose tuple never
+    decreases along ``order`` (for example epoch micros then id for an
+    ascending (time, id) order, or minus the id for a descending one). Rows
+    are split into ``buckets`` ranges of that tuple with about equal counts;
+    each range is numbered on its own and shifted by the number of rows in
+    earlier ranges (a table with one row per range). Because the ranges are
+    cut on the whole tuple, many rows sharing one first key still spread
+    over several ranges.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_BUCKETS)
-    keyed = df.withColumn("_key", key)
+    keys = list(key) if isinstance(key, (list, tuple)) else [key]
+    names = [f"_key{i}" for i in range(len(keys))]
+    keyed = df.withColumns({n: _numeric_key(k) for n, k in zip(names, keys)})
     if materialize:
         # The cut points are sampled from the input before the numbering runs
         # over it; a written copy keeps the input from being computed twice.
         checkpoint_root(spark)
         keyed = keyed.checkpoint(eager=True)
-    keyed = keyed.withColumn("_bucket", _range_buckets(keyed, "_key", buckets))
+    keyed = keyed.withColumn("_bucket", _range_buckets(keyed, names, buckets))
     local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: the running total runs over at most ``buckets`` rows.
     offsets = counts.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
     # ``offsets`` has one row per bucket, so broadcasting it is bounded by ``buckets``.
     out = local.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_key", "_bucket", "_local", "_offset")
+    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+    return out.drop(*names, "_bucket", "_local", "_offset")
 
 
 def next_in_series(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, block: Column,
@@ -125,7 +153,7 @@ def rolling_mean_dense(df: DataFrame, by: Sequence[str], index: str, value: str,
     return joined.withColumn(out, mean).drop("_s", "_n")
 
 
-def row_shift_comparison(df: DataFrame, order: Sequence[Column], key: Column, value: str, step: int, k: int,
+def row_shift_comparison(df: DataFrame, order: Sequence[Column], key, value: str, step: int, k: int,
                          prefix: str = "periods_prev") -> DataFrame:
     """Each row beside the ``value`` of the rows ``i * step`` positions earlier, for i = 1..k.
 

@@ -236,7 +236,8 @@ def inventory_period_over_period(spark: SparkSession, root: str, start=None, end
                            *[F.lit(0.0).alias(n) for n in names])
     valued = rows.withColumn("_v", F.coalesce(N.clean(F.col(AMOUNT)), F.lit(0.0)))
     order = [F.col(DELIVERED).asc(), F.col(AMOUNT).asc_nulls_first()]
-    shifted = row_shift_comparison(valued, order, T.ntz_to_epoch_micros(F.col(DELIVERED)).cast("double"), "_v", step, k)
+    keys = [T.ntz_to_epoch_micros(F.col(DELIVERED)), F.col(AMOUNT)]
+    shifted = row_shift_comparison(valued, order, keys, "_v", step, k)
     return shifted.select("row_position", F.col(DELIVERED).alias("date"), *names)
 
 

@@ -92,8 +92,8 @@ def messages_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Every status positioned by (time, author id, id), nulls first, as the message table shows them."""
     msgs = _messages(spark, root, ["created_at", "user"])
     order = [F.col("created_utc").asc_nulls_first(), F.col("user_ID").asc_nulls_first(), F.col("message_ID").asc()]
-    key = F.coalesce(T.ntz_to_epoch_micros(F.col("created_utc")).cast("double"), F.lit(-1.0e19))
-    ranked = global_positions(msgs, order, key)
+    keys = [T.ntz_to_epoch_micros(F.col("created_utc")), F.col("user_ID"), F.col("message_ID")]
+    ranked = global_positions(msgs, order, keys)
     return ranked.select("position", "message_ID",
                          F.round(T.ntz_to_epoch_seconds(F.col("created_utc")), 3).alias("creation_date"), "user_ID")
 

@@ -88,5 +88,5 @@ def test_bucket_tree_counts_cut_points_below(spark, cuts, keys):
 
     cuts = sorted(cuts)
     df = spark.createDataFrame([(k,) for k in keys], "k double")
-    got = [r.b for r in df.select(_bucket_of(F.col("k"), cuts, 0, len(cuts)).alias("b")).collect()]
+    got = [r.b for r in df.select(_bucket_of(F.col("k"), [F.lit(c) for c in cuts], 0, len(cuts)).alias("b")).collect()]
     assert got == [sum(c < k for c in cuts) for k in keys]

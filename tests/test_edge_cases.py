@@ -174,6 +174,20 @@ def test_positions_do_not_depend_on_bucket_count(spark):
     assert sorted(r.position for r in b) == list(range(1, 301))
 
 
+def test_ties_on_the_first_key_spread_over_ranges(spark):
+    from kpiflow.operators.sequences import _range_buckets
+
+    rows = [(i, D(2024, 1, 1, 12)) for i in range(400)] + [(400 + i, D(2024, 1, 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, t timestamp_ntz")
+    keyed = df.select("id", T.ntz_to_epoch_micros(F.col("t")).cast("double").alias("k0"),
+                      F.col("id").cast("double").alias("k1"))
+    buckets = keyed.select(_range_buckets(keyed, ["k0", "k1"], 8).alias("b")).groupBy("b").count().collect()
+    assert len(buckets) >= 6 and max(r["count"] for r in buckets) < 200
+    key = [T.ntz_to_epoch_micros(F.col("t")), F.col("id")]
+    got = global_positions(df, [F.col("t"), F.col("id")], key, buckets=8).collect()
+    assert sorted((r.position, r.id) for r in got) == [(i + 1, i) for i in range(440)]
+
+
 def test_paging_law(spark):
     df = spark.createDataFrame([(i, f"m{i}") for i in range(1, 251)], "message_ID long, text string")
     pages = S.page_all(df, 100).collect()
