@@ -68,6 +68,21 @@ def _range_buckets(df: DataFrame, keys: list[str], buckets: int) -> Column:
     return _bucket_of(row, literals, 0, len(literals))
 
 
+def balanced_blocks(df: DataFrame, keys: Sequence[Column], buckets: int | None = None, name: str = "_blk") -> DataFrame:
+    """Add a block number that never decreases along the ``keys`` tuple and splits rows into ranges of about equal size.
+
+    Use it as the ``block`` of :func:`next_in_series` for one long series, so
+    that no calendar day, however busy, falls to a single task. The input
+    should already be materialised (its rows are sampled for the cut points).
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_BUCKETS)
+    names = [f"_bk{i}" for i in range(len(keys))]
+    keyed = df.withColumns({n: _numeric_key(k) for n, k in zip(names, keys)})
+    return keyed.withColumn(name, _range_buckets(keyed, names, buckets)).drop(*names)
+
+
 def _numeric_key(col: Column) -> Column:
     """A non-null double that sorts like ``col`` ascending (nulls first, NaN last)."""
     x = col.cast("double")

@@ -18,7 +18,8 @@ from kpiflow.functions import times as T
 from kpiflow.operators import resample as R
 from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
-from kpiflow.operators.sequences import check_rolling_window, global_positions, next_in_series, rolling_mean_dense
+from kpiflow.operators.sequences import (balanced_blocks, check_rolling_window, global_positions, next_in_series,
+                                         rolling_mean_dense)
 from kpiflow.plans.common import most_frequent, reuse, scalar
 from kpiflow.sources import archive as A
 from kpiflow.sources.sinks import write_delimited, read_delimited
@@ -119,9 +120,19 @@ def parse_status_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _arrival_gaps(matches: DataFrame, by: Sequence[str] = (), descending: bool = False) -> DataFrame:
-    """Seconds to the next status in (time, id) order within each series (block = UTC day)."""
-    with_next = next_in_series(matches, by, ["created_utc", "message_ID"], "created_utc",
-                               F.to_date("created_utc"), out="_next", descending=descending)
+    """Seconds to the next status in (time, id) order within each series.
+
+    Per-author series run in (author, UTC day) blocks. One global series runs
+    in balanced ranges of (time, id), so a burst on one day is still split.
+    """
+    if by:
+        block = F.to_date("created_utc")
+    else:
+        matches = balanced_blocks(reuse(matches), [T.ntz_to_epoch_micros(F.col("created_utc")), F.col("message_ID")],
+                                  name="_range")
+        block = F.col("_range")
+    with_next = next_in_series(matches, by, ["created_utc", "message_ID"], "created_utc", block, out="_next",
+                               descending=descending)
     gaps = with_next.where(F.col("_next").isNotNull())
     return gaps.withColumn("gap_seconds", T.micros_between("created_utc", "_next") / F.lit(1_000_000.0))
 

@@ -41,3 +41,10 @@ def test_author_series_sum_to_their_statuses(spark, small):
 def test_daily_grid_is_dense(spark, small):
     days = [r.day for r in inventory.delivery_rolling_mean(spark, small).orderBy("day").collect()]
     assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+
+
+def test_descending_gaps_mirror_ascending_ones(spark, small):
+    up = messages.topic_arrival_gaps(spark, small)
+    down = messages.topic_arrival_gaps(spark, small, descending=True)
+    assert sorted(r.gap_seconds for r in up.collect()) == sorted(-r.gap_seconds for r in down.collect())
+    assert up.where("gap_seconds < 0").count() == 0
