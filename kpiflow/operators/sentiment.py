@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from kpiflow.functions import numbers as N
 from kpiflow.functions import text as X
 
+# Piece weights are summed in millionths.
+MICRO = 1_000_000
+
 # Lexicons with at most this many rows are broadcast to every task.
 BROADCAST_LEXICON_ROWS = 2_000_000
 
@@ -59,10 +62,21 @@ def _lexicon_sides(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sides[0], sides[1]
 
 
+def _plain_end(ch: Column) -> Column:
+    """True when a one-character string is surely a letter or digit (a cased letter or 0-9)."""
+    return (F.lower(ch) != F.upper(ch)) | ch.between("0", "9")
+
+
 def _lookup(pieces: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Valence of each piece: its lower-cased form, else its stripped lower-cased form."""
     direct, stripped = _lexicon_sides(lexicon)
-    keyed = pieces.withColumn("_k1", F.lower("_piece")).withColumn("_k2", F.lower(X.strip_edges(F.col("_piece"))))
+    # The stripped form differs from the piece only when an end character may
+    # be neither a letter nor a digit; other pieces skip the regex and the
+    # second lookup (a null key probes nothing).
+    piece = F.col("_piece")
+    keyed = pieces.withColumn("_k1", F.lower(piece)).withColumn(
+        "_k2", F.when(~(_plain_end(F.substring(piece, 1, 1)) & _plain_end(F.substring(piece, -1, 1))),
+                      F.lower(X.strip_edges(piece))))
     joined = keyed.join(direct, F.col("_k1") == F.col("_tok_a"), "left")
     joined = joined.join(stripped, F.col("_k2") == F.col("_tok_b"), "left")
     return joined.withColumn("_val", F.coalesce("_val_a", "_val_b").cast("decimal(20,6)"))
@@ -87,13 +101,16 @@ def score_texts(messages: DataFrame, lexicon: DataFrame, key: str = "message_ID"
                 carry: Sequence[str] = ()) -> DataFrame:
     """``key, carry..., pos, neg, neu`` for every row of ``messages`` (one row per key)."""
     pieces = _valued_pieces(messages, lexicon, key, text, carry)
-    val = F.col("_val")
+    # Weights in millionths as whole numbers: exact for valences with up to six
+    # decimals, and summed as longs.
+    micro = (F.col("_val") * F.lit(MICRO)).cast("long")
     present = F.col("_piece").isNotNull()
-    weight = F.abs(val) + F.lit(1)
+    weight = F.abs(micro) + F.lit(MICRO)
+    zero = F.lit(0).cast("long")
     sums = pieces.groupBy(key, *carry).agg(
-        F.sum(F.when(present & (val > 0), weight).otherwise(F.lit(0))).alias("_p"),
-        F.sum(F.when(present & (val < 0), weight).otherwise(F.lit(0))).alias("_n"),
-        F.sum(F.when(present & (val.isNull() | (val == 0)), F.lit(1)).otherwise(F.lit(0))).alias("_u"),
+        F.sum(F.when(present & (micro > 0), weight).otherwise(zero)).alias("_p"),
+        F.sum(F.when(present & (micro < 0), weight).otherwise(zero)).alias("_n"),
+        F.sum(F.when(present & (micro.isNull() | (micro == 0)), F.lit(MICRO)).otherwise(zero)).alias("_u"),
     )
     return sums.select(key, *carry, *_shares(F.col("_p"), F.col("_n"), F.col("_u")))
 
