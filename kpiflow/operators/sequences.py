@@ -1,8 +1,8 @@
 """Operators on ordered series: positions, next-row gaps, row shifts and rolling means.
 
-None of them runs a window over an unpartitioned table. Global positions come
-from equal-sized range buckets numbered independently and offset by the
-counts of earlier buckets; next-row gaps are computed within time blocks and
+None of them runs a window over unpartitioned raw rows. Global positions come
+from equal-sized range buckets (cut on a bounded sample of the sort keys)
+numbered independently and offset by the counts of earlier buckets; next-row gaps are computed within time blocks and
 patched at block edges from a small per-block table; rolling means spread each
 value to the r following slots and sum per slot.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from kpiflow.session import checkpoint_root
 
-LONG_MIN = -(2**63)
 # Upper bound on range buckets for global positions (the bucket tree is log2 of this deep).
 MAX_POSITION_BUCKETS = 4096
 # Trailing windows the charts offer: odd lengths from 1 to 19 slots.
