@@ -90,3 +90,13 @@ def test_bucket_tree_counts_cut_points_below(spark, cuts, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k double")
     got = [r.b for r in df.select(_bucket_of(F.col("k"), [F.lit(c) for c in cuts], 0, len(cuts)).alias("b")).collect()]
     assert got == [sum(c < k for c in cuts) for k in keys]
+
+
+def test_to_utc_time_on_dates_timestamps_and_bad_types(spark):
+    import pytest
+
+    df = spark.createDataFrame([(dt.date(2024, 2, 29), dt.datetime(2024, 2, 29, 13, 5))], "d date, t timestamp_ntz")
+    row = df.select(TX.to_utc_time("d", T.DateType()).alias("d"), TX.to_utc_time("t", T.TimestampNTZType()).alias("t")).first()
+    assert row.d == dt.datetime(2024, 2, 29) and row.t == dt.datetime(2024, 2, 29, 13, 5)
+    with pytest.raises(TypeError):
+        TX.to_utc_time("d", T.BooleanType())
