@@ -36,3 +36,18 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
 def test_flagship_values(spark, small):
     got = {r["period"]: r["value"] for r in I.flagship_kpi_cards(spark, small).collect()}
     assert got == {"week": 306, "month": 1345, "quarter": 2943, "year": 13477}
+
+
+def test_cards_for_one_gender_with_midnight_week(spark, medium):
+    anchor = "2020-06-17 15:30:00"
+    sql = f"""
+    WITH kept AS (SELECT DISTINCT delivery_amount AS x, timestamp_delivered AS ts FROM deliveries
+                  WHERE gender = 'Male' AND timestamp_delivered <= TIMESTAMP '{anchor}')
+    SELECT p.period, date_trunc(p.period, TIMESTAMP '{anchor}') AS period_start,
+           CAST(trunc(coalesce(sum(CAST(CASE WHEN isnan(k.x) THEN NULL ELSE k.x END AS DECIMAL(38,10))), 0)) AS BIGINT) AS value
+    FROM (VALUES ('week'), ('month'), ('quarter'), ('year')) AS p(period)
+    LEFT JOIN kept AS k ON k.ts BETWEEN date_trunc(p.period, TIMESTAMP '{anchor}') AND TIMESTAMP '{anchor}'
+    GROUP BY p.period
+    """
+    job = I.inventory_kpi_cards(spark, medium, anchor=anchor, gender="Male", week_midnight=True)
+    assert_matches_sql(job, sql, medium)
