@@ -51,3 +51,31 @@ def test_cards_for_one_gender_with_midnight_week(spark, medium):
     """
     job = I.inventory_kpi_cards(spark, medium, anchor=anchor, gender="Male", week_midnight=True)
     assert_matches_sql(job, sql, medium)
+
+
+def test_quarterly_calendar_comparison_matches_brute_force(spark, small):
+    import calendar
+    import datetime as dt
+    import math
+
+    from kpiflow.sources.tables import read_table
+
+    daily = {}
+    for r in read_table(spark, small, "deliveries").collect():
+        if r.delivery_amount is not None and not math.isnan(r.delivery_amount):
+            d = r.timestamp_delivered.date()
+            daily[d] = daily.get(d, 0.0) + r.delivery_amount
+
+    def back(day, months):
+        y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
+        return day.replace(year=y, month=m + 1, day=min(day.day, calendar.monthrange(y, m + 1)[1]))
+
+    start, end = dt.date(2019, 3, 31), dt.date(2019, 4, 9)
+    got = {r.day: r for r in I.inventory_period_over_period_calendar(spark, small, start=start, end=end,
+                                                                      period="quarter", k=2).collect()}
+    assert sorted(got) == [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    for day, row in got.items():
+        offset = (day - start).days
+        for i in range(3):
+            expected = daily.get(back(start, 3 * i) + dt.timedelta(days=offset), 0.0)
+            assert abs(row[f"{i}_periods_prev"] - expected) < 1e-6
