@@ -11,6 +11,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import inf
 
 import ahocorasick
@@ -45,7 +46,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 class Counter(dict):
     """Word to number of tokens, remembered for at most ``limit`` words."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 1_500_000):
         super().__init__()
         self.limit, self.byte_fallback = limit, vocabulary.byte_fallback
         self.unknown = vocabulary.lowest - UNKNOWN_PENALTY
@@ -54,12 +55,16 @@ class Counter(dict):
         for piece, score in vocabulary.pieces:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        # A line break that no piece holds is read as one byte, and so always parts what stands around it.
+        self.cut_lines = self.byte_fallback and not any("\n" in piece for piece, _ in vocabulary.pieces)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:
             self.clear()
-        marked = BLANK + word
-        count = self[word] = self.pieces(marked) if self.characters.issuperset(marked) else self.pieces_with_unknown(marked)
+        line_start = self.cut_lines and word[:1] == "\n"
+        part = word[1:] if line_start else BLANK + word
+        count = self.pieces(part) if self.characters.issuperset(part) else self.pieces_with_unknown(part)
+        self[word] = count = count + line_start
         return count
 
     def pieces(self, word: str) -> int:
@@ -94,15 +99,22 @@ class Counter(dict):
         """Tokens of a whole text; none for an empty or missing one."""
         if not text:
             return 0
-        words = text.replace(BLANK, " ").split(" ")
-        return sum(map(self.__getitem__, words[1:] if not words[0] else words))
+        text = text.replace(BLANK, " ")
+        parts = (text.replace("\n", " \n") if self.cut_lines else text).split(" ")
+        return sum(map(self.__getitem__, parts[1:] if text[0] == " " else parts))
+
+
+@lru_cache(maxsize=1)
+def _counter(vocabulary: Vocabulary) -> Counter:
+    """One counter for each Python worker, so that later tasks find the words of earlier ones."""
+    return Counter(vocabulary)
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     """Column of the number of tokens of ``text``."""
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = Counter(vocabulary)
+        counter = _counter(vocabulary)
         for texts in batches:
             yield pd.Series([counter.text(t) for t in texts], dtype="int64")
     return counts(text)
