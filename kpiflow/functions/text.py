@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A token is a maximal run of Unicode letters or digits.
 TOKEN_REGEX = r"[\p{L}\p{N}]+"
 # Topic terms are separated by commas and white space.
-TERM_SEPARATOR_REGEX = r"[,\s]+"
+TERM_SEPARATOR_REGEX = r"(?U)[,\s]+"
 # Pieces for sentiment scoring are separated by white space.
 PIECE_SEPARATOR_REGEX = r"(?U)\s+"
 # Characters other than letters and digits at either end of a piece.

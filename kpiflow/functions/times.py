@@ -20,7 +20,7 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 # Shape of a status creation string such as "Wed Sep 25 19:08:51 +0000 2019".
 STATUS_TIME_REGEX = (
     "^(" + "|".join(DAY_ABBREVIATIONS) + ") (" + "|".join(MONTH_ABBREVIATIONS) + ")"
-    r" [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+    r" [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 )
 
 PERIODS = ("week", "month", "quarter", "year")

@@ -34,7 +34,7 @@ def newest(messages: DataFrame, n: int | None, ts: str = "created_utc", key: str
         top = messages.orderBy(*order).limit(int(n))
         # At most n rows reach this window, which numbers them in one small partition.
         return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return global_positions(messages, order, [-T.ntz_to_epoch_micros(F.col(ts)), -F.col(key)], name=rank)
+    return global_positions(messages, order, name=rank)
 
 
 def page_before(messages: DataFrame, max_id: int, n: int = 100, key: str = "message_ID", rank: str = "rank") -> DataFrame:
@@ -50,7 +50,7 @@ def page_all(messages: DataFrame, page_size: int = 100, key: str = "message_ID")
     Equivalent to following keyset pages until one comes back short, but
     computed in one distributed pass from each row's rank.
     """
-    ranked = global_positions(messages, [F.col(key).desc()], [-F.col(key)], name="_r")
+    ranked = global_positions(messages, [F.col(key).desc()], name="_r")
     p = F.lit(int(page_size))
     return ranked.select(
         (F.floor((F.col("_r") - 1) / p) + 1).cast("long").alias("page_number"),

@@ -26,16 +26,15 @@ from kpiflow.functions import text as X
 # Piece weights are summed in millionths.
 MICRO = 1_000_000
 
-# Lexicons with at most this many rows are broadcast to every task.
-BROADCAST_LEXICON_ROWS = 2_000_000
-
 # Modifier rules of the rule-based scorer (Hutto and Gilbert, ICWSM 2014):
-# a degree word before a polar word adds or removes this much intensity,
+# a degree word among the three pieces before a polar word adds or removes
+# this much intensity, less the further away it stands (DEGREE_FADING),
 # an ALL-CAPS polar word in a mixed-case text gains CAPS_BOOST, a negation
 # among the three preceding pieces scales the valence by NEGATION_SCALE,
 # pieces before 'but' weigh BEFORE_BUT and after it AFTER_BUT, and each '!'
 # (up to four) adds EXCLAMATION_BOOST to the stronger side.
 DEGREE_BOOST = 0.293
+DEGREE_FADING = (1.0, 0.95, 0.9)
 CAPS_BOOST = 0.733
 NEGATION_SCALE = -0.74
 BEFORE_BUT = 0.5
@@ -53,18 +52,15 @@ DAMPENERS = ["slightly", "somewhat", "barely", "hardly", "little", "partly", "ki
 
 
 def _lexicon_sides(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two renamed copies of the lexicon, broadcast when the row count is under the bound."""
-    small = lexicon.count() <= BROADCAST_LEXICON_ROWS
-    sides = []
-    for name in ("a", "b"):
-        side = lexicon.select(F.col("token").alias(f"_tok_{name}"), F.col("valence").alias(f"_val_{name}"))
-        sides.append(F.broadcast(side) if small else side)
-    return sides[0], sides[1]
+    """Two renamed copies of the lexicon; Spark decides by its size how to join them."""
+    first, second = (lexicon.select(F.col("token").alias(f"_tok_{name}"), F.col("valence").alias(f"_val_{name}"))
+                     for name in ("a", "b"))
+    return first, second
 
 
 def _plain_end(ch: Column) -> Column:
-    """True when a one-character string is surely a letter or digit (a cased letter or 0-9)."""
-    return (F.lower(ch) != F.upper(ch)) | ch.between("0", "9")
+    """True for an unaccented letter or a digit; other letters take the slower way through the regex."""
+    return ch.between("a", "z") | ch.between("A", "Z") | ch.between("0", "9")
 
 
 def _lookup(pieces: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -150,8 +146,10 @@ def score_texts_with_rules(messages: DataFrame, lexicon: DataFrame, key: str = "
 
     val = F.col("_val").cast("double")
     sign = F.signum(val)
-    degree = (F.when(F.col("_p1").isin(INTENSIFIERS), F.lit(DEGREE_BOOST))
-              .when(F.col("_p1").isin(DAMPENERS), F.lit(-DEGREE_BOOST)).otherwise(F.lit(0.0)))
+    degree = F.lit(0.0)
+    for c, fading in zip(("_p1", "_p2", "_p3"), DEGREE_FADING):
+        degree = degree + (F.when(F.col(c).isin(INTENSIFIERS), F.lit(DEGREE_BOOST * fading))
+                           .when(F.col(c).isin(DAMPENERS), F.lit(-DEGREE_BOOST * fading)).otherwise(F.lit(0.0)))
     raw = F.col("_piece")
     has_letters = F.lower(raw) != F.upper(raw)
     caps = F.when(has_letters & (raw == F.upper(raw)) & F.col("_mixed"), F.lit(CAPS_BOOST)).otherwise(F.lit(0.0))

@@ -1,8 +1,8 @@
 """Operators on ordered series: positions, next-row gaps, row shifts and rolling means.
 
 None of them runs a window over unpartitioned raw rows. Global positions come
-from equal-sized range buckets (cut on a bounded sample of the sort keys)
-numbered independently and offset by the counts of earlier buckets; next-row gaps are computed within time blocks and
+from Spark's range partitions, numbered independently and offset by the counts
+of earlier ones; next-row gaps are computed within time blocks and
 patched at block edges from a small per-block table; rolling means spread each
 value to the r following slots and sum per slot.
 """
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from kpiflow.session import checkpoint_root
 
-# Upper bound on range buckets for global positions (the bucket tree is log2 of this deep).
-MAX_POSITION_BUCKETS = 4096
 # Trailing windows the charts offer: odd lengths from 1 to 19 slots.
 ROLLING_WINDOWS = tuple(range(1, 20, 2))
 
@@ -29,98 +27,32 @@ def check_rolling_window(window: int) -> int:
     return window
 
 
-def _bucket_of(key: Column, cuts: list, lo: int, hi: int) -> Column:
-    """Number of cut points below ``key`` as a balanced tree of comparisons (log2 depth).
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None, name: str = "_range") -> DataFrame:
+    """Deal rows to ranges of about equal size along ``order`` and add the range's number, which never decreases.
 
-    ``key`` and the cuts are numbers, or structs compared field by field.
-    A null key compares false everywhere and lands in bucket 0.
-    """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > cuts[mid], _bucket_of(key, cuts, mid + 1, hi)).otherwise(_bucket_of(key, cuts, lo, mid))
-
-
-def _tuple_cuts(df: DataFrame, columns: list[str], buckets: int, per_bucket: int = 20, seed: int = 7) -> list[tuple]:
-    """Range boundaries over the key tuple from a sample of about ``per_bucket`` rows per bucket."""
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, per_bucket * buckets / total)
-    sample = sorted(tuple(r) for r in df.select(*columns).sample(False, fraction, seed).collect())
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    cuts = sorted(set(sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)))
-    return cuts
-
-
-def _range_buckets(df: DataFrame, keys: list[str], buckets: int) -> Column:
-    """Bucket number of a row's sort-key tuple; ties on the first key are split by the later keys."""
-    if buckets <= 1:
-        return F.lit(0)
-    cuts = _tuple_cuts(df, keys, buckets)
-    if not cuts:
-        return F.lit(0)
-    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    literals = [F.struct(*[F.lit(float(v)).alias(f"k{i}") for i, v in enumerate(cut)]) for cut in cuts]
-    return _bucket_of(row, literals, 0, len(literals))
-
-
-def balanced_blocks(df: DataFrame, keys: Sequence[Column], buckets: int | None = None, name: str = "_blk") -> DataFrame:
-    """Add a block number that never decreases along the ``keys`` tuple and splits rows into ranges of about equal size.
-
-    Use it as the ``block`` of :func:`next_in_series` for one long series, so
-    that no calendar day, however busy, falls to a single task. The input
-    should already be materialised (its rows are sampled for the cut points).
+    The ranges are those of Spark's range partitioning over the whole tuple of
+    keys, so rows that tie on the first key still spread over several. The
+    result is written once, which fixes each row's range.
     """
     spark = df.sparkSession
-    if buckets is None:
-        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_BUCKETS)
-    names = [f"_bk{i}" for i in range(len(keys))]
-    keyed = df.withColumns({n: _numeric_key(k) for n, k in zip(names, keys)})
-    return keyed.withColumn(name, _range_buckets(keyed, names, buckets)).drop(*names)
-
+    checkpoint_root(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(ranges, *order).withColumn(name, F.spark_partition_id()).checkpoint(eager=True)
 
-def _numeric_key(col: Column) -> Column:
-    """A non-null double that sorts like ``col`` ascending (nulls first, NaN last)."""
-    x = col.cast("double")
-    return F.when(x.isNull(), F.lit(-1.7e308)).when(F.isnan(x), F.lit(1.7e308)).otherwise(x)
 
-
-def global_positions(df: DataFrame, order: Sequence[Column], key, buckets: int | None = None,
-                     name: str = "position", materialize: bool = True) -> DataFrame:
+def global_positions(df: DataFrame, order: Sequence[Column], ranges: int | None = None, name: str = "position") -> DataFrame:
     """1-based position of every row in ``order``, computed in parallel.
 
-    ``key`` is a numeric column, or a list of them, whose tuple never
-    decreases along ``order`` (for example epoch micros then id for an
-    ascending (time, id) order, or minus the id for a descending one). Rows
-    are split into ``buckets`` ranges of that tuple with about equal counts;
-    each range is numbered on its own and shifted by the number of rows in
-    earlier ranges (a table with one row per range). Because the ranges are
-    cut on the whole tuple, many rows sharing one first key still spread
-    over several ranges.
+    Each range of rows is numbered on its own and shifted by the number of
+    rows in earlier ranges (a table with one row per range).
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_BUCKETS)
-    keys = list(key) if isinstance(key, (list, tuple)) else [key]
-    names = [f"_key{i}" for i in range(len(keys))]
-    keyed = df.withColumns({n: _numeric_key(k) for n, k in zip(names, keys)})
-    if materialize:
-        # The cut points are sampled from the input before the numbering runs
-        # over it; a written copy keeps the input from being computed twice.
-        checkpoint_root(spark)
-        keyed = keyed.checkpoint(eager=True)
-    keyed = keyed.withColumn("_bucket", _range_buckets(keyed, names, buckets))
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the running total runs over at most ``buckets`` rows.
-    offsets = counts.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
-    # ``offsets`` has one row per bucket, so broadcasting it is bounded by ``buckets``.
-    out = local.join(F.broadcast(offsets), "_bucket")
-    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-    return out.drop(*names, "_bucket", "_local", "_offset")
+    dealt = in_ranges(df, order, ranges)
+    local = dealt.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    counts = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
+    # One row per range, so the broadcast is bounded by the number of ranges.
+    out = local.join(F.broadcast(offsets), "_range")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_range", "_local", "_offset")
 
 
 def next_in_series(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, block: Column,
@@ -167,7 +99,7 @@ def rolling_mean_dense(df: DataFrame, by: Sequence[str], index: str, value: str,
     return joined.withColumn(out, mean).drop("_s", "_n")
 
 
-def row_shift_comparison(df: DataFrame, order: Sequence[Column], key, value: str, step: int, k: int,
+def row_shift_comparison(df: DataFrame, order: Sequence[Column], value: str, step: int, k: int,
                          prefix: str = "periods_prev") -> DataFrame:
     """Each row beside the ``value`` of the rows ``i * step`` positions earlier, for i = 1..k.
 
@@ -176,7 +108,7 @@ def row_shift_comparison(df: DataFrame, order: Sequence[Column], key, value: str
     the first row gives 0. Each row sends its value forward to the k rows
     that compare against it, so the work is one shuffle of k copies.
     """
-    ranked = global_positions(df, order, key, name="row_position")
+    ranked = global_positions(df, order, name="row_position")
     sent = ranked.select(F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_i"), "row_position", F.col(value).alias("_sv"))
     sent = sent.select((F.col("row_position") + F.col("_i") * F.lit(step)).alias("row_position"), "_i", "_sv")
     received = sent.groupBy("row_position").pivot("_i", list(range(1, k + 1))).agg(F.first("_sv"))

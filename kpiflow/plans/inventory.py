@@ -163,13 +163,18 @@ def _default_range(spark, root, start, end, days: int = 28):
     return start, end
 
 
-def delivery_day_range(spark: SparkSession, root: str, start=None, end=None, pad_days: int = 0) -> DataFrame:
+def delivery_day_range(spark: SparkSession, root: str, start=None, end=None, pad_days: int = 0,
+                       columns: Sequence[str] = (), where: str | None = None) -> DataFrame:
     """Deliveries whose day lies in ``[start, end + pad_days]``, ordered by time.
 
     Without bounds the range is the 30 days ending on the latest delivery day.
+    ``where`` is a further SQL condition on the rows; ``columns`` lists the
+    columns to return (all if empty).
     """
     start, end = _default_range(spark, root, start, end, days=30)
-    return FL.day_range(_deliveries(spark, root), DELIVERED, start, end, pad_days).orderBy(DELIVERED)
+    found = FL.day_range(_deliveries(spark, root), DELIVERED, start, end, pad_days)
+    found = (found.where(where) if where else found).orderBy(DELIVERED)
+    return found.select(*columns) if columns else found
 
 
 def load_window(spark: SparkSession, root: str, start, end, pad_days: int = 1) -> DataFrame:
@@ -236,8 +241,7 @@ def inventory_period_over_period(spark: SparkSession, root: str, start=None, end
                            *[F.lit(0.0).alias(n) for n in names])
     valued = rows.withColumn("_v", F.coalesce(N.clean(F.col(AMOUNT)), F.lit(0.0)))
     order = [F.col(DELIVERED).asc(), F.col(AMOUNT).asc_nulls_first()]
-    keys = [T.ntz_to_epoch_micros(F.col(DELIVERED)), F.col(AMOUNT)]
-    shifted = row_shift_comparison(valued, order, keys, "_v", step, k)
+    shifted = row_shift_comparison(valued, order, "_v", step, k)
     return shifted.select("row_position", F.col(DELIVERED).alias("date"), *names)
 
 

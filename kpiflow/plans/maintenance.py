@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,7 +184,7 @@ def collection_snapshots(spark: SparkSession, root: str, snapshot_root: str | No
                          tables: Sequence[str] = tuple(SNAPSHOT_TABLES)) -> DataFrame:
     """Copy each listed table to ``<root>/<name>_YYYY-MM-DD~HH:MM:SS`` and return the manifest."""
     snapshot_root = snapshot_root or fresh_folder(spark, "snapshots")
-    at = to_datetime(at) if at is not None else datetime.now().replace(microsecond=0)
+    at = to_datetime(at) if at is not None else datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     return snapshot_tables(spark, {t: read_table(spark, root, t) for t in tables}, snapshot_root, at)
 
 

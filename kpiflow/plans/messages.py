@@ -18,7 +18,7 @@ from kpiflow.functions import times as T
 from kpiflow.operators import resample as R
 from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
-from kpiflow.operators.sequences import (balanced_blocks, check_rolling_window, global_positions, next_in_series,
+from kpiflow.operators.sequences import (check_rolling_window, global_positions, in_ranges, next_in_series,
                                          rolling_mean_dense)
 from kpiflow.plans.common import most_frequent, reuse, scalar
 from kpiflow.sources import archive as A
@@ -52,8 +52,8 @@ def search_messages(spark: SparkSession, root: str, topic: str | None = None, si
     return found.select("message_ID", F.col("created_utc").alias("created_at"), F.col("message_text").alias("text"))
 
 
-def latest_messages(spark: SparkSession, root: str, n: int | None = 100, topic: str | None = None) -> DataFrame:
-    """The n newest statuses (all when n is None), overall or for a topic, ranked from 1."""
+def latest_messages(spark: SparkSession, root: str, n: int | None = None, topic: str | None = None) -> DataFrame:
+    """The n newest statuses (all without n), overall or for a topic, ranked from 1."""
     msgs = _messages(spark, root).where(F.col("created_utc").isNotNull())
     if topic is not None:
         msgs = S.search_messages(msgs, topic)
@@ -93,8 +93,7 @@ def messages_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Every status positioned by (time, author id, id), nulls first, as the message table shows them."""
     msgs = _messages(spark, root, ["created_at", "user"])
     order = [F.col("created_utc").asc_nulls_first(), F.col("user_ID").asc_nulls_first(), F.col("message_ID").asc()]
-    keys = [T.ntz_to_epoch_micros(F.col("created_utc")), F.col("user_ID"), F.col("message_ID")]
-    ranked = global_positions(msgs, order, keys)
+    ranked = global_positions(msgs, order)
     return ranked.select("position", "message_ID",
                          F.round(T.ntz_to_epoch_seconds(F.col("created_utc")), 3).alias("creation_date"), "user_ID")
 
@@ -128,8 +127,7 @@ def _arrival_gaps(matches: DataFrame, by: Sequence[str] = (), descending: bool =
     if by:
         block = F.to_date("created_utc")
     else:
-        matches = balanced_blocks(reuse(matches), [T.ntz_to_epoch_micros(F.col("created_utc")), F.col("message_ID")],
-                                  name="_range")
+        matches = in_ranges(matches, [F.col("created_utc"), F.col("message_ID")])
         block = F.col("_range")
     with_next = next_in_series(matches, by, ["created_utc", "message_ID"], "created_utc", block, out="_next",
                                descending=descending)
@@ -233,17 +231,16 @@ def topic_sentiment_timeline(spark: SparkSession, root: str, topic: str | None =
     return _bucket_means(scored, width_seconds, origin).select("bucket_start", "pos", "neg", "neu")
 
 
-def default_topics(spark: SparkSession, root: str, count: int = 3) -> list[str]:
-    """The ``count`` search terms that fetched the most rows."""
-    top = (read_table(spark, root, "statuses", ["query"]).groupBy("query").count()
-           .orderBy(F.desc("count"), F.asc("query")).limit(count).collect())
-    return [r["query"] for r in top]
+def search_terms(spark: SparkSession, root: str) -> list[str]:
+    """Every search term that fetched a row; people chose them, so they are few."""
+    terms = read_table(spark, root, "statuses", ["query"]).where("query IS NOT NULL").distinct().orderBy("query")
+    return [r["query"] for r in terms.collect()]
 
 
 def topic_comparison_sentiment(spark: SparkSession, root: str, topics: Sequence[str] | None = None,
                                width_seconds: int = 3600) -> DataFrame:
-    """Sentiment timelines for several topics on one shared bucket grid, one series per topic."""
-    topics = list(topics) if topics is not None else default_topics(spark, root)
+    """Sentiment timelines for several topics (by default every search term) on one bucket grid, one series each."""
+    topics = list(topics) if topics is not None else search_terms(spark, root)
     msgs = _messages(spark, root).where(F.col("created_utc").isNotNull() & F.col("message_text").isNotNull())
     # Tokenise each text once and test every topic against the same tokens.
     msgs = msgs.select("message_ID", "created_utc", "message_text", X.word_tokens(F.col("message_text")).alias("_tokens"))
@@ -262,31 +259,21 @@ def topic_comparison_sentiment(spark: SparkSession, root: str, topics: Sequence[
                       "pos", "neg", "neu")
 
 
-# Days whose sketch estimate is below this many authors are counted exactly: at
-# small counts a single register collision already exceeds a few percent.
-EXACT_AUTHOR_COUNT_BELOW = 2000
-
-
-def approx_distinct_users_per_bucket(spark: SparkSession, root: str, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_bucket(spark: SparkSession, root: str, log_buckets: int = 14) -> DataFrame:
     """Statuses per UTC day with an estimate of distinct authors within a few percent.
 
-    Busy days use a HyperLogLog sketch (fixed-size partial states, no shuffle
-    of authors). Days whose estimate is small are recounted exactly, which
-    shuffles only those days' (day, author) pairs.
+    Each task keeps one sketch per day of at most ``2 ** log_buckets`` counters,
+    so authors are never shuffled.
     """
     msgs = _messages(spark, root, ["created_at", "user"]).where(F.col("created_utc").isNotNull())
-    msgs = reuse(msgs.select(F.to_date("created_utc").alias("day"), "user_ID"))
-    sketched = msgs.groupBy("day").agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.approx_count_distinct("user_ID", relative_sd).alias("_estimate"),
-    )
-    small_days = sketched.where(F.col("_estimate") < EXACT_AUTHOR_COUNT_BELOW).select("day")
-    # One row per calendar day at most: the small-day list is bounded by the date span.
-    exact = (msgs.join(F.broadcast(small_days), "day").where(F.col("user_ID").isNotNull())
-             .select("day", "user_ID").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
-    out = sketched.join(exact, "day", "left")
-    authors = F.when(F.col("_estimate") < EXACT_AUTHOR_COUNT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
-    return out.select("day", "message_count", authors.otherwise(F.col("_estimate")).cast("double").alias("approx_authors"))
+    return author_estimates(msgs.select(F.to_date("created_utc").alias("day"), "user_ID"), log_buckets)
+
+
+def author_estimates(messages: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Rows and estimated distinct authors per day, from columns day and user_ID."""
+    sketch = F.hll_sketch_agg("user_ID", F.lit(log_buckets))
+    authors = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+    return messages.groupBy("day").agg(F.count(F.lit(1)).alias("message_count"), authors.cast("double").alias("approx_authors"))
 
 
 def approx_arrival_gap_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -354,11 +341,11 @@ WITH {_MESSAGES_SQL}, {_TOPIC_SQL}
 SELECT message_ID, created_utc AS created_at, message_text AS text FROM matches
 """
 
-LATEST_100_MESSAGES_SQL = f"""
+LATEST_MESSAGES_SQL = f"""
 WITH {_MESSAGES_SQL}
 SELECT row_number() OVER (ORDER BY created_utc DESC, message_ID DESC) AS rank, message_ID, created_utc AS created_at,
        message_text AS text
-FROM msgs WHERE created_utc IS NOT NULL ORDER BY created_utc DESC, message_ID DESC LIMIT 100
+FROM msgs WHERE created_utc IS NOT NULL
 """
 
 TOP_TOPIC_MESSAGE_TABLE_SQL = f"""
@@ -527,9 +514,9 @@ def forecast_message_volume(spark: SparkSession, root: str, horizon_days: int =
     out = forecast_series(daily, "query", "day", "messages", horizon_days)
     return out.withColumnRenamed("series", "topic")
 
-TOP_THREE_TOPICS_HOURLY_SENTIMENT_SQL = f"""
+ALL_TOPICS_HOURLY_SENTIMENT_SQL = f"""
 WITH {_MESSAGES_SQL},
-topics AS (SELECT query AS topic FROM statuses GROUP BY query ORDER BY count(*) DESC, query LIMIT 3),
+topics AS (SELECT query AS topic FROM statuses WHERE query IS NOT NULL GROUP BY query),
 tt AS (SELECT topic, list_filter(string_split_regex(lower(topic), '[,\\s]+'), lambda x: x <> '') AS terms FROM topics),
 tagged AS (SELECT tt.topic, m.* FROM msgs AS m, tt
            WHERE m.created_utc IS NOT NULL AND m.message_text IS NOT NULL AND len(tt.terms) > 0

@@ -24,9 +24,9 @@ def _metrics(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "social_metrics")
 
 
-def _spec_aggregates(df: DataFrame):
+def _spec_aggregates(df: DataFrame, spec=None):
     types = dict(df.dtypes)
-    return R.spec_aggregates(SOCIAL_METRIC_SPEC, types)
+    return R.spec_aggregates(spec or SOCIAL_METRIC_SPEC, types)
 
 
 def social_metrics_calendar_rollup(spark: SparkSession, root: str, period: str = "W") -> DataFrame:
@@ -43,14 +43,20 @@ def social_metrics_rollup_by_topic(spark: SparkSession, root: str, period: str =
     return out.select("topic", "period_end", "period_start", *METRICS)
 
 
-def resample_metrics(spark: SparkSession, root: str, width_seconds: int = 10800, origin=None) -> DataFrame:
-    """Metrics in fixed-width buckets from the first day's midnight, empty buckets emitted."""
+def resample_metrics(spark: SparkSession, root: str, width_seconds: int = 10800, origin=None,
+                     spec: dict[str, str] | None = None) -> DataFrame:
+    """Metrics in fixed-width buckets from the first day's midnight, empty buckets emitted.
+
+    ``spec`` names the aggregate (sum, mean or count) of each column to return;
+    by default all metrics are summed or averaged. An empty bucket counts 0.
+    """
+    spec = dict(spec or SOCIAL_METRIC_SPEC)
     df = _metrics(spark, root)
     origin = origin if origin is not None else R.origin_of(df, "metric_ts")
     if origin is None:
-        return df.select(F.col("metric_ts").alias("bucket_start"), *METRICS).limit(0)
-    out = R.resample_fixed(df, "metric_ts", width_seconds, _spec_aggregates(df), origin)
-    return out.select("bucket_start", *METRICS)
+        return df.select(F.col("metric_ts").alias("bucket_start"), *spec).limit(0)
+    out = R.resample_fixed(df, "metric_ts", width_seconds, _spec_aggregates(df, spec), origin)
+    return out.na.fill(0, [c for c, how in spec.items() if how == "count"]).select("bucket_start", *spec)
 
 
 def _ratio_names(features: Sequence[str]) -> list[str]:

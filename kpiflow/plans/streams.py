@@ -1,7 +1,9 @@
 """Streaming jobs run on a folder of tables: each processes every file present and reads its sink back.
 
 Sinks and checkpoints go to a fresh folder under the session's shared work
-folder unless given; run a job again with the same folders to continue it.
+folder unless given; run a job again with the same folders to continue it. A first
+run over a large backlog should set ``max_files_per_trigger``, which bounds what
+one micro-batch holds.
 """
 
 from __future__ import annotations
@@ -21,46 +23,51 @@ def _folders(spark, label, sink, checkpoint):
 
 
 def message_archive_ingest_stream(spark: SparkSession, root: str, sink: str | None = None,
-                                  checkpoint: str | None = None) -> DataFrame:
+                                  checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the status archive incrementally into a flat message table."""
     sink, checkpoint = _folders(spark, "ingest", sink, checkpoint)
-    J.ingest_archive(spark, root, sink, checkpoint, pattern="statuses.parquet")
+    source, pattern = C.table_files(spark, root, "statuses")
+    J.ingest_archive(spark, source, sink, checkpoint, pattern, max_files_per_trigger)
     return spark.read.parquet(sink).select(*J.FLAT_MESSAGE_COLUMNS)
 
 
 def stream_status_dedup(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None,
-                        lateness_days: int = 7) -> DataFrame:
+                        lateness_days: int = 7, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the archive keeping each status's first-fetched copy."""
     sink, checkpoint = _folders(spark, "dedup", sink, checkpoint)
-    J.dedup_first_arrival(spark, root, sink, checkpoint, lateness_days, pattern="statuses.parquet")
+    source, pattern = C.table_files(spark, root, "statuses")
+    J.dedup_first_arrival(spark, source, sink, checkpoint, lateness_days, pattern, max_files_per_trigger)
     return C.read_batch_sink(spark, sink, STATUSES).drop("batch_id")
 
 
 def topic_timeline_stream(spark: SparkSession, root: str, topic: str | None = None, width_seconds: int = 1800,
-                          origin: str = "1970-01-01 00:00:00", lateness_hours: int = 48, sink: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          origin: str = "1970-01-01 00:00:00", lateness_hours: int = 192, sink: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic's message count and mean sentiment per bucket, kept current from the archive stream."""
     topic = topic if topic is not None else default_topic(spark, root)
     sink, checkpoint = _folders(spark, "timeline", sink, checkpoint)
-    J.topic_timeline(spark, root, read_table(spark, root, "lexicon"), sink, checkpoint, topic, width_seconds, origin,
-                     lateness_hours, pattern="statuses.parquet")
+    source, pattern = C.table_files(spark, root, "statuses")
+    J.topic_timeline(spark, source, read_table(spark, root, "lexicon"), sink, checkpoint, topic, width_seconds, origin,
+                     lateness_hours, pattern, max_files_per_trigger)
     return J.read_topic_timeline(spark, sink)
 
 
 def stream_delivery_daily_totals(spark: SparkSession, root: str, lateness_days: int = 90, sink: str | None = None,
-                                 checkpoint: str | None = None) -> DataFrame:
+                                 checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily delivered totals maintained from the deliveries feed."""
     sink, checkpoint = _folders(spark, "daily", sink, checkpoint)
-    J.delivery_daily_totals(spark, root, sink, checkpoint, lateness_days, pattern="deliveries.parquet")
+    source, pattern = C.table_files(spark, root, "deliveries")
+    J.delivery_daily_totals(spark, source, sink, checkpoint, lateness_days, pattern, max_files_per_trigger)
     return J.read_delivery_daily_totals(spark, sink)
 
 
 def stream_chain_blocks_ingest(spark: SparkSession, root: str, sink: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream raw blocks into a clean, day-partitioned block table."""
     sink, checkpoint = _folders(spark, "blocks", sink, checkpoint)
-    J.ingest_blocks(spark, root, sink, checkpoint, pattern="chain_blocks.parquet")
-    return spark.read.parquet(sink).select(*J.BLOCK_COLUMNS)
+    source, pattern = C.table_files(spark, root, "chain_blocks")
+    J.ingest_blocks(spark, source, sink, checkpoint, pattern, max_files_per_trigger)
+    return J.read_blocks(spark, sink)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -31,6 +31,14 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file name pattern that stream a table of ``root``, be it one file or a folder of part files."""
+    path = f"{root}/{name}.parquet"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if files.getFileStatus(hadoop_path).isDirectory() else (root, f"{name}.parquet")
+
+
 def event_time(ntz) -> Column:
     """An instant (``TIMESTAMP``) for a naive UTC time, as watermarks require."""
     col = F.col(ntz) if isinstance(ntz, str) else ntz

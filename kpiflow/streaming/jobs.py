@@ -72,12 +72,13 @@ TIMELINE_PARTIALS = T.StructType([
 
 
 def topic_timeline(spark: SparkSession, source: str, lexicon: DataFrame, sink: str, checkpoint: str, topic: str,
-                   width_seconds: int = 1800, origin: str = "1970-01-01 00:00:00", lateness_hours: int = 48,
+                   width_seconds: int = 1800, origin: str = "1970-01-01 00:00:00", lateness_hours: int = 192,
                    pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Per-bucket match counts and sentiment sums for a topic, kept current as files arrive.
 
-    Each status id counts once (state bounded by the lateness on message
-    time). Every micro-batch scores its new matches and writes per-bucket
+    Each status id counts once. Messages fetched more than ``lateness_hours``
+    after newer ones are left out, which bounds the ids to remember; the
+    default of 8 days covers an archive that runs up to 7 days late. Every micro-batch scores its new matches and writes per-bucket
     partial sums; :func:`read_topic_timeline` adds the partials up.
     """
     C.ensure_batch_sink(spark, sink, TIMELINE_PARTIALS)
@@ -155,19 +156,42 @@ BLOCK_COLUMNS = ["block_number", "block_time", "miner_address", "num_transaction
                  "nrg_reward", "block_size", "block_year", "block_month", "block_day"]
 
 
-def ingest_blocks(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness_days: int = 7,
-                  pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
-    """Clean block rows into a Parquet table partitioned by block day, each block number once."""
+BLOCKS = T.StructType([
+    T.StructField("block_number", T.LongType()), T.StructField("block_time", T.TimestampNTZType()),
+    T.StructField("miner_address", T.StringType()), T.StructField("num_transactions", T.IntegerType()),
+    T.StructField("block_nrg_consumed", T.LongType()), T.StructField("nrg_limit", T.LongType()),
+    T.StructField("nrg_reward", T.DoubleType()), T.StructField("block_size", T.IntegerType()),
+    *[T.StructField(f"block_{part}", T.IntegerType()) for part in ("year", "month", "day")],
+])
+
+
+def ingest_blocks(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str = "*.parquet",
+                  max_files_per_trigger: int | None = None) -> None:
+    """Clean block rows into a Parquet table partitioned by batch and block day, each block number once.
+
+    Blocks may arrive in any order and any time late: a micro-batch leaves out
+    the numbers that earlier ones stored. Copies of a block share its day, so
+    only the batch's own days of the table are read.
+    """
+    C.ensure_batch_sink(spark, sink, BLOCKS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        blocks = batch.dropDuplicates(["block_number"])
+        # One value per calendar day.
+        days = [r["block_date"] for r in blocks.select("block_date").distinct().collect()]
+        stored = C.read_batch_sink(spark, sink, T.StructType([*BLOCKS, T.StructField("block_date", T.DateType())]))
+        same_day = F.col("block_date").isin([d for d in days if d is not None]) | F.col("block_date").isNull()
+        seen = stored.where((F.col("batch_id") < batch_id) & same_day).select("block_number")
+        new = blocks.join(seen, "block_number", "left_anti").select(*BLOCK_COLUMNS, "block_date")
+        new.write.mode("overwrite").partitionBy("block_date").parquet(f"{sink}/batch_id={batch_id}")
+
     stream = C.read_stream(spark, source, CHAIN_BLOCKS, pattern, max_files_per_trigger)
     blocks = stream.withColumn("block_time", TX.normalize_epoch("block_timestamp"))
-    # Timed blocks are deduplicated within the lateness window on block time.
-    # Blocks without a time have no event time to expire on; they are
-    # deduplicated on their number alone, a state that grows only with them.
-    timed = blocks.where(F.col("block_time").isNotNull()).withColumn("_event", C.event_time("block_time"))
-    timed = timed.withWatermark("_event", f"{int(lateness_days)} days").dropDuplicatesWithinWatermark(["block_number"])
-    untimed = blocks.where(F.col("block_time").isNull()).dropDuplicates(["block_number"])
-    both = timed.drop("_event").unionByName(untimed)
-    both = FL.rename_present(both, FL.CHAIN_RENAMES["chain_blocks"])
-    out = both.select(*BLOCK_COLUMNS, F.to_date("block_time").alias("block_date"))
-    C.run_to_end(out.writeStream.format("parquet").partitionBy("block_date").option("path", sink)
-                 .option("checkpointLocation", checkpoint))
+    blocks = FL.rename_present(blocks, FL.CHAIN_RENAMES["chain_blocks"])
+    out = blocks.select(*BLOCK_COLUMNS, F.to_date("block_time").alias("block_date"))
+    C.run_to_end(out.writeStream.foreachBatch(C.batch_writer(handle)).option("checkpointLocation", checkpoint))
+
+
+def read_blocks(spark: SparkSession, sink: str) -> DataFrame:
+    """Every ingested block."""
+    return C.read_batch_sink(spark, sink, BLOCKS).select(*BLOCK_COLUMNS)

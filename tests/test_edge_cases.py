@@ -12,7 +12,8 @@ from kpiflow.operators import kpi
 from kpiflow.operators import resample as R
 from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
-from kpiflow.operators.sequences import global_positions, next_in_series, rolling_mean_dense, row_shift_comparison
+from kpiflow.functions import text as X
+from kpiflow.operators.sequences import global_positions, in_ranges, next_in_series, rolling_mean_dense, row_shift_comparison
 
 D = dt.datetime
 
@@ -53,7 +54,7 @@ def test_equal_amount_and_instant_count_once(spark):
 def test_row_shift_weeks(spark):
     df = spark.createDataFrame([(D(2024, 1, 1) + dt.timedelta(hours=i), float(i + 1)) for i in range(16)],
                                "ts timestamp_ntz, v double")
-    out = row_shift_comparison(df, [F.col("ts")], T.ntz_to_epoch_micros(F.col("ts")).cast("double"), "v", 7, 2)
+    out = row_shift_comparison(df, [F.col("ts")], "v", 7, 2)
     rows = sorted(out.collect(), key=lambda r: r.row_position)
     assert [r["1_periods_prev"] for r in rows] == [0.0] * 7 + [float(i) for i in range(1, 10)]
     assert [r["2_periods_prev"] for r in rows] == [0.0] * 14 + [1.0, 2.0]
@@ -167,27 +168,39 @@ def test_rule_scorer_negation_flips_and_caps_boost(spark):
 def test_positions_do_not_depend_on_bucket_count(spark):
     rows = [(i, D(2024, 1, 1) + dt.timedelta(minutes=(i * 37) % 500)) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, t timestamp_ntz")
-    key = T.ntz_to_epoch_micros(F.col("t")).cast("double")
-    a = global_positions(df, [F.col("t"), F.col("id")], key, buckets=1).select("id", "position").collect()
-    b = global_positions(df, [F.col("t"), F.col("id")], key, buckets=7).select("id", "position").collect()
+    a = global_positions(df, [F.col("t"), F.col("id")], ranges=1).select("id", "position").collect()
+    b = global_positions(df, [F.col("t"), F.col("id")], ranges=7).select("id", "position").collect()
     assert sorted(a) == sorted(b)
     assert sorted(r.position for r in b) == list(range(1, 301))
 
 
 def test_ties_on_the_first_key_spread_over_ranges(spark):
-    from kpiflow.operators.sequences import _range_buckets
-
     rows = [(i, D(2024, 1, 1, 12)) for i in range(400)] + [(400 + i, D(2024, 1, 2)) for i in range(40)]
     df = spark.createDataFrame(rows, "id long, t timestamp_ntz")
-    keyed = df.select("id", T.ntz_to_epoch_micros(F.col("t")).cast("double").alias("k0"),
-                      F.col("id").cast("double").alias("k1"))
-    buckets = keyed.select(_range_buckets(keyed, ["k0", "k1"], 8).alias("b")).groupBy("b").count().collect()
-    assert len(buckets) >= 6 and max(r["count"] for r in buckets) < 200
-    key = [T.ntz_to_epoch_micros(F.col("t")), F.col("id")]
-    got = global_positions(df, [F.col("t"), F.col("id")], key, buckets=8).collect()
+    order = [F.col("t"), F.col("id")]
+    sizes = [r["count"] for r in in_ranges(df, order, 8).groupBy("_range").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 200
+    got = global_positions(df, order, ranges=8).collect()
     assert sorted((r.position, r.id) for r in got) == [(i + 1, i) for i in range(440)]
 
 
+def test_neighbouring_large_ids_keep_their_order(spark):
+    ids = [1_300_000_000_000_000_000 + i for i in range(400)]
+    df = spark.createDataFrame([(i, D(2024, 1, 1)) for i in reversed(ids)], "id long, t timestamp_ntz")
+    got = {r.id: r.position for r in global_positions(df, [F.col("t"), F.col("id")], ranges=16).collect()}
+    assert [got[i] for i in ids] == list(range(1, 401))
+
+
+def test_text_faults_at_the_edges(spark):
+    row = spark.range(1).select(
+        X.matches_topic(F.lit("solar power now"), "solar\u00a0power").alias("topic"),
+        T.status_time_utc(F.lit("Wed Sep 25 19:08:51 +0000 2019\n")).alias("time")).first()
+    assert row.topic and row.time is None
+    lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
+    texts = spark.createDataFrame([(1, "\u24b6good")], "message_ID long, message_text string")
+    assert SE.score_texts(texts, lexicon).first().pos == 1.0
+
+
 def test_paging_law(spark):
     df = spark.createDataFrame([(i, f"m{i}") for i in range(1, 251)], "message_ID long, text string")
     pages = S.page_all(df, 100).collect()

@@ -7,7 +7,7 @@ from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (M.search_messages, M.SEARCH_TOP_TOPIC_SQL),
-    (M.latest_messages, M.LATEST_100_MESSAGES_SQL),
+    (M.latest_messages, M.LATEST_MESSAGES_SQL),
     (M.topic_message_table, M.TOP_TOPIC_MESSAGE_TABLE_SQL),
     (M.messages_page_before, M.FIRST_PAGE_OF_TOP_TOPIC_SQL),
     (M.page_all_matches, M.ALL_PAGES_OF_TOP_TOPIC_SQL),

@@ -57,9 +57,9 @@ def test_sentiment_sums_reuse_the_status_partitioning(spark, small):
     assert len(shuffles) == 1
 
 
-def test_positions_window_is_partitioned_by_range_bucket(spark, small):
+def test_positions_window_is_partitioned_by_range(spark, small):
     text = formatted(messages.messages_by_time(spark, small))
-    assert "windowspecdefinition(_bucket" in text
+    assert "windowspecdefinition(_range" in text
 
 
 def test_gap_window_is_partitioned_by_author_and_day(spark, small):

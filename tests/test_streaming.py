@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiflow.plans import messages as M
-from kpiflow.sources.tables import read_table
+from kpiflow.plans import streams as P
+from kpiflow.sources.tables import STATUSES, read_table
 from kpiflow.streaming import common as C
 from kpiflow.streaming import jobs as J
 from tests.conftest import assert_rows_equal
@@ -100,16 +101,40 @@ def test_topic_timeline_stream_equals_batch_buckets(spark, small, scratch):
     assert_rows_equal(got.collect(), expected.collect(), tol=1e-9)
 
 
-def test_block_ingest_keeps_each_block_once(spark, small, scratch):
+def test_late_message_stays_in_the_timeline(spark, scratch):
+    src = os.path.join(scratch, "src")
+    lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
+
+    def arrive(name, rows):
+        read = spark.createDataFrame([(i, at, "solar is good", None, None, None, "solar", None) for i, at in rows], STATUSES)
+        read.coalesce(1).write.parquet(f"{src}/{name}.parquet")
+
+    # Made-up statuses: the second file holds one written five days before all of the first.
+    arrive("a", [(1, "Wed Sep 25 19:08:51 +0000 2019"), (2, "Wed Sep 25 20:08:51 +0000 2019")])
+    sink, cp = os.path.join(scratch, "sink"), os.path.join(scratch, "cp")
+    for _ in range(2):
+        J.topic_timeline(spark, f"{src}/*", lexicon, sink, cp, "solar", 3600)
+        if not os.path.exists(f"{src}/b.parquet"):
+            arrive("b", [(3, "Fri Sep 20 19:08:51 +0000 2019")])
+    assert sum(r.message_count for r in J.read_topic_timeline(spark, sink).collect()) == 3
+
+
+def test_block_ingest_keeps_each_block_once_in_any_order(spark, small, scratch):
     blocks = read_table(spark, small, "chain_blocks")
-    files = _split_into_files(spark, blocks, "block_number", 3, scratch)
+    files = _split_into_files(spark, blocks, "block_number", 3, scratch)[::-1]
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     sink, cp = os.path.join(scratch, "sink"), os.path.join(scratch, "cp")
-    _arrive(files, src, 1)
-    J.ingest_blocks(spark, src, sink, cp)
-    _arrive(files, src, 3)
-    J.ingest_blocks(spark, src, sink, cp)
-    out = spark.read.parquet(sink)
+    for upto in (2, 3, 3):
+        _arrive(files, src, upto)
+        J.ingest_blocks(spark, src, sink, cp, max_files_per_trigger=1)
+    out = J.read_blocks(spark, sink)
     assert out.count() == blocks.select("block_number").distinct().count()
     assert out.select("block_number").distinct().count() == out.count()
+
+
+@pytest.mark.parametrize("job, table", [(P.message_archive_ingest_stream, "statuses"), (P.stream_status_dedup, "statuses"),
+                                        (P.stream_delivery_daily_totals, "deliveries"), (P.stream_chain_blocks_ingest, "chain_blocks")])
+def test_streams_read_tables_of_several_files(spark, small, scratch, job, table):
+    read_table(spark, small, table).repartition(3).write.parquet(f"{scratch}/tables/{table}.parquet")
+    assert job(spark, f"{scratch}/tables").count() == job(spark, small).count() > 0

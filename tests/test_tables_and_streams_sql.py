@@ -26,7 +26,7 @@ CASES = [
     (ST.stream_delivery_daily_totals, ST.DAILY_DELIVERY_TOTALS_SQL),
     (ST.stream_chain_blocks_ingest, ST.CLEAN_BLOCKS_SQL),
     (ST.topic_timeline_stream, ST.TOP_TOPIC_HALF_HOUR_STREAM_SQL),
-    (M.topic_comparison_sentiment, M.TOP_THREE_TOPICS_HOURLY_SENTIMENT_SQL),
+    (M.topic_comparison_sentiment, M.ALL_TOPICS_HOURLY_SENTIMENT_SQL),
 ]
 
 
