@@ -110,7 +110,9 @@ def calibrated_cut(judged: DataFrame, step: float = 0.01) -> float:
     if not good.sum() or not bad.sum():
         return 0.0
     gap = np.abs((np.cumsum(good) - good) / good.sum() - np.cumsum(bad[::-1])[::-1] / bad.sum())
-    return (rows[int(gap.argmin())]["place"] - 0.5) * step
+    at = int(gap.argmin())
+    # Halfway to the next lower difference that occurs: the two kinds may lie far apart.
+    return (rows[at]["place"] + rows[max(at - 1, 0)]["place"]) / 2 * step
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
