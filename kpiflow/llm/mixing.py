@@ -23,7 +23,7 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 4096
 #: Documents or slots ordered by one task at a time.
-PIECE_ROWS = 50_000
+PIECE_ROWS = 10_000
 WORD = "[^\\x20\\x09-\\x0D]+"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio's fraction in units of 2**-64
 

@@ -20,7 +20,7 @@ from kpiflow.plans.common import reuse
 
 SHARDS = 16
 #: Most rows that one task numbers within a shard.
-PIECE_ROWS = 50_000
+PIECE_ROWS = 10_000
 PROBES = 64
 
 
