@@ -31,6 +31,8 @@ LEAST_REVISIT_BYTES = 1000
 #: Uncompressed bytes after which a task starts another archive.
 ARCHIVE_BYTES = 256 << 20
 CHUNK = 1 << 20
+#: Compressed bytes of records that one task reads back.
+READ_BYTES = 64 << 20
 INDEX_SCHEMA = "offset long, length long, record_type string, record_id string"
 RECORD_SCHEMA = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -192,7 +194,10 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                         found.append(_parsed(gzip.decompress(source.read(length)), payloads))
                 yield pd.DataFrame(found, columns=[f.split()[0] for f in RECORD_SCHEMA.split(", ")], dtype=object)
 
-    return index.select("archive", "offset", "length").mapInPandas(read, RECORD_SCHEMA)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // READ_BYTES)
+    spread = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
+    return spread.mapInPandas(read, RECORD_SCHEMA)
 
 
 def _parsed(data: bytes, payloads: bool) -> tuple:
