@@ -17,7 +17,7 @@ def as_timestamp(value) -> Column:
     """A literal naive timestamp from a ``datetime`` or an ISO string."""
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
 
 
 def as_date(value) -> Column:
@@ -72,6 +72,37 @@ def period_to_date(
     return agg.select(*by, cards).select(*by, "card.*")
 
 
+def metric_cards(df: DataFrame, ts: str, spec: Mapping[str, str], anchor, week_midnight: bool = False,
+                 periods: Sequence[str] = T.PERIODS) -> DataFrame:
+    """Sum, mean or count of several columns from each period's start to the anchor: metric, period, period_start, value.
+
+    Rows equal in every column count once; null and NaN are skipped. Sums are
+    truncated toward zero and means rounded to 3 places; without values, sums
+    and counts are 0 and means null.
+    """
+    a = as_timestamp(anchor)
+    starts = {p: T.period_start(a, p, week_midnight) for p in periods}
+    rows = df.where((F.col(ts) <= a) & (F.col(ts) >= F.array_min(F.array(*starts.values())))).distinct()
+    numeric = {c for c, t in df.dtypes if t != "string"}
+
+    def card(column: str, how: str, start: Column) -> Column:
+        value = F.when(F.col(ts) >= start, N.clean(F.col(column)) if column in numeric else F.col(column))
+        if how == "count":
+            return F.count(value).cast("double")
+        total = F.sum(value.cast("decimal(38,10)"))
+        if how == "sum":
+            return F.coalesce(N.truncate_to_long(total).cast("double"), F.lit(0.0))
+        if how == "mean":
+            return N.round_half_up(total.cast("double") / F.count(value), 3)
+        raise ValueError(f"unknown aggregate {how!r} for {column}")
+
+    cards = [(c, how, p) for c, how in spec.items() for p in periods]
+    wide = rows.agg(*[card(c, how, starts[p]).alias(f"_{i}") for i, (c, how, p) in enumerate(cards)])
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.lit(p).alias("period"), starts[p].alias("period_start"), F.col(f"_{i}").alias("value"))
+        for i, (c, _, p) in enumerate(cards)])).alias("card")).select("card.*")
+
+
 def complete_groups(cards: DataFrame, groups: DataFrame, key: str, periods: Sequence[str] = T.PERIODS, anchor=None,
                     week_midnight: bool = False) -> DataFrame:
     """Give every group in ``groups`` its period rows, with 0 where it had no data."""

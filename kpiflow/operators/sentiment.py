@@ -1,15 +1,14 @@
 """Lexicon sentiment scoring as a table job.
 
-A text is split at white space into pieces. A piece is polar when, lower-cased,
-it equals a lexicon token, or does once the characters other than letters and
+A text is split at white space into pieces. A piece is polar when it equals a
+lexicon token, both lower-cased, or does once the characters other than letters and
 digits at its ends are stripped. A polar piece weighs ``|valence| + 1``; any
 other piece weighs 1 and is neutral. The positive, negative and neutral shares
 are each class's weight over the total, rounded half up to two places from the
 exact ratio. Null or blank text scores (0, 0, 0).
 
-Pieces are exploded and looked up in the lexicon with hash joins; the
-lexicon is broadcast only when its row count is under a bound, otherwise it is
-shuffled like any other table. The per-message sums are aggregated on the
+Pieces are exploded and looked up in the lexicon with joins that Spark plans by
+the lexicon's size. The per-message sums are aggregated on the
 message key, with partial sums formed before any exchange.
 """
 
@@ -52,7 +51,11 @@ DAMPENERS = ["slightly", "somewhat", "barely", "hardly", "little", "partly", "ki
 
 
 def _lexicon_sides(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two renamed copies of the lexicon; Spark decides by its size how to join them."""
+    """Two renamed copies of the lower-cased lexicon; Spark decides by its size how to join them.
+
+    Of tokens that differ only in case, the highest valence counts.
+    """
+    lexicon = lexicon.groupBy(F.lower("token").alias("token")).agg(F.max("valence").alias("valence"))
     first, second = (lexicon.select(F.col("token").alias(f"_tok_{name}"), F.col("valence").alias(f"_val_{name}"))
                      for name in ("a", "b"))
     return first, second

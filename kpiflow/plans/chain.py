@@ -15,7 +15,7 @@ from kpiflow.functions import times as T
 from kpiflow.operators import filters as FL
 from kpiflow.operators import resample as R
 from kpiflow.operators.sequences import check_rolling_window, rolling_mean_dense
-from kpiflow.plans.common import scalar, to_datetime
+from kpiflow.plans.common import reuse, scalar, to_datetime
 from kpiflow.sources.tables import read_table
 
 
@@ -89,12 +89,15 @@ def transaction_rolling_volume(spark: SparkSession, root: str, window: int = 7)
     """Distinct transactions per UTC day, empty days included, with a trailing rolling mean."""
     check_rolling_window(window)
     rows = read_table(spark, root, "chain_transactions", ["transaction_hash", "block_timestamp"])
-    rows = rows.dropDuplicates(["transaction_hash"]).withColumn("_t", T.normalize_epoch("block_timestamp"))
+    once = rows.dropDuplicates(["transaction_hash"])
+    # One row per day, read again for the first day and the grid.
+    rows = reuse(once.groupBy(T.day_start(T.normalize_epoch("block_timestamp")).alias("_t"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
     origin = R.origin_of(rows, "_t")
     if origin is None:
         return rows.select(F.to_date("_t").alias("day"), F.lit(0).cast("long").alias("transactions"),
                            F.lit(None).cast("double").alias("rolling_mean")).limit(0)
-    daily = R.resample_fixed(rows, "_t", 86400, [F.count(F.lit(1)).alias("transactions")], origin,
+    daily = R.resample_fixed(rows, "_t", 86400, [F.sum("_n").alias("transactions")], origin,
                              fill={"transactions": 0}, keep_index=True)
     rolled = rolling_mean_dense(daily, [], "bucket_index", "transactions", window)
     return rolled.select(F.to_date("bucket_start").alias("day"), F.col("transactions").cast("long").alias("transactions"),

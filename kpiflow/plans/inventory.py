@@ -9,8 +9,10 @@ from __future__ import annotations
 import calendar
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiflow.functions import numbers as N
@@ -19,7 +21,7 @@ from kpiflow.operators import filters as FL
 from kpiflow.operators import kpi
 from kpiflow.operators import resample as R
 from kpiflow.operators.sequences import rolling_mean_dense, row_shift_comparison
-from kpiflow.plans.common import latest_time, scalar, to_date, to_datetime
+from kpiflow.plans.common import latest_time, reuse, scalar, to_date, to_datetime
 from kpiflow.sources.tables import read_table
 
 AMOUNT = "delivery_amount"
@@ -59,15 +61,13 @@ def inventory_kpi_cards_by_dimension(spark: SparkSession, root: str, anchor=None
     """The four period-to-date totals for every menu value of a dimension, 'all' included."""
     anchor = _anchor(spark, root, anchor)
     deliveries = _deliveries(spark, root, [dimension, *CARD_COLUMNS])
-    per_value = kpi.period_to_date(deliveries.where(F.col(dimension).isNotNull() & (F.col(dimension) != kpi.ALL)),
-                                   DELIVERED, AMOUNT, anchor, by=[dimension], week_midnight=week_midnight,
-                                   dedup_on=CARD_COLUMNS)
-    values = deliveries.where(F.col(dimension).isNotNull() & (F.col(dimension) != kpi.ALL)).select(dimension).distinct()
-    per_value = kpi.complete_groups(per_value, values, dimension, anchor=anchor, week_midnight=week_midnight)
-    overall = kpi.period_to_date(deliveries, DELIVERED, AMOUNT, anchor, week_midnight=week_midnight,
-                                 dedup_on=CARD_COLUMNS).select(F.lit(kpi.ALL).alias(dimension), "*")
-    out = per_value.unionByName(overall)
-    return out.withColumnRenamed(dimension, f"{dimension}_value")
+    # Every row counts for its own value and for 'all', so one read serves both.
+    counted_for = F.array_distinct(F.array_compact(F.array(F.col(dimension), F.lit(kpi.ALL))))
+    cards = kpi.period_to_date(deliveries.withColumn(dimension, F.explode(counted_for)), DELIVERED, AMOUNT, anchor,
+                               by=[dimension], week_midnight=week_midnight, dedup_on=CARD_COLUMNS)
+    values = kpi.dimension_values(deliveries, [dimension]).select(F.col("value").alias(dimension))
+    cards = kpi.complete_groups(cards, values, dimension, anchor=anchor, week_midnight=week_midnight)
+    return cards.withColumnRenamed(dimension, f"{dimension}_value")
 
 
 def warehouse_kpi_cards(spark: SparkSession, root: str, anchor=None, week_midnight: bool = False) -> DataFrame:
@@ -177,6 +177,37 @@ def delivery_day_range(spark: SparkSession, root: str, start=None, end=None, pad
     return found.select(*columns) if columns else found
 
 
+def delivery_window_load(spark: SparkSession, root: str, start=None, end=None,
+                         columns: Sequence[str] = tuple(CARD_COLUMNS), where: str | None = None) -> DataFrame:
+    """Chosen columns of the deliveries dated from ``start`` to the day after ``end``, ordered by time.
+
+    The extra day is the dashboard's own margin. ``where`` is a further SQL
+    condition on any column, chosen or not; no columns means all. Without
+    bounds the range is the 30 days ending on the latest delivery day.
+    """
+    return delivery_day_range(spark, root, start, end, pad_days=1, columns=columns, where=where)
+
+
+def delivery_load_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each month's deliveries had been loaded a given number of days after delivery.
+
+    One row per month of delivery and delay that occurs; each delivery counts
+    once. The delays at which ``loaded_share`` nears 1 tell how many recent days
+    a reload must replace.
+    """
+    rows = _deliveries(spark, root, ["delivery_id", "loaded_at", *CARD_COLUMNS]).dropDuplicates(["delivery_id"])
+    by_delay = rows.groupBy(
+        F.trunc(F.to_date(DELIVERED), "month").alias("month"),
+        F.datediff(F.to_date("loaded_at"), F.to_date(DELIVERED)).alias("delay_days"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(N.clean(F.col(AMOUNT)).cast("decimal(38,10)")).alias("amount"))
+    month = Window.partitionBy("month")
+    so_far = month.orderBy("delay_days")
+    return by_delay.select(
+        "month", "delay_days", F.sum("n").over(so_far).alias("loaded"),
+        (F.sum("n").over(so_far) / F.sum("n").over(month)).alias("loaded_share"),
+        F.coalesce(F.sum("amount").over(so_far).cast("double"), F.lit(0.0)).alias("loaded_amount"))
+
+
 def load_window(spark: SparkSession, root: str, start, end, pad_days: int = 1) -> DataFrame:
     """The dashboard's windowed load: whole days from ``start`` to ``end`` plus ``pad_days``."""
     return FL.day_range(_deliveries(spark, root), DELIVERED, start, end, pad_days)
@@ -265,9 +296,10 @@ def calendar_period_over_period(deliveries: DataFrame, start, end, period: str,
     grid = base.select(*by, F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("day_offset"))
     grid = grid.select(*by, "day_offset", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("_i"))
     grid = grid.withColumn("_d", F.date_add(T.shift_date_back(F.lit(start), period, F.col("_i")), F.col("day_offset")))
-    lo = min(shift_date_py(start, period, k), start)
-    needed = deliveries.where((F.col(DELIVERED) >= F.lit(lo).cast("timestamp_ntz"))
-                              & (F.col(DELIVERED) < F.lit(end + timedelta(days=1)).cast("timestamp_ntz")))
+    firsts = [shift_date_py(start, period, i) for i in range(k + 1)]
+    windows = [(F.col(DELIVERED) >= F.lit(first).cast("timestamp_ntz"))
+               & (F.col(DELIVERED) < F.lit(first + timedelta(days=n_days)).cast("timestamp_ntz")) for first in firsts]
+    needed = deliveries.where(reduce(or_, windows))
     daily = needed.groupBy(*by, F.to_date(DELIVERED).alias("_d")).agg(R.exact_sum(AMOUNT).alias("_amount"))
     filled = grid.join(daily, [*by, "_d"], "left").withColumn("_amount", F.coalesce("_amount", F.lit(0.0)))
     wide = filled.groupBy(*by, "day_offset").pivot("_i", list(range(0, k + 1))).agg(F.first("_amount"))
@@ -294,7 +326,9 @@ def warehouse_period_over_period(spark: SparkSession, root: str, start=None, end
 
 def delivery_rolling_mean(spark: SparkSession, root: str, window: int = 7) -> DataFrame:
     """Daily delivered totals (each delivery once), empty days 0, with a trailing rolling mean."""
-    rows = _deliveries(spark, root, ["delivery_id", *CARD_COLUMNS]).dropDuplicates(["delivery_id"])
+    once = _deliveries(spark, root, ["delivery_id", *CARD_COLUMNS]).dropDuplicates(["delivery_id"])
+    # One row per day, read again for the first day and the grid.
+    rows = reuse(once.groupBy(T.day_start(DELIVERED).alias(DELIVERED)).agg(R.exact_sum(AMOUNT).alias(AMOUNT)))
     origin = R.origin_of(rows, DELIVERED)
     if origin is None:
         return rows.select(F.to_date(DELIVERED).alias("day"), F.col(AMOUNT).alias("amount"),
@@ -458,6 +492,25 @@ SELECT day, amount,
 FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+DELIVERY_WINDOW_SQL = """
+WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries)
+SELECT delivery_amount, timestamp_delivered FROM deliveries, b
+WHERE CAST(timestamp_delivered AS DATE) BETWEEN b.e - 29 AND b.e + 1
+"""
+
+DELIVERY_LOAD_COMPLETENESS_SQL = """
+WITH once AS (SELECT DISTINCT ON (delivery_id) * FROM deliveries),
+d AS (SELECT CAST(date_trunc('month', timestamp_delivered) AS DATE) AS month,
+             CAST(date_diff('day', CAST(timestamp_delivered AS DATE), CAST(loaded_at AS DATE)) AS INTEGER) AS delay_days,
+             count(*) AS n,
+             sum(CAST(CASE WHEN isnan(delivery_amount) THEN NULL ELSE delivery_amount END AS DECIMAL(38,10))) AS amount
+      FROM once GROUP BY ALL)
+SELECT month, delay_days, CAST(sum(n) OVER w AS BIGINT) AS loaded,
+       CAST(sum(n) OVER w AS DOUBLE) / sum(n) OVER (PARTITION BY month) AS loaded_share,
+       coalesce(CAST(sum(amount) OVER w AS DOUBLE), 0.0) AS loaded_amount
+FROM d WINDOW w AS (PARTITION BY month ORDER BY delay_days)
+"""
+
 WEEKLY_ROW_SHIFT_COMPARISON_SQL = """
 WITH b AS (SELECT max(CAST(timestamp_delivered AS DATE)) AS e FROM deliveries),
 r AS (SELECT timestamp_delivered, delivery_amount FROM deliveries, b

@@ -102,7 +102,7 @@ def message_lookback_table(spark: SparkSession, root: str, as_of=None, lookback_
     """Statuses from the ``lookback_seconds`` before ``as_of`` (default: the newest status time)."""
     msgs = _messages(spark, root, ["created_at", "text", "full_text", "user"])
     if as_of is None:
-        as_of = scalar(msgs, F.max("created_utc"))
+        as_of = scalar(_messages(spark, root, ["created_at"]), F.max("created_utc"))
     end = F.lit(str(as_of)).cast("timestamp_ntz")
     start = F.timestamp_add("SECOND", F.lit(-int(lookback_seconds)), end)
     rows = msgs.where(F.col("created_utc").between(start, end))
@@ -441,6 +441,7 @@ FROM grid AS g LEFT JOIN agg AS a USING (period_start)
 """
 
 _SCORES_SQL = r"""
+lower_lexicon AS (SELECT lower(token) AS token, max(valence) AS valence FROM lexicon GROUP BY 1),
 pieces AS (SELECT s.message_ID, p.piece
            FROM scored_input AS s
            LEFT JOIN LATERAL (SELECT unnest(list_filter(string_split_regex(s.message_text, '[\s\p{Z}\x{85}\x{0B}]+'),
@@ -448,8 +449,8 @@ pieces AS (SELECT s.message_ID, p.piece
 valued AS (SELECT pc.message_ID, pc.piece,
                   CAST(coalesce(a.valence, b.valence) AS DECIMAL(20,6)) AS v
            FROM pieces AS pc
-           LEFT JOIN lexicon AS a ON a.token = lower(pc.piece)
-           LEFT JOIN lexicon AS b
+           LEFT JOIN lower_lexicon AS a ON a.token = lower(pc.piece)
+           LEFT JOIN lower_lexicon AS b
              ON b.token = lower(regexp_replace(pc.piece, '^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$', '', 'g'))),
 sums AS (SELECT message_ID,
                 sum(CASE WHEN piece IS NOT NULL AND v > 0 THEN abs(v) + 1 ELSE 0 END) AS p,

@@ -12,7 +12,7 @@ from kpiflow.functions import numbers as N
 from kpiflow.operators import filters as FL
 from kpiflow.operators import kpi
 from kpiflow.operators import resample as R
-from kpiflow.plans.common import scalar, to_date
+from kpiflow.plans.common import latest_time, scalar, to_date
 from kpiflow.sources.tables import AVERAGED_METRICS, SOCIAL_METRIC_SPEC, SUMMED_METRICS, read_table
 
 METRICS = SUMMED_METRICS + AVERAGED_METRICS
@@ -126,6 +126,40 @@ def format_kpi_values(spark: SparkSession, root: str) -> DataFrame:
     return kpi.format_metrics(_metrics(spark, root), SOCIAL_METRIC_SPEC)
 
 
+def social_kpi_cards(spark: SparkSession, root: str, anchor=None, week_midnight: bool = False,
+                     spec: dict[str, str] | None = None) -> DataFrame:
+    """Week, month, quarter and year to date cards of every metric at an anchor (default: the latest metric time).
+
+    ``spec`` says for each column whether its card is a sum, a mean or a count
+    of values; by default counts are summed, shares averaged and topics counted.
+    """
+    df = _metrics(spark, root)
+    anchor = anchor if anchor is not None else latest_time(df, "metric_ts")
+    return kpi.metric_cards(df, "metric_ts", spec or {**SOCIAL_METRIC_SPEC, "topic": "count"}, anchor, week_midnight)
+
+
+def significant_metrics(spark: SparkSession, root: str, interest: str = INTEREST, z: float = 1.96) -> DataFrame:
+    """Per topic, each other metric's correlation with the interest metric and whether it is significant.
+
+    Rows count where both metrics have a value. The correlation is null with
+    fewer than two of them, or when one metric never changes. It is significant
+    when ``|r| * sqrt(n - 2) >= z * sqrt(1 - r * r)`` and n > 2.
+    """
+    features = [c for c in METRICS if c != interest]
+    x, y = N.clean(F.col(interest).cast("double")), N.clean(F.col("value"))
+    pairs = (_metrics(spark, root).select("topic", x.alias("x"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])).alias("f"))
+        .select("topic", "x", "f.*").withColumn("y", F.when(F.col("x").isNotNull(), y))
+        .withColumn("x", F.when(F.col("y").isNotNull(), F.col("x"))))
+    found = pairs.groupBy("topic", "feature").agg(
+        F.count("y").alias("n"), F.corr("x", "y").alias("r"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
+    r = F.when(F.col("varies"), F.col("r"))
+    strong = F.abs(r) * F.sqrt(F.col("n") - 2) >= F.lit(float(z)) * F.sqrt(F.greatest(1 - r * r, F.lit(0.0)))
+    return found.select("topic", "feature", "n", F.round(r, 6).alias("correlation"),
+                        F.coalesce((F.col("n") > 2) & strong, F.lit(False)).alias("significant"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return with their default parameters.
 
@@ -214,6 +248,28 @@ METRIC_CARD_VALUES_SQL = " UNION ALL ".join(
        f"CAST(round(avg({_clean_sql(c)}), 3) AS VARCHAR) || '%' AS label FROM social_metrics" for c in AVERAGED_METRICS]
 )
 
+SOCIAL_METRIC_CARDS_SQL = """
+WITH anchor AS (SELECT max(metric_ts) AS a FROM social_metrics),
+periods AS (SELECT v.period, CASE WHEN v.period = 'week' THEN a - to_days(CAST(isodow(a) - 1 AS INTEGER))
+                                  ELSE date_trunc(v.period, a) END AS period_start
+            FROM (VALUES ('week'), ('month'), ('quarter'), ('year')) AS v(period), anchor),
+kept AS (SELECT DISTINCT * FROM social_metrics)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS metric, period, period_start, {value} AS value "
+    "FROM periods LEFT JOIN kept ON metric_ts >= period_start GROUP BY ALL"
+    for c, value in [(c, f"coalesce(trunc(CAST(sum({c}) AS DOUBLE)), 0)") for c in SUMMED_METRICS]
+    + [(c, f"round(avg({_clean_sql(c)}), 3)") for c in AVERAGED_METRICS] + [("topic", "CAST(count(topic) AS DOUBLE)")])
+
+METRICS_MOVING_WITH_MENTIONS_SQL = "WITH found AS (" + " UNION ALL ".join(
+    f"SELECT topic, '{c}' AS feature, count(y) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r "
+    f"FROM (SELECT topic, CASE WHEN {_clean_sql(c)} IS NOT NULL THEN CAST(tw_mentions AS DOUBLE) END AS x, "
+    f"CASE WHEN tw_mentions IS NOT NULL THEN CAST({_clean_sql(c)} AS DOUBLE) END AS y FROM social_metrics) GROUP BY topic"
+    for c in METRICS if c != INTEREST) + """)
+SELECT topic, feature, n, round(r, 6) AS correlation,
+       coalesce(n > 2 AND abs(r) * sqrt(greatest(n - 2, 0)) >= 1.96 * sqrt(greatest(1 - r * r, 0)), FALSE) AS significant
+FROM found
+"""
+
 MONTHLY_MENTION_RATIOS_BY_TOPIC_SQL = """
 WITH agg AS (SELECT topic, CAST(date_trunc('month', metric_ts) AS DATE) AS period_start,
                     coalesce(sum(tw_mentions), 0) AS i, coalesce(sum(tw_emojis_count), 0) AS f1,

@@ -119,6 +119,17 @@ LEXICON = T.StructType([
     T.StructField("valence", T.DoubleType()),
 ])
 
+REPLIES = T.StructType([
+    T.StructField("status_id", T.LongType()),
+    T.StructField("in_reply_to_status_id", T.LongType()),
+    T.StructField("in_reply_to_user_id", T.LongType()),
+])
+
+FOLLOWS = T.StructType([
+    T.StructField("follower_id", T.LongType()),
+    T.StructField("followed_id", T.LongType()),
+])
+
 LINEITEM = T.StructType([
     T.StructField("l_orderkey", T.LongType()),
     T.StructField("l_partkey", T.LongType()),
@@ -143,6 +154,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "market_documents": MARKET_DOCUMENTS,
     "backup_snapshots": BACKUP_SNAPSHOTS,
     "lexicon": LEXICON,
+    "replies": REPLIES,
+    "follows": FOLLOWS,
     "lineitem": LINEITEM,
 }
 

@@ -15,7 +15,7 @@ from kpiflow.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["statuses", "deliveries", "social_metrics", "chain_blocks", "chain_transactions", "token_transfers",
-          "market_documents", "backup_snapshots", "lexicon", "lineitem"]
+          "market_documents", "backup_snapshots", "lexicon", "lineitem", "replies", "follows"]
 
 
 @pytest.fixture(scope="session")

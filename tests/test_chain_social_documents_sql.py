@@ -2,9 +2,11 @@
 
 import pytest
 
+from kpiflow.plans import archive_metrics as AM
 from kpiflow.plans import chain as C
 from kpiflow.plans import documents as D
 from kpiflow.plans import social as S
+from kpiflow.plans import transfers as TR
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -24,6 +26,11 @@ CASES = [
     (S.resample_metrics, S.RESAMPLE_METRICS_3H_SQL),
     (S.fill_missing_metrics, S.FILLED_METRICS_SQL),
     (S.format_kpi_values, S.METRIC_CARD_VALUES_SQL),
+    (S.social_kpi_cards, S.SOCIAL_METRIC_CARDS_SQL),
+    (S.significant_metrics, S.METRICS_MOVING_WITH_MENTIONS_SQL),
+    (TR.token_usd_volume, TR.DAILY_USD_VOLUME_SQL),
+    (TR.token_holder_balances, TR.HOLDER_BALANCES_SQL),
+    (AM.social_metrics_from_archive, AM.SOCIAL_METRICS_FROM_ARCHIVE_SQL),
     (D.flatten_documents, D.FLATTENED_DOCUMENTS_SQL),
     (D.document_range_scan, D.FLATTENED_DOCUMENTS_WITHOUT_ID_SQL),
     (D.document_calendar_scan, D.DOCUMENTS_LAST_90_DAYS_WITH_CALENDAR_SQL),

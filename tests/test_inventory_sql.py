@@ -23,6 +23,8 @@ CASES = [
     (I.delivery_day_range, I.DELIVERY_DAY_RANGE_SQL),
     (I.daily_zero_series, I.DAILY_ZERO_SERIES_SQL),
     (I.delivery_rolling_mean, I.DELIVERY_ROLLING_MEAN_SQL),
+    (I.delivery_window_load, I.DELIVERY_WINDOW_SQL),
+    (I.delivery_load_completeness, I.DELIVERY_LOAD_COMPLETENESS_SQL),
 ]
 
 

@@ -53,8 +53,9 @@ def test_no_python_evaluation_in_row_plans(spark, small, job):
 
 def test_sentiment_sums_reuse_the_status_partitioning(spark, small):
     text = formatted(messages.score_message_sentiment(spark, small))
-    shuffles = re.findall(r"Arguments: hashpartitioning\(", text)
-    assert len(shuffles) == 1
+    keys = re.findall(r"Arguments: hashpartitioning\((\w+)#", text)
+    # The lexicon is grouped by its lower-cased tokens; statuses move once.
+    assert sorted(keys) == ["_groupingexpression", "_groupingexpression", "id"]
 
 
 def test_positions_window_is_partitioned_by_range(spark, small):
