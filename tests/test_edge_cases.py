@@ -14,6 +14,7 @@ from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
 from kpiflow.functions import text as X
 from kpiflow.operators.sequences import global_positions, in_ranges, next_in_series, rolling_mean_dense, row_shift_comparison
+from kpiflow.plans.transfers import with_latest_price
 
 D = dt.datetime
 
@@ -210,3 +211,18 @@ def test_paging_law(spark):
     first = S.page_before(df, 250, 100).collect()
     second = S.page_before(df, min(r.message_ID for r in first) - 1, 100).collect()
     assert not {r.message_ID for r in first} & {r.message_ID for r in second}
+
+
+def test_lexicon_tokens_match_in_any_case(spark):
+    lexicon = spark.createDataFrame([(":D", 2.0), ("Good", 1.0), ("good", 3.0)], "token string, valence double")
+    texts = spark.createDataFrame([(1, ":D day"), (2, "GOOD")], "message_ID long, message_text string")
+    got = {r.message_ID: (r.pos, r.neu) for r in SE.score_texts(texts, lexicon).collect()}
+    assert got == {1: (0.75, 0.25), 2: (1.0, 0.0)}
+
+
+def test_a_price_counts_from_its_own_time_on(spark):
+    prices = spark.createDataFrame([("A", 100, 1.0), ("A", 9000, 2.0)], "token_symbol string, second long, price double")
+    asked = spark.createDataFrame([("A", 99), ("A", 100), ("A", 8999), ("A", 9000), ("A", 90000), ("B", 100)],
+                                  "token_symbol string, second long")
+    got = {(r.token_symbol, r.second): r.price for r in with_latest_price(asked, prices).collect()}
+    assert got == {("A", 99): None, ("A", 100): 1.0, ("A", 8999): 1.0, ("A", 9000): 2.0, ("A", 90000): 2.0, ("B", 100): None}
