@@ -1,6 +1,7 @@
 """Write documents into shards of nearly equal bytes by a histogram sort.
 
-Documents are ordered by a hash of their text, so equal texts lie next to each other. The keys that part the
+Documents are ordered by a hash of their text, so equal texts lie next to each other and share a shard, unless
+there are so many that they would upset the balance; those spread over neighbouring shards. The keys that part the
 shards are found by counting: every round measures, over all partitions, the exact number of bytes below a set
 of candidate keys, and the next round's candidates narrow the range around each boundary. Once every
 boundary is close enough, rows go to their shards in one exchange (Kale and Solomonik, 2010).
@@ -22,6 +23,8 @@ SHARDS = 16
 #: Most rows that one task numbers within a shard.
 PIECE_ROWS = 10_000
 PROBES = 64
+#: The low bits of a key, which tell apart documents with equal texts.
+ID_BITS = 23
 
 
 def size_in_bytes(text: Column) -> Column:
@@ -31,8 +34,8 @@ def size_in_bytes(text: Column) -> Column:
 
 def sort_key(text: Column, doc_id: Column) -> Column:
     """40 bits of the text's hash, then 23 of the id's: equal texts are neighbours, yet a boundary may part them."""
-    high = F.shiftrightunsigned(F.xxhash64(text), 24)
-    return F.shiftleft(high, 23).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.lit("shard"), doc_id), 41))
+    high = F.shiftrightunsigned(F.xxhash64(text), ID_BITS + 1)
+    return F.shiftleft(high, ID_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.lit("shard"), doc_id), 64 - ID_BITS))
 
 
 def bytes_below(df: DataFrame, probes: list[int]) -> dict[int, int]:
@@ -52,24 +55,31 @@ def bytes_below(df: DataFrame, probes: list[int]) -> dict[int, int]:
     return dict(zip(edges.tolist(), np.cumsum(sizes)[:-1].tolist()))
 
 
-def boundaries(df: DataFrame, shards: int = SHARDS, tolerance: float = 0.001) -> list[int]:
+def boundaries(df: DataFrame, shards: int = SHARDS, tolerance: float = 0.001, text_tolerance: float = 0.01) -> list[int]:
     """The first key of every shard but the first, from the columns key (from 0 below 2**63) and size.
 
-    Each boundary lies within ``tolerance`` of a shard's share of bytes, or right at the one key whose rows
-    are larger than that.
+    Each boundary lies between two texts, within ``tolerance`` of a shard's share of bytes. Where a large group
+    of equal texts leaves no such place, the nearer end of the group will do within ``text_tolerance``; beyond
+    that the group is parted, as close to the share as its rows allow.
     """
+    text = 1 << ID_BITS
+
     total = df.agg(F.sum("size")).first()[0] or 0
     goals = [total * i / shards for i in range(1, shards)]
     ranges = [((0, 0), (2**63 - 1, total))] * len(goals)
     while True:
         def settled(i: int) -> bool:
             (low, below), (high, above) = ranges[i]
-            return high - low <= 1 or min(goals[i] - below, above - goals[i]) <= tolerance * total / shards
+            allowed = text_tolerance if low % text == 0 and text - 1 <= high - low <= text else tolerance
+            return high - low <= 1 or min(goals[i] - below, above - goals[i]) <= allowed * total / shards
         open_ones = [i for i in range(len(goals)) if not settled(i)]
         if not open_ones:
             return [low if goal - below <= above - goal else high
                     for goal, ((low, below), (high, above)) in zip(goals, ranges)]
-        probes = {low + (high - low) * j // PROBES for i in open_ones for (low, _), (high, _) in [ranges[i]] for j in range(1, PROBES)}
+        probes = set()
+        for (low, _), (high, _) in (ranges[i] for i in open_ones):
+            step = text if high - low > text else 1
+            probes |= {(low + (high - low) * j // PROBES) // step * step for j in range(1, PROBES)}
         for key, below in bytes_below(df, list(probes)).items():
             for i in open_ones:
                 if below <= goals[i]:

@@ -101,8 +101,10 @@ def test_mix_takes_the_target_of_every_source(spark, monkeypatch):
 
 
 def test_shards_are_balanced_and_gapless(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "PIECE_ROWS", 20)
-    rows = [(i, t) for i, t in enumerate(texts(900, 11, 12))] + [(1000 + i, "the same text") for i in range(700)] + [(None, None), (3, "")]
+    monkeypatch.setattr(sharding, "PIECE_ROWS", 200)
+    base = texts(9000, 11, 12)
+    rows = [(i, t) for i, t in enumerate(base)] + [(9000 + i, t) for i, t in enumerate(base)]
+    rows += [(20_000 + i, "the same text, of which there are very many copies") for i in range(9000)] + [(None, None), (3, "")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, key int")
     got = sharding.shard_documents(spark, docs, "").collect()
     assert sorted((r.doc_id or -1, r.text or "") for r in got) == sorted((i or -1, t or "") for i, t in rows)
@@ -112,7 +114,11 @@ def test_shards_are_balanced_and_gapless(spark, monkeypatch):
         total[r.shard] += r.size
         slots[r.shard].append(r.slot)
     share = sum(total.values()) / 16
-    assert len(total) == 16 and all(abs(x - share) <= 200 for x in total.values())
+    assert len(total) == 16 and all(abs(x - share) <= 0.02 * share for x in total.values())
+    homes = defaultdict(set)
+    for r in got:
+        homes[r.text].add(r.shard)
+    assert [t for t, found in homes.items() if len(found) > 1] == ["the same text, of which there are very many copies"]
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.shard_documents(spark, docs.limit(0), "").count() == 0
 
