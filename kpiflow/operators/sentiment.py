@@ -26,28 +26,18 @@ from kpiflow.functions import text as X
 MICRO = 1_000_000
 
 # Modifier rules of the rule-based scorer (Hutto and Gilbert, ICWSM 2014):
-# a degree word among the three pieces before a polar word adds or removes
-# this much intensity, less the further away it stands (DEGREE_FADING),
-# an ALL-CAPS polar word in a mixed-case text gains CAPS_BOOST, a negation
-# among the three preceding pieces scales the valence by NEGATION_SCALE,
-# pieces before 'but' weigh BEFORE_BUT and after it AFTER_BUT, and each '!'
-# (up to four) adds EXCLAMATION_BOOST to the stronger side.
-DEGREE_BOOST = 0.293
+# a degree word among the three pieces before a polar word adds or removes its
+# weight, less the further away it stands (DEGREE_FADING), an ALL-CAPS polar
+# word in a mixed-case text gains CAPS_BOOST, the nearest negation among the
+# three preceding pieces scales the valence by its factor, pieces before 'but'
+# weigh BEFORE_BUT and after it AFTER_BUT, and each '!' (up to four) adds
+# EXCLAMATION_BOOST to the stronger side.
 DEGREE_FADING = (1.0, 0.95, 0.9)
 CAPS_BOOST = 0.733
-NEGATION_SCALE = -0.74
 BEFORE_BUT = 0.5
 AFTER_BUT = 1.5
 EXCLAMATION_BOOST = 0.292
 EXCLAMATION_CAP = 4
-NEGATIONS = ["not", "no", "never", "none", "nobody", "nothing", "neither", "nor", "nowhere", "cannot",
-             "without", "isn't", "aren't", "wasn't", "weren't", "don't", "doesn't", "didn't", "won't",
-             "wouldn't", "can't", "couldn't", "shouldn't", "hasn't", "haven't", "hadn't", "ain't", "isnt",
-             "dont", "doesnt", "didnt", "cant", "wont"]
-INTENSIFIERS = ["very", "really", "extremely", "so", "totally", "absolutely", "completely", "highly",
-                "incredibly", "super", "most", "more", "especially", "hugely", "truly", "utterly", "quite"]
-DAMPENERS = ["slightly", "somewhat", "barely", "hardly", "little", "partly", "kinda", "sort", "marginally",
-             "less", "occasionally", "scarcely"]
 
 
 def _lexicon_sides(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,10 +104,29 @@ def score_texts(messages: DataFrame, lexicon: DataFrame, key: str = "message_ID"
     return sums.select(key, *carry, *_shares(F.col("_p"), F.col("_n"), F.col("_u")))
 
 
-def score_texts_with_rules(messages: DataFrame, lexicon: DataFrame, key: str = "message_ID",
+def _with_modifiers(pieces: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Add _degree1.._degree3 and _negation1.._negation3: what the pieces before a polar one do to it.
+
+    Only polar pieces carry neighbours to look up, so all others probe nothing.
+    """
+    def weight(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("weight")))
+
+    known = modifiers.groupBy(F.lower("token").alias("_word")).agg(
+        weight("degree").alias("_degree"), weight("negation").alias("_negation"))
+    for i in (1, 2, 3):
+        one = known.select(*[F.col(c).alias(f"{c}{i}") for c in known.columns])
+        pieces = (pieces.withColumn(f"_p{i}", F.when(F.col("_val").isNotNull(), F.col(f"_p{i}")))
+                  .join(one, F.col(f"_p{i}") == F.col(f"_word{i}"), "left"))
+    return pieces
+
+
+def score_texts_with_rules(messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame, key: str = "message_ID",
                            text: str = "message_text", carry: Sequence[str] = ()) -> DataFrame:
     """Like :func:`score_texts`, with the degree, capitals, negation, 'but' and '!' rules.
 
+    ``modifiers`` (token, kind, weight) holds the words of kind ``degree``, whose
+    weight is added to a valence, and ``negation``, whose weight multiplies it.
     Each piece is exploded together with its three predecessors (lower-cased
     and stripped) and the position of the first 'but', all taken from arrays
     built once per message, so the work stays linear in the text length and
@@ -145,22 +154,18 @@ def score_texts_with_rules(messages: DataFrame, lexicon: DataFrame, key: str = "
     exploded = exploded.select(key, *carry, "_mixed", "_bangs", "_but", F.col("_c.piece").alias("_piece"),
                                F.col("_c.at").alias("_at"), F.col("_c.p1").alias("_p1"), F.col("_c.p2").alias("_p2"),
                                F.col("_c.p3").alias("_p3"))
-    pieces = _lookup(exploded, lexicon)
+    pieces = _with_modifiers(_lookup(exploded, lexicon), modifiers)
 
     val = F.col("_val").cast("double")
     sign = F.signum(val)
     degree = F.lit(0.0)
-    for c, fading in zip(("_p1", "_p2", "_p3"), DEGREE_FADING):
-        degree = degree + (F.when(F.col(c).isin(INTENSIFIERS), F.lit(DEGREE_BOOST * fading))
-                           .when(F.col(c).isin(DAMPENERS), F.lit(-DEGREE_BOOST * fading)).otherwise(F.lit(0.0)))
+    for i, fading in enumerate(DEGREE_FADING, 1):
+        degree = degree + F.coalesce(F.col(f"_degree{i}"), F.lit(0.0)) * F.lit(fading)
     raw = F.col("_piece")
     has_letters = F.lower(raw) != F.upper(raw)
     caps = F.when(has_letters & (raw == F.upper(raw)) & F.col("_mixed"), F.lit(CAPS_BOOST)).otherwise(F.lit(0.0))
     adjusted = val + sign * (degree + caps)
-    negated = F.lit(False)
-    for c in ("_p1", "_p2", "_p3"):
-        negated = negated | F.coalesce(F.col(c).isin(NEGATIONS), F.lit(False))
-    adjusted = F.when(negated, adjusted * F.lit(NEGATION_SCALE)).otherwise(adjusted)
+    adjusted = adjusted * F.coalesce("_negation1", "_negation2", "_negation3", F.lit(1.0))
     but_at, at = F.col("_but"), F.col("_at")
     adjusted = (F.when((but_at > 0) & (at < but_at), adjusted * F.lit(BEFORE_BUT))
                 .when((but_at > 0) & (at > but_at), adjusted * F.lit(AFTER_BUT)).otherwise(adjusted))

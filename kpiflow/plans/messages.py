@@ -203,9 +203,10 @@ def score_message_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_message_sentiment_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Sentiment shares with the degree, capitals, negation, 'but' and exclamation rules."""
+    """Sentiment shares with the capitals, 'but' and exclamation rules and the degree and negation words of a table."""
     msgs = _messages(spark, root, ["text", "full_text"])
-    return SE.score_texts_with_rules(msgs, _lexicon(spark, root)).select("message_ID", "pos", "neg", "neu")
+    return SE.score_texts_with_rules(msgs, _lexicon(spark, root), read_table(spark, root, "modifiers")).select(
+        "message_ID", "pos", "neg", "neu")
 
 
 def _bucket_means(scored: DataFrame, width_seconds: int, origin, by: Sequence[str] = (),

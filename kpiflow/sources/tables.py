@@ -119,6 +119,12 @@ LEXICON = T.StructType([
     T.StructField("valence", T.DoubleType()),
 ])
 
+MODIFIERS = T.StructType([
+    T.StructField("token", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("weight", T.DoubleType()),
+])
+
 REPLIES = T.StructType([
     T.StructField("status_id", T.LongType()),
     T.StructField("in_reply_to_status_id", T.LongType()),
@@ -154,6 +160,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "market_documents": MARKET_DOCUMENTS,
     "backup_snapshots": BACKUP_SNAPSHOTS,
     "lexicon": LEXICON,
+    "modifiers": MODIFIERS,
     "replies": REPLIES,
     "follows": FOLLOWS,
     "lineitem": LINEITEM,

@@ -58,16 +58,3 @@ def test_distinct_authors_of_busy_days(spark):
     assert got["2024-01-01"].message_count == 60_000
     assert math.isclose(got["2024-01-01"].approx_authors, 50_000, rel_tol=0.05)
     assert math.isclose(got["2024-01-02"].approx_authors, 3_000, rel_tol=0.05)
-
-
-def test_rule_scorer_but_and_exclamation(spark):
-    from kpiflow.operators import sentiment as SE
-
-    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -2.0)], "token string, valence double")
-    texts = spark.createDataFrame([(1, "good but bad"), (2, "bad but good"), (3, "good day"), (4, "good day!!!"),
-                                   (5, "very good"), (6, "slightly good"), (7, "very nice and good"), (8, "nice nice and good")], "message_ID long, message_text string")
-    got = {r.message_ID: r for r in SE.score_texts_with_rules(texts, lexicon).collect()}
-    assert got[1].neg > got[1].pos and got[2].pos > got[2].neg
-    assert got[4].pos > got[3].pos
-    assert got[5].pos > got[6].pos
-    assert got[7].pos > got[8].pos

@@ -160,7 +160,8 @@ def test_rule_scorer_negation_flips_and_caps_boost(spark):
     lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
     texts = spark.createDataFrame([(1, "this is good"), (2, "this is not good"), (3, "this is GOOD")],
                                   "message_ID long, message_text string")
-    got = {r.message_ID: (r.pos, r.neg) for r in SE.score_texts_with_rules(texts, lexicon).collect()}
+    modifiers = spark.createDataFrame([("not", "negation", -0.74)], "token string, kind string, weight double")
+    got = {r.message_ID: (r.pos, r.neg) for r in SE.score_texts_with_rules(texts, lexicon, modifiers).collect()}
     assert got[1][0] > 0 and got[1][1] == 0
     assert got[2][0] == 0 and got[2][1] > 0
     assert got[3][0] > got[1][0]
