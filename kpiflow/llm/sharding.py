@@ -103,8 +103,9 @@ def in_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All rows of ``docs``, each in full, with their size in bytes, shard and slot."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", size_in_bytes(F.col("text")).alias("size"),
+    """All rows of ``docs``, each in full, with their size in bytes, shard and slot; these replace columns of that name."""
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("row"), "doc_id", size_in_bytes(F.col("text")).alias("size"),
                        sort_key(F.col("text"), F.col("doc_id")).alias("key"))
     return in_shards(rows).select("row.*", "size", "shard", "slot")
 

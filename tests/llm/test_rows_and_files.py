@@ -174,3 +174,20 @@ def test_pipeline_keeps_the_columns(spark, small):
     out = corpus_pipeline.run(spark, small)
     assert out.columns == [*docs.columns, "size", "shard", "slot"]
     assert 0 < out.select("doc_id").distinct().count() < docs.count()
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
+def test_stages_take_odd_rows_and_clashing_columns(spark, small, stage):
+    extra = ["size", "shard", "slot", "key", "row", "number", "copies", "group", "links", "item_id", "quality", "w", "_piece", "a.b"]
+    long = " ".join(texts(1, 13, 30_000))
+    rows = [(1, "one two three four five six", "en", "web", 6), (1, "one two three four five six", "en", "web", 6), (2, "", "en", None, 0),
+            (3, None, None, "web", None), (None, "seven eight nine ten eleven", None, None, None), (None, None, None, None, None), (4, long, "en", "books", 9)]
+    docs = spark.createDataFrame([(*r, *["x"] * len(extra)) for r in rows], "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"`{c}` string" for c in extra))
+    out = stage(spark, docs, small)
+    assert sorted(out.columns) == sorted(docs.columns)
+    got = {(r.doc_id, r.text, r.lang, r.source, r.n_chars) for r in out.collect()}
+    assert got and got <= set(rows)
+    if stage is sharding.shard_documents:
+        assert out.count() == len(rows) and out.schema["size"].dataType.typeName() == "long"
+    assert stage(spark, docs.limit(0), small).count() == 0
