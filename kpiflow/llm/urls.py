@@ -2,27 +2,27 @@
 
 Two variable-order Markov models are counted, one over the URLs that the rules accept and one over those that
 they block. Each smooths the prediction after a long context by that after the next shorter one. A URL without
-a rule is judged by the difference of its mean log likelihood per character under the two.
+a rule is judged by the difference of its mean log likelihood per character under the two. The counts are a
+table with one row per context and next byte, which grows with the URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiflow.llm.text import mix
+from kpiflow.llm.rows import broadcast_if_small
 from kpiflow.plans.common import reuse
 
 #: (verdict, host and path prefix)
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
-#: Longest context in bytes; buckets of each model as a power of two; weight of the shorter context's prediction.
-ORDER, SLOT_BITS, SMOOTHING = 5, 18, 2.0
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Longest context in bytes (with the next byte it fits a 64-bit number); weight of the shorter context's prediction.
+ORDER, SMOOTHING = 5, 2.0
+URL_KEY = ["_url_a", "_url_b"]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -46,56 +46,53 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return rule, verdict
 
 
-def _slots(url: str) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each context and of each context with its next byte: one row per context length from 0."""
-    data = np.frombuffer(b"\x02" * ORDER + url.encode("utf-8", "replace") + b"\x03", np.uint8).astype(np.uint64)
-    following = data[ORDER:]
-    context, rows = np.full(len(following), 1, np.uint64), []
+def _grams(text: Column) -> Column:
+    """Every byte of a URL and its end, each packed into one number with the ``ORDER`` bytes before it."""
+    @F.pandas_udf("array<long>")
+    def grams(urls: pd.Series) -> pd.Series:
+        out = []
+        for url in urls:
+            data = np.frombuffer(b"\x02" * ORDER + url.encode("utf-8", "replace") + b"\x03", np.uint8).astype(np.int64)
+            size = len(data) - ORDER
+            packed = np.zeros(size, np.int64)
+            for k in range(ORDER + 1):
+                packed = packed << 8 | data[k:k + size]
+            out.append(packed)
+        return pd.Series(out, dtype=object)
+    return grams(text)
+
+
+def byte_gains(counts: DataFrame) -> DataFrame:
+    """How much better the accepted URLs predict a byte after its context than the rejected ones do.
+
+    ``counts`` has gram (a context with its next byte), accepted and rejected (occurrences). Returns gram and
+    gain, the difference of the log probabilities. The tables of shorter contexts are sums over the longest
+    ones; a context has at most 256 next bytes and 256 contexts one byte longer, so no key is a large one.
+    """
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    models, shorter = ("accepted", "rejected"), None
     for k in range(ORDER + 1):
-        if k:
-            context = context * _STEP + data[ORDER - k:len(data) - k] + np.uint64(k)
-        rows.append(context)
-    contexts = np.array(rows)
-    shift = np.uint64(64 - SLOT_BITS)
-    return ((mix(contexts) >> shift).astype(np.int64), (mix(contexts * _STEP + following + np.uint64(300)) >> shift).astype(np.int64))
-
-
-def count_model(urls: DataFrame) -> np.ndarray:
-    """Occurrences over all rows (column ``text``) of contexts (first row) and of contexts with a next byte.
-
-    Both have a fixed number of buckets, so a model stays at 4 MB however many URLs it has seen.
+        level = (counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram"))
+                 .agg(*[F.sum(m).alias(m) for m in models])
+                 .withColumns({f"{m}_context": F.sum(m).over(context) for m in models}))
+        if shorter is None:
+            level = level.withColumns({f"{m}_shorter": F.lit(1 / 256) for m in models})
+        else:
+            level = level.withColumn("suffix", F.col("gram").bitwiseAND((1 << 8 * k) - 1)).join(shorter, "suffix")
+        chances = {m: (F.col(m) + SMOOTHING * F.col(f"{m}_shorter")) / (F.col(f"{m}_context") + SMOOTHING) for m in models}
+        shorter = level.select(F.col("gram").alias("suffix"), *[c.alias(f"{m}_shorter") for m, c in chances.items()])
+    return shorter.select(F.col("suffix").alias("gram"), (F.log("accepted_shorter") - F.log("rejected_shorter")).alias("gain"))
+
+
+def likelihood_differences(urls: DataFrame) -> DataFrame:
+    """How much better the accepted URLs' model predicts each URL than the rejected URLs' does: URL key, difference.
+
+    ``urls`` has one row per distinct URL: its key, text, and how often it counts as accepted and as rejected.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 << SLOT_BITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                contexts, pairs = _slots(text)
-                np.add.at(total, contexts.ravel(), 1)
-                np.add.at(total, pairs.ravel() + (1 << SLOT_BITS), 1)
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": at, "n": total[at]})
-
-    rows = urls.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(2 << SLOT_BITS)
-    total[rows["slot"]] = rows["n"]
-    return total.reshape(2, -1)
-
-
-def mean_log_likelihood(url: str, model: np.ndarray) -> float:
-    """Mean log probability of the URL's bytes and its end."""
-    contexts, pairs = _slots(url)
-    chance = np.full(contexts.shape[1], 1 / 256)
-    for context, pair in zip(contexts, pairs):
-        chance = (model[1][pair] + SMOOTHING * chance) / (model[0][context] + SMOOTHING)
-    return float(np.log(np.minimum(chance, 1.0)).mean())
-
-
-def likelihood_difference(text: Column, accepted: np.ndarray, rejected: np.ndarray) -> Column:
-    """Column of how much better the accepted URLs' model predicts ``text`` than the rejected URLs' does."""
-    @F.pandas_udf("double")
-    def difference(urls: pd.Series) -> pd.Series:
-        return pd.Series([mean_log_likelihood(u, accepted) - mean_log_likelihood(u, rejected) for u in urls], dtype=float)
-    return difference(text)
+    grams = urls.withColumn("gram", F.explode(_grams("text")))
+    counts = reuse(grams.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+    gains = broadcast_if_small(reuse(byte_gains(counts)))
+    return grams.select(*URL_KEY, "gram").join(gains, "gram").groupBy(*URL_KEY).agg(F.avg("gain").alias("difference"))
 
 
 def calibrated_cut(judged: DataFrame, step: float = 0.01) -> float:
@@ -125,15 +122,19 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     rows = pages.withColumns({"host": host, "path": path})
     rule, known = matching_rule(F.col("host"), F.col("path"), rules)
     rows = reuse(rows.withColumns({"rule": rule, "known": known, "text": F.concat("host", "path")}))
+    rows = rows.withColumns({"_url_a": F.xxhash64(F.lit(1), "text"), "_url_b": F.xxhash64(F.lit(2), "text")})
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    accepted, rejected = (count_model(rows.where((F.col("known") == v) & ~held)) for v in ("allow", "block"))
-    if not accepted.any() or not rejected.any():
-        return rows.withColumn("verdict", F.coalesce("known", F.lit("allow"))).drop("known", "text")
-    difference = likelihood_difference(F.col("text"), accepted, rejected)
-    cut = calibrated_cut(rows.where(held & F.col("known").isNotNull()).select("known", difference.alias("difference")))
-    judged = rows.withColumn("difference", difference)
+    urls = reuse(rows.groupBy(*URL_KEY).agg(
+        F.first("text").alias("text"), *[F.count_if((F.col("known") == verdict) & ~held).alias(name)
+                                         for name, verdict in (("accepted", "allow"), ("rejected", "block"))]))
+    learned = urls.agg(F.max("accepted").alias("accepted"), F.max("rejected").alias("rejected")).first()
+    if not learned["accepted"] or not learned["rejected"]:
+        return (rows.withColumns({"difference": F.lit(None).cast("double"), "verdict": F.coalesce("known", F.lit("allow"))})
+                .drop("known", "text", *URL_KEY))
+    judged = rows.join(broadcast_if_small(reuse(likelihood_differences(urls))), URL_KEY)
+    cut = calibrated_cut(judged.where(held & F.col("known").isNotNull()).select("known", "difference"))
     by_model = F.when(F.col("difference") >= cut, "allow").otherwise("block")
-    return judged.withColumn("verdict", F.coalesce("known", by_model)).drop("known", "text")
+    return judged.withColumn("verdict", F.coalesce("known", by_model)).drop("known", "text", *URL_KEY)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

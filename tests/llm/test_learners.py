@@ -1,6 +1,7 @@
 """Token counts, toxicity, quality and URL judgement against references and held-out rows."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,3 +88,34 @@ def test_url_parts_rules_and_model(spark):
     got = urls.judge_urls(spark.createDataFrame(made, "page_id long, url string")).where("rule IS NULL").collect()
     assert len(got) == 200 and np.mean([(r.verdict == "allow") == (r.page_id % 2 == 1) for r in got]) > 0.95
     assert urls.judge_urls(spark.createDataFrame([(1, None), (1, None)], "page_id long, url string")).count() == 2
+
+
+def test_url_model_counts_every_context(spark):
+    """Made-up URLs with very many distinct contexts: the scores equal those of exact counts."""
+    rng = np.random.default_rng(5)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz0123456789"))
+    made = [(i, f"http://{('a.org', 'a.com/de', 'a.net')[i % 3]}/{''.join(rng.choice(letters, 40))}") for i in range(3000)]
+    got = urls.judge_urls(spark.createDataFrame(made, "page_id long, url string"))
+    got = got.withColumn("text", F.concat("host", "path")).withColumn("held", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).collect()
+
+    def steps(text):
+        data = b"\x02" * 5 + text.encode() + b"\x03"
+        return [[data[i - k:i + 1] for k in range(6)] for i in range(5, len(data))]
+    models = []
+    for kind in (0, 1):
+        pairs = Counter(g for r in got if r.page_id % 3 == kind and not r.held for step in steps(r.text) for g in step)
+        contexts = Counter()
+        for gram, n in pairs.items():
+            contexts[len(gram), gram[:-1]] += n
+        models.append((pairs, contexts))
+
+    def likelihood(text, pairs, contexts):
+        logs = []
+        for step in steps(text):
+            chance = 1 / 256
+            for gram in step:
+                chance = (pairs[gram] + 2 * chance) / (contexts[len(gram), gram[:-1]] + 2)
+            logs.append(np.log(chance))
+        return np.mean(logs)
+    for r in got[::20]:
+        assert r.difference == pytest.approx(likelihood(r.text, *models[0]) - likelihood(r.text, *models[1]), abs=1e-9)
