@@ -33,6 +33,12 @@ def url_parts(url: Column) -> tuple[Column, Column]:
             part("(?s)^.*?://[^/?#]*([^?#]*)"))
 
 
+def comparable(url: Column) -> Column:
+    """The whole URL with its scheme and host in lower case; a null URL is empty, one without ``://`` stays as it is."""
+    start = F.regexp_extract(url, "(?s)^.*?://[^/?#]*", 0)
+    return F.coalesce(F.concat(F.translate(start, ascii_uppercase, ascii_lowercase), F.substr(url, F.length(start) + 1)), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     """The longest rule that fits and its verdict, both null if none does.
 
@@ -121,7 +127,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     host, path = url_parts(F.col("url"))
     rows = pages.withColumns({"host": host, "path": path})
     rule, known = matching_rule(F.col("host"), F.col("path"), rules)
-    rows = reuse(rows.withColumns({"rule": rule, "known": known, "text": F.concat("host", "path")}))
+    rows = reuse(rows.withColumns({"rule": rule, "known": known, "text": comparable(F.col("url"))}))
     rows = rows.withColumns({"_url_a": F.xxhash64(F.lit(1), "text"), "_url_b": F.xxhash64(F.lit(2), "text")})
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     urls = reuse(rows.groupBy(*URL_KEY).agg(

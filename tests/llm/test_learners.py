@@ -96,7 +96,7 @@ def test_url_model_counts_every_context(spark):
     letters = np.array(list("abcdefghijklmnopqrstuvwxyz0123456789"))
     made = [(i, f"http://{('a.org', 'a.com/de', 'a.net')[i % 3]}/{''.join(rng.choice(letters, 40))}") for i in range(3000)]
     got = urls.judge_urls(spark.createDataFrame(made, "page_id long, url string"))
-    got = got.withColumn("text", F.concat("host", "path")).withColumn("held", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).collect()
+    got = got.withColumn("text", F.col("url")).withColumn("held", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).collect()
 
     def steps(text):
         data = b"\x02" * 5 + text.encode() + b"\x03"
@@ -119,3 +119,11 @@ def test_url_model_counts_every_context(spark):
         return np.mean(logs)
     for r in got[::20]:
         assert r.difference == pytest.approx(likelihood(r.text, *models[0]) - likelihood(r.text, *models[1]), abs=1e-9)
+
+
+def test_urls_are_judged_by_their_query_and_without_a_scheme(spark):
+    """Made-up URLs that differ only after the question mark, some of them without a scheme."""
+    starts = ("http://s.org/p", "http://s.com/de/p", "HTTP://S.net/p", "s.net/p")
+    made = [(i, f"{starts[i % 4]}?q={'recipe' if i % 4 == 0 or i % 4 > 1 and i % 8 > 3 else 'casino'}{i}") for i in range(800)]
+    got = urls.judge_urls(spark.createDataFrame(made, "page_id long, url string")).where("rule IS NULL").collect()
+    assert len(got) == 400 and np.mean([(r.verdict == "allow") == ("recipe" in r.url) for r in got]) > 0.95
