@@ -48,10 +48,12 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
 
     ``docs`` has text and the row key of ``with_row_key``, ``items`` item_id and text. Returns the row key,
     item_id, shared (shingles found) and containment. Items of fewer than five words, null and empty texts
-    match nothing; equal items are all reported.
+    match nothing; equal items are all reported, and so are different texts under one id or without an id.
     """
-    parts = (items.select("item_id", F.explode(F.array_distinct(word_shingles(F.col("text")))).alias("shingle")).distinct())
-    sized = Window.partitionBy("item_id")
+    # Neither filled nor unique ids are promised, so the text counts too.
+    items = reuse(items.select("item_id", "text", F.xxhash64("item_id", "text").alias("_item")).distinct())
+    parts = (items.select("_item", F.explode(F.array_distinct(word_shingles(F.col("text")))).alias("shingle")).distinct())
+    sized = Window.partitionBy("_item")
     length = F.lit(SKETCHES[-1][1])
     hits = F.lit(least_hits(SKETCHES[-1][1], threshold))
     for most, sketch in SKETCHES[-2::-1]:
@@ -59,21 +61,23 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
         hits = F.when(F.col("size") <= most, least_hits(sketch, threshold)).otherwise(hits)
     parts = reuse(parts.withColumn("size", F.count("*").over(sized))
                   .withColumn("place", F.row_number().over(sized.orderBy("shingle")))
-                  .select("item_id", "shingle", "size", (F.col("place") <= length).alias("sketched"),
+                  .select("_item", "shingle", "size", (F.col("place") <= length).alias("sketched"),
                           F.least(hits, F.greatest(F.lit(1), F.floor(F.col("size") * threshold))).cast("int").alias("least")))
 
     found = docs.select(*ROW_KEY, F.explode(word_shingles(F.col("text"))).alias("shingle"))
-    sketches = broadcast_if_small(parts.where("sketched").select("item_id", "shingle", "least"))
-    candidates = reuse(found.join(sketches, "shingle").groupBy(*ROW_KEY, "item_id")
+    sketches = broadcast_if_small(parts.where("sketched").select("_item", "shingle", "least"))
+    candidates = reuse(found.join(sketches, "shingle").groupBy(*ROW_KEY, "_item")
                        .agg(F.count_distinct("shingle").alias("hits"), F.first("least").alias("least"))
-                       .where("hits >= least").select(*ROW_KEY, "item_id"))
+                       .where("hits >= least").select(*ROW_KEY, "_item"))
 
     suspects = broadcast_if_small(reuse(candidates.select(*ROW_KEY).distinct()))
     whole = docs.join(suspects, ROW_KEY).select(*ROW_KEY, F.explode(F.array_distinct(word_shingles(F.col("text")))).alias("shingle"))
-    shared = (whole.join(broadcast_if_small(parts.select("item_id", "shingle", "size")), "shingle")
-              .groupBy(*ROW_KEY, "item_id").agg(F.count_distinct("shingle").alias("shared"), F.first("size").alias("size"))
+    shared = (whole.join(broadcast_if_small(parts.select("_item", "shingle", "size")), "shingle")
+              .groupBy(*ROW_KEY, "_item").agg(F.count_distinct("shingle").alias("shared"), F.first("size").alias("size"))
               .withColumn("containment", F.col("shared") / F.col("size")).where(F.col("containment") >= threshold))
-    return shared.join(candidates, [*ROW_KEY, "item_id"], "left_semi").drop("size")
+    shared = shared.join(candidates, [*ROW_KEY, "_item"], "left_semi")
+    names = broadcast_if_small(items.select("_item", "item_id"))
+    return shared.join(names, "_item").select(*ROW_KEY, "item_id", "shared", "containment")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_contained_items_equal_brute_force(spark):
     assert got == expected and len(got) >= 4
 
 
+def test_items_with_shared_or_missing_ids_are_found(spark):
+    parts = texts(3, 10)
+    items = [(i, " ".join(t.split()[:20])) for i, t in zip((0, 0, None), parts)]
+    docs = with_row_key(spark.createDataFrame([(i, t) for i, t in enumerate(parts)], "doc_id long, text string"))
+    found = contamination.contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.join(docs, ["_row_a", "_row_b"]).collect()} == {(0, 0, 1.0), (1, 0, 1.0), (2, None, 1.0)}
+
+
 @pytest.mark.parametrize("sizes, expected", [([100, 100, 100], [187.5, 75.0, 37.5]), ([10, 1000, 90], [30.0, 800.0, 270.0]), ([0, 5], [0.0, 5.0]), ([], [])])
 def test_targets_share_everything_within_the_limit(sizes, expected):
     got = mixing.targets(sizes)
