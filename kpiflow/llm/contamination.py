@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiflow.llm.rows import ROW_KEY, broadcast_if_small, with_row_key
+from kpiflow.llm.text import UNSPACED
 from kpiflow.plans.common import reuse
 
 SHINGLE_WORDS = 5
@@ -22,9 +23,18 @@ SHINGLE_WORDS = 5
 SKETCHES = ((32, 12), (256, 16), (None, 24))
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation.
+
+    In scripts written without blanks every character is a word, apart from punctuation.
+    """
+    spaced = F.regexp_replace(F.lower(text), f"[\u0e00-\U0003ffff&&[{UNSPACED}]]", " $0 ")
+    return F.array_remove(F.split(spaced, "[^\\p{L}\\p{M}\\p{N}]+"), "")
+
+
 def word_shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Hashes of every run of ``size`` words, ignoring case and punctuation; none for shorter texts."""
-    words = F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
+    words = words_of(text)
 
     def runs(found: Column) -> Column:
         hashes = F.transform(found, lambda w, i: F.when(
@@ -43,12 +53,25 @@ def least_hits(sketch: int, threshold: float, tolerance: float = 1e-5) -> int:
     return max(1, hits)
 
 
+def contained_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of a document and an item (``_item``, text) of fewer than five words that it holds word for word."""
+    whole = F.coalesce(*[F.get(word_shingles(F.col("text"), n), F.lit(0)) for n in range(SHINGLE_WORDS - 1, 0, -1)])
+    short = reuse(items.withColumn("words", F.size(words_of(F.col("text")))).where(F.col("words").between(1, SHINGLE_WORDS - 1))
+                  .select("_item", "words", whole.alias("shingle")))
+    sizes = [r["words"] for r in short.select("words").distinct().collect()]
+    if not sizes:  # spares a pass over the documents
+        return docs.select(*ROW_KEY, F.lit(0).cast("long").alias("_item")).where("false")
+    runs = F.array_distinct(F.concat(*[word_shingles(F.col("text"), n) for n in sizes]))
+    return (docs.select(*ROW_KEY, F.explode(runs).alias("shingle")).join(broadcast_if_small(short), "shingle")
+            .select(*ROW_KEY, "_item").distinct())
+
+
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of a document and an item of which it contains at least ``threshold`` of the distinct shingles.
 
     ``docs`` has text and the row key of ``with_row_key``, ``items`` item_id and text. Returns the row key,
-    item_id, shared (shingles found) and containment. Items of fewer than five words, null and empty texts
-    match nothing; equal items are all reported, and so are different texts under one id or without an id.
+    item_id, shared (shingles found) and containment. An item of fewer than five words is one shingle, found
+    where the same words follow each other. Null and empty texts match nothing; equal items are all reported, and so are different texts under one id or without an id.
     """
     # Neither filled nor unique ids are promised, so the text counts too.
     items = reuse(items.select("item_id", "text", F.xxhash64("item_id", "text").alias("_item")).distinct())
@@ -75,9 +98,10 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
     shared = (whole.join(broadcast_if_small(parts.select("_item", "shingle", "size")), "shingle")
               .groupBy(*ROW_KEY, "_item").agg(F.count_distinct("shingle").alias("shared"), F.first("size").alias("size"))
               .withColumn("containment", F.col("shared") / F.col("size")).where(F.col("containment") >= threshold))
-    shared = shared.join(candidates, [*ROW_KEY, "_item"], "left_semi")
+    shared = shared.join(candidates, [*ROW_KEY, "_item"], "left_semi").select(*ROW_KEY, "_item", "shared", "containment")
+    short = contained_short_items(docs, items).select("*", F.lit(1).cast("long").alias("shared"), F.lit(1.0).alias("containment"))
     names = broadcast_if_small(items.select("_item", "item_id"))
-    return shared.join(names, "_item").select(*ROW_KEY, "item_id", "shared", "containment")
+    return shared.union(short).join(names, "_item").select(*ROW_KEY, "item_id", "shared", "containment")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 import numpy as np
 
 SHINGLE_WORDS = 5
+#: Characters of scripts written without blanks (Thai to Khmer, Japanese, Chinese), as ranges of a regular expression.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 
 _SEPARATOR, _LETTER, _SYMBOL = 0, 1, 2
 _KIND = np.full(256, _LETTER, np.uint8)

@@ -80,6 +80,15 @@ def test_items_with_shared_or_missing_ids_are_found(spark):
     assert {(r.doc_id, r.item_id, r.containment) for r in found.join(docs, ["_row_a", "_row_b"]).collect()} == {(0, 0, 1.0), (1, 0, 1.0), (2, None, 1.0)}
 
 
+def test_short_items_and_items_without_blanks_are_found(spark):
+    items = [(0, "Who was Ada?"), (1, "水の沸点は何度ですか。"), (2, "首都は"), (3, "Gold"), (4, "क्या हुआ"), (5, "?!")]
+    rows = [(0, "He asked: who was Ada, then?"), (1, "問題です。水の沸点は何度ですか。答えは百度。"), (2, "日本の首都は東京"), (3, "Golden. Who is Ada? Was who"),
+            (4, "all that is gold"), (5, "तो क्या हुआ था"), (6, None), (7, "")]
+    docs = with_row_key(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = contamination.contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.join(docs, ["_row_a", "_row_b"]).collect()} == {(0, 0), (1, 1), (2, 2), (4, 3), (5, 4)}
+
+
 @pytest.mark.parametrize("sizes, expected", [([100, 100, 100], [187.5, 75.0, 37.5]), ([10, 1000, 90], [30.0, 800.0, 270.0]), ([0, 5], [0.0, 5.0]), ([], [])])
 def test_targets_share_everything_within_the_limit(sizes, expected):
     got = mixing.targets(sizes)
