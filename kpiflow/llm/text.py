@@ -1,11 +1,16 @@
 """Hashes of the words of a text, computed for a whole text at a time inside tasks.
 
 A word is a run of letters and digits, in any case; white space and ASCII punctuation separate words, and
-every character outside ASCII counts as a letter. Equal words have equal 64-bit hashes in every task.
+every character outside ASCII counts as a letter. Shingles also take other spaces and punctuation as separators
+and each character of a script without blanks as a word. Equal words have equal 64-bit hashes in every task.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from functools import lru_cache
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -62,12 +67,28 @@ def token_hashes(text: str | None, symbols: bool = False, stems: tuple[int, ...]
             *(mix((total[np.minimum(starts + k, ends)] - offset) * scale + np.uint64(k)) for k in stems)]
 
 
+@lru_cache(maxsize=None)
+def _spaced_character(character: str) -> str:
+    """What stands for a character outside ASCII once words are set apart by blanks."""
+    if unicodedata.category(character)[0] not in "LMN":
+        return " "
+    return f" {character} " if re.match(f"[{UNSPACED}]", character) else character
+
+
+def spaced(text: str) -> str:
+    """The text with blanks for spaces and punctuation outside ASCII, and around characters of scripts without blanks."""
+    if text.isascii():
+        return text
+    changes = {ord(c): new for c in set(text) if not c.isascii() and (new := _spaced_character(c)) != c}
+    return text.translate(changes) if changes else text
+
+
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of every run of ``size`` words.
 
     A text with fewer words is one shingle; a text without any word has none.
     """
-    words = token_hashes(text)[0]
+    words = token_hashes(spaced(text or ""))[0]
     if not len(words):
         return words
     size = min(size, len(words))

@@ -54,6 +54,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert similar.near_duplicates(with_row_key(docs.limit(0))).count() == 0
 
 
+def test_near_copies_in_other_scripts_and_with_other_marks_are_found(spark):
+    han = "".join(chr(0x4e00 + i) for i in np.random.default_rng(11).integers(0, 3000, 300))
+    plain = texts(1, 12)[0].split()[:60]
+    marked = " ".join(f"“{w}”" if i % 7 == 0 else w for i, w in enumerate(plain)).replace(" ", "\u00a0", 9)
+    rows = [(0, han), (1, han[:150] + "，" + han[151:]), (2, " ".join(plain)), (3, marked), (4, han[::-1])]
+    docs = with_row_key(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in similar.near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
 def test_contained_items_equal_brute_force(spark):
     items = [(i, " ".join(t.split()[:12 + 5 * i])) for i, t in enumerate(texts(8, 8))] + [(20, "too short"), (21, None), (22, "")]
     long = texts(1, 9, 20_000)[0]
