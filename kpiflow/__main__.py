@@ -12,9 +12,9 @@ import inspect
 import json
 import sys
 
-from kpiflow.plans import chain, documents, inventory, maintenance, messages, social, streams
+from kpiflow.plans import archive_metrics, chain, documents, inventory, maintenance, messages, social, streams, transfers
 
-MODULES = [inventory, chain, documents, social, messages, maintenance, streams]
+MODULES = [inventory, chain, transfers, documents, social, messages, archive_metrics, maintenance, streams]
 
 
 def jobs() -> dict:

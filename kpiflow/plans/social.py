@@ -152,7 +152,8 @@ def significant_metrics(spark: SparkSession, root: str, interest: str = INTEREST
         .select("topic", "x", "f.*").withColumn("y", F.when(F.col("x").isNotNull(), y))
         .withColumn("x", F.when(F.col("y").isNotNull(), F.col("x"))))
     found = pairs.groupBy("topic", "feature").agg(
-        F.count("y").alias("n"), F.corr("x", "y").alias("r"),
+        F.count("y").alias("n"),
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"),
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
     r = F.when(F.col("varies"), F.col("r"))
     strong = F.abs(r) * F.sqrt(F.col("n") - 2) >= F.lit(float(z)) * F.sqrt(F.greatest(1 - r * r, F.lit(0.0)))

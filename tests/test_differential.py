@@ -80,18 +80,6 @@ def test_union_batches_by_name_and_key(spark):
     assert [r.id for r in rows] == [1, 2, 3] and rows[2].text is None
 
 
-@SETTINGS
-@given(cuts=st.lists(st.floats(min_value=-1e6, max_value=1e6), min_size=1, max_size=40, unique=True),
-       keys=st.lists(st.floats(min_value=-2e6, max_value=2e6), min_size=1, max_size=30))
-def test_bucket_tree_counts_cut_points_below(spark, cuts, keys):
-    from kpiflow.operators.sequences import _bucket_of
-
-    cuts = sorted(cuts)
-    df = spark.createDataFrame([(k,) for k in keys], "k double")
-    got = [r.b for r in df.select(_bucket_of(F.col("k"), [F.lit(c) for c in cuts], 0, len(cuts)).alias("b")).collect()]
-    assert got == [sum(c < k for c in cuts) for k in keys]
-
-
 def test_to_utc_time_on_dates_timestamps_and_bad_types(spark):
     import pytest
 

@@ -14,7 +14,9 @@ from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
 from kpiflow.functions import text as X
 from kpiflow.operators.sequences import global_positions, in_ranges, next_in_series, rolling_mean_dense, row_shift_comparison
+from kpiflow.plans import social
 from kpiflow.plans.transfers import with_latest_price
+from kpiflow.sources.tables import read_table
 
 D = dt.datetime
 
@@ -227,3 +229,14 @@ def test_a_price_counts_from_its_own_time_on(spark):
                                   "token_symbol string, second long")
     got = {(r.token_symbol, r.second): r.price for r in with_latest_price(asked, prices).collect()}
     assert got == {("A", 99): None, ("A", 100): 1.0, ("A", 8999): 1.0, ("A", 9000): 2.0, ("A", 90000): 2.0, ("B", 100): None}
+
+
+def test_correlation_of_a_metric_that_never_changes_is_null(spark, small, tmp_path):
+    metrics = read_table(spark, small, "social_metrics").where("tw_mentions IS NOT NULL").limit(40)
+    flat = metrics.withColumns({"topic": F.lit("flat"), "tw_positive": F.lit(0.25), "tw_neutral": F.col("tw_mentions") / 1000})
+    metrics.withColumn("topic", F.lit("usual")).union(flat).write.parquet(f"{tmp_path}/social_metrics.parquet")
+    got = {(r.topic, r.feature): r for r in social.significant_metrics(spark, str(tmp_path)).collect()}
+    assert len(got) == 22
+    assert got["flat", "tw_positive"].n == 40 and got["flat", "tw_positive"].correlation is None
+    assert not got["flat", "tw_positive"].significant
+    assert got["flat", "tw_neutral"].correlation == 1.0 and got["flat", "tw_neutral"].significant
