@@ -55,6 +55,33 @@ def global_positions(df: DataFrame, order: Sequence[Column], ranges: int | None
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_range", "_local", "_offset")
 
 
+#: How a running value takes over the one that earlier ranges ended with.
+_CARRIED_ON = {
+    F.sum: lambda before, value: F.coalesce(before, F.lit(0)) + F.coalesce(value, F.lit(0)),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
+
+def running(dealt: DataFrame, by: Sequence[str], order: Sequence[Column], values: dict[str, tuple], inclusive: bool = True) -> DataFrame:
+    """Add running sums, minima and maxima along each series of a table dealt by :func:`in_ranges`.
+
+    ``dealt`` must be dealt by the series' columns ``by`` and then ``order``. ``values`` maps each new column
+    to a pair of ``F.sum``, ``F.min`` or ``F.max`` and what it runs over; without ``inclusive`` a row's own value is left out.
+    Ranges run on their own and take over what earlier ranges of the series ended with, so a series may hold any
+    share of the rows.
+    """
+    within = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = dealt.groupBy("_range", *by).agg(*[fn(c).alias(f"_{name}") for name, (fn, c) in values.items()])
+    before = totals.select("_range", *by, *[fn(f"_{name}").over(earlier).alias(f"_{name}") for name, (fn, _) in values.items()])
+    own = dealt.select("*", *[fn(c).over(within).alias(name) for name, (fn, c) in values.items()])
+    joined = own.join(before, ["_range", *by])
+    return joined.withColumns({name: _CARRIED_ON[fn](F.col(f"_{name}"), F.col(name)) for name, (fn, _) in values.items()}
+                              ).drop(*[f"_{name}" for name in values])
+
+
 def next_in_series(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, block: Column,
                    out: str = "next_value", descending: bool = False) -> DataFrame:
     """Attach the (non-null) ``value`` of the next row in each series ordered by ``order``.

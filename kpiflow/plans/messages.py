@@ -100,12 +100,14 @@ def messages_by_time(spark: SparkSession, root: str) -> DataFrame:
 
 def message_lookback_table(spark: SparkSession, root: str, as_of=None, lookback_seconds: int = 40000) -> DataFrame:
     """Statuses from the ``lookback_seconds`` before ``as_of`` (default: the newest status time)."""
-    msgs = _messages(spark, root, ["created_at", "text", "full_text", "user"])
-    if as_of is None:
-        as_of = scalar(_messages(spark, root, ["created_at"]), F.max("created_utc"))
+    # The archive is deduplicated once, on its narrow columns; only texts in range are moved.
+    known = reuse(_messages(spark, root, ["created_at"]).select("id", "fetched_at", "created_utc"))
+    as_of = as_of if as_of is not None else scalar(known, F.max("created_utc"))
     end = F.lit(str(as_of)).cast("timestamp_ntz")
     start = F.timestamp_add("SECOND", F.lit(-int(lookback_seconds)), end)
-    rows = msgs.where(F.col("created_utc").between(start, end))
+    wanted = known.where(F.col("created_utc").between(start, end)).select("id", "fetched_at")
+    copies = read_table(spark, root, "statuses").join(wanted, ["id", "fetched_at"])
+    rows = A.with_message_fields(copies.dropDuplicates(["id"]))
     return (rows.orderBy("created_utc", "user_ID", "message_ID")
             .select("message_ID", F.col("created_utc").alias("created_at"), F.col("message_text").alias("text"),
                     F.col("user.screen_name").alias("user_screen_name")))

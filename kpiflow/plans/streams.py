@@ -37,7 +37,7 @@ def stream_status_dedup(spark: SparkSession, root: str, sink: str | None = None,
     sink, checkpoint = _folders(spark, "dedup", sink, checkpoint)
     source, pattern = C.table_files(spark, root, "statuses")
     J.dedup_first_arrival(spark, source, sink, checkpoint, lateness_days, pattern, max_files_per_trigger)
-    return C.read_batch_sink(spark, sink, STATUSES).drop("batch_id")
+    return C.read_batch_sink(spark, sink, STATUSES).select(*STATUSES.names)
 
 
 def topic_timeline_stream(spark: SparkSession, root: str, topic: str | None = None, width_seconds: int = 1800,
@@ -52,6 +52,28 @@ def topic_timeline_stream(spark: SparkSession, root: str, topic: str | None = No
     return J.read_topic_timeline(spark, sink)
 
 
+def reply_delay_stream(spark: SparkSession, root: str, longest_seconds: int = 7 * 86400, lateness_days: int = 8,
+                       sink: str | None = None, state: str | None = None, checkpoint: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Seconds from each status to its replies (up to seven days later), kept current as both arrive."""
+    sink, checkpoint = _folders(spark, "delays", sink, checkpoint)
+    source, pattern = C.table_files(spark, root, "statuses")
+    J.reply_delays(spark, source, read_table(spark, root, "replies"), sink, state or f"{checkpoint}-state", checkpoint,
+                   longest_seconds, lateness_days, pattern, max_files_per_trigger)
+    return C.read_batch_sink(spark, sink, J.REPLY_DELAYS).drop("batch_id")
+
+
+def author_sessions_stream(spark: SparkSession, root: str, quiet_seconds: int = 1800, lateness_days: int = 8,
+                           sink: str | None = None, state: str | None = None, checkpoint: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each author's posting sessions, split at 30 quiet minutes, kept current as statuses arrive."""
+    sink, checkpoint = _folders(spark, "sessions", sink, checkpoint)
+    source, pattern = C.table_files(spark, root, "statuses")
+    J.author_sessions(spark, source, sink, state or f"{checkpoint}-state", checkpoint, quiet_seconds, lateness_days, pattern,
+                      max_files_per_trigger)
+    return J.read_author_sessions(spark, sink)
+
+
 def stream_delivery_daily_totals(spark: SparkSession, root: str, lateness_days: int = 90, sink: str | None = None,
                                  checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily delivered totals maintained from the deliveries feed."""
@@ -112,3 +134,24 @@ SELECT TIMESTAMP '1970-01-01 00:00:00' + to_seconds((epoch_us(created_utc) // 18
        CAST(sum(CAST(neu AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS neu
 FROM kept GROUP BY 1
 """
+
+
+_FIRST_COPIES_SQL = f"""
+first AS (SELECT id, "user".id AS user_ID, timezone('UTC', {_instant_sql('created_at')}) AS t FROM statuses
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1)"""
+
+REPLY_DELAYS_WITHIN_A_WEEK_SQL = f"""
+WITH {_FIRST_COPIES_SQL},
+links AS (SELECT DISTINCT status_id, in_reply_to_status_id FROM replies WHERE in_reply_to_status_id IS NOT NULL)
+SELECT l.status_id, l.in_reply_to_status_id, r.t AS reply_time, date_diff('microsecond', a.t, r.t) / 1000000.0 AS delay_seconds
+FROM links AS l JOIN first AS r ON r.id = l.status_id JOIN first AS a ON a.id = l.in_reply_to_status_id
+WHERE r.t BETWEEN a.t AND a.t + INTERVAL 7 DAY
+"""
+
+HALF_HOUR_AUTHOR_SESSIONS_SQL = f"""
+WITH {_FIRST_COPIES_SQL},
+marked AS (SELECT *, coalesce(t - lag(t) OVER w >= INTERVAL 30 MINUTE, FALSE) AS begins FROM first
+           WHERE t IS NOT NULL AND user_ID IS NOT NULL WINDOW w AS (PARTITION BY user_ID ORDER BY t, id)),
+numbered AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_ID ORDER BY t, id) AS n FROM marked)
+SELECT user_ID, min(t) AS session_start, max(t) AS session_end, count(*) AS message_count FROM numbered GROUP BY user_ID, n
+"""

@@ -8,12 +8,15 @@ stops. Running it again picks up only new files.
 
 Sinks written from ``foreachBatch`` put each micro-batch in its own folder
 ``batch_id=<n>`` and overwrite that folder if the batch is replayed after a
-failure, so a replay never doubles rows.
+failure, so a replay never doubles rows. Where later batches look back at
+earlier ones, a folder per day holds these, so that only the days asked for
+are listed and read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +73,28 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
+def write_days(df: DataFrame, path: str, batch_id: int, day: Column, *order: str) -> None:
+    """Write one micro-batch below a folder per ``day``, replacing an earlier attempt.
+
+    Rows are dealt by day and ``order``, so a day gets few files and a busy one still spreads over several tasks.
+    """
+    rows = df.withColumns({"day": day, "batch_id": F.lit(int(batch_id))})
+    (rows.repartitionByRange("day", *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, first: date, last: date, before_batch: int) -> DataFrame:
+    """Rows that batches before ``before_batch`` wrote for the days ``first`` to ``last``."""
+    days = [f"{path}/day={first + timedelta(days=i)}" for i in range((last - first).days + 1)]
+    files = spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [d for d in days if files.exists(spark._jvm.org.apache.hadoop.fs.Path(d))]
+    if not found:
+        return spark.createDataFrame([], schema)
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(full).option("basePath", path).parquet(*found)
+    return rows.where(F.col("batch_id") < before_batch).select(*schema.names)
+
+
 def batch_writer(fn: Callable[[DataFrame, int], None]):
     """Adapter so ``foreachBatch`` handlers receive an int batch id."""
     def handle(batch: DataFrame, batch_id) -> None:
