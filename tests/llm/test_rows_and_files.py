@@ -24,8 +24,10 @@ def texts(n, seed, length=60):
     return [" ".join(f"w{j}" for j in rng.integers(0, 5000, length)) for _ in range(n)]
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(similar, "BLOCK", 8)
+@pytest.mark.parametrize("deals", [1, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, deals):
+    monkeypatch.setattr(similar, "BLOCK", 3)
+    monkeypatch.setattr(similar, "DEALS", deals)
     base, rows = texts(12, 5), []
     rng = np.random.default_rng(6)
     for b in base:
@@ -49,11 +51,41 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
             new = near[todo.pop()] - group
             group |= new
             todo += new
-        assert (got[i].links, got[i].group_id) == (len(near[i]), min(group))
-    assert len(got) == len(rows) + 1 and got[None].links == 0
+        others = {j for j in near[i] if sets[j] != sets[i]}
+        assert got[i].group_id == min(group) and (got[i].near_id is None) == (not others)
+        if others:
+            shared, both = sets[i] & sets[got[i].near_id], sets[i] | sets[got[i].near_id]
+            assert got[i].near_id in others and got[i].similarity == pytest.approx(len(shared) / len(both))
+        same = [j for j in range(len(rows)) if sets[j] == sets[i]]
+        assert got[i].class_id == (min(same) if sets[i] else i)
+    assert len(got) == len(rows) + 1 and got[None].near_id is None
     assert similar.near_duplicates(with_row_key(docs.limit(0))).count() == 0
 
 
+def test_rows_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    moved = []
+
+    def counted(cells, keys, work, schema, real=similar.map_runs):
+        cells = cells.persist()
+        found = real(cells, keys, work, schema).persist()
+        moved.append(cells.count() + found.count())
+        return found
+
+    monkeypatch.setattr(similar, "map_runs", counted)
+    base, rng, totals = texts(1, 13)[0].split(), np.random.default_rng(14), []
+    for size in (2000, 4000):
+        rows = []
+        for i in range(size):
+            words = list(base)
+            words[int(rng.integers(0, 60))] = f"new{i}"
+            rows.append((i, " ".join(words)))
+        moved.clear()
+        found = similar.near_duplicates(with_row_key(spark.createDataFrame(rows, "doc_id long, text string")))
+        assert found.where("group_id = 0").count() == size
+        totals.append(sum(moved))
+    assert totals[1] < 2.3 * totals[0]
+
+
 def test_near_copies_in_other_scripts_and_with_other_marks_are_found(spark):
     han = "".join(chr(0x4e00 + i) for i in np.random.default_rng(11).integers(0, 3000, 300))
     plain = texts(1, 12)[0].split()[:60]
