@@ -3,7 +3,8 @@
 Every source's documents are shuffled into one long run of words and cut into blocks of equal length. A
 low-discrepancy sequence (multiples of the golden ratio, modulo 1) is mapped through the cumulative shares:
 slot after slot names the source to read next, and any stretch of the schedule already has nearly the target
-shares. The r-th slot of a source takes its r-th block, starting over after the last one.
+shares. The r-th slot of a source takes its r-th block, starting over after the last one. So the sequence alone
+decides how much of a source is read, and in which order.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiflow.llm.rows import ROW_KEY, running_total, take_rows, with_row_key
+from kpiflow.llm.rows import ROW_KEY, running_total, with_row_key
 from kpiflow.plans.common import reuse
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-BLOCK_WORDS = 4096
+#: Words in a block, and the slots that even a small source gets (by smaller blocks), so that a slot more or less is little.
+BLOCK_WORDS, LEAST_SLOTS = 4096, 1000
 #: Documents or slots ordered by one task at a time.
 PIECE_ROWS = 10_000
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -38,22 +40,15 @@ class Source:
     target: float
     block_words: int
 
-    @property
-    def words(self) -> int:
-        return min(round(self.target), MOST_REPEATS * self.size)
-
     @property
     def blocks(self) -> int:
         """Number of blocks; the last one also holds the remainder."""
         return max(1, self.size // self.block_words)
 
     @property
-    def slots(self) -> int:
-        """Blocks needed to reach the target, counted over all repeats."""
-        if not self.words:
-            return 0
-        repeats, rest = divmod(self.words, self.size)
-        return repeats * self.blocks + min(-(-rest // self.block_words), self.blocks)
+    def slots(self) -> float:
+        """Blocks to read until the target is reached, counted over all repeats."""
+        return self.target / self.size * self.blocks if self.size else 0.0
 
 
 def targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, most_repeats: float = MOST_REPEATS) -> list[float]:
@@ -75,36 +70,28 @@ def plan_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wo
     rows = (docs.groupBy("source").agg(F.sum("size").alias("size"))
             .orderBy(F.col("source").asc_nulls_last()).collect())
     aims = targets([r["size"] for r in rows], weights)
-    return [Source(i, r["source"], r["size"], t, block_words) for i, (r, t) in enumerate(zip(rows, aims))]
+    return [Source(i, r["source"], r["size"], t, max(1, min(block_words, int(t / LEAST_SLOTS)))) for i, (r, t) in enumerate(zip(rows, aims))]
 
 
 def schedule(spark: SparkSession, sources: list[Source]) -> DataFrame:
-    """The order in which blocks are read: position, number (of the source), rank (of the slot in its source).
+    """The order in which blocks are read: position, number (of the source), block.
 
-    Where the sequence has named a source a few times too often or too rarely by its end, the spare slots
-    are left out and the missing ones follow at the end.
+    A slot stays empty if its source has been read ``MOST_REPEATS`` times already.
     """
-    slots = np.array([s.slots for s in sources], np.int64)
-    total = int(slots.sum())
-    limits = np.cumsum(slots) / max(total, 1)
+    slots = np.array([s.slots for s in sources])
+    limits = np.cumsum(slots) / max(slots.sum(), 1e-9)
+    last = int(np.flatnonzero(slots)[-1]) if slots.any() else 0
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             at = batch["id"].to_numpy()
             point = (at.astype(np.uint64) * _GOLDEN).astype(np.float64) / 2.0**64
-            number = np.minimum(np.searchsorted(limits, point, side="right"), len(slots) - 1)
-            yield pd.DataFrame({"position": at, "number": number})
+            yield pd.DataFrame({"position": at, "number": np.minimum(np.searchsorted(limits, point, side="right"), last)})
 
-    named = spark.range(total).mapInPandas(name, "position long, number int")
-    piece = F.floor(F.col("position") / PIECE_ROWS)
-    ranked = running_total(named, "number", piece, [F.col("position")], F.lit(1), "rank")
-    wanted = spark.createDataFrame([(s.number, s.slots) for s in sources], "number int, slots long")
-    ranked = ranked.join(wanted, "number").where("rank < slots").select("position", "number", "rank")
-    given = named.groupBy("number").agg(F.count("*").alias("given"))
-    missing = (wanted.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0)))
-               .where("given < slots").withColumn("rank", F.explode(F.sequence("given", F.col("slots") - 1)))
-               .select((F.lit(total) + F.col("rank") * len(sources) + F.col("number")).alias("position"), "number", "rank"))
-    return ranked.unionByName(missing)
+    named = spark.range(round(slots.sum())).mapInPandas(name, "position long, number int")
+    ranked = running_total(named, "number", F.floor(F.col("position") / PIECE_ROWS), [F.col("position")], F.lit(1), "rank")
+    blocks = _per_source(sources, lambda s: s.blocks)
+    return ranked.where(F.col("rank") < MOST_REPEATS * blocks).select("position", "number", (F.col("rank") % blocks).alias("block"))
 
 
 def _per_source(sources: list[Source], value, column: Column | str = "number") -> Column:
@@ -112,20 +99,6 @@ def _per_source(sources: list[Source], value, column: Column | str = "number") -
     return F.get(F.array(*[F.lit(value(s)) for s in sources]), column)
 
 
-def block_takes(spark: SparkSession, sources: list[Source]) -> DataFrame:
-    """How often each block is read whole (``full``), and how many words the last slot takes of it (``part``)."""
-    slots = schedule(spark, sources)
-    blocks, size = _per_source(sources, lambda s: s.blocks), _per_source(sources, lambda s: s.size)
-    slots = slots.withColumns({"repeat": F.floor(F.col("rank") / blocks), "block": F.col("rank") % blocks})
-    step = _per_source(sources, lambda s: s.block_words)
-    start = F.col("repeat") * size + F.col("block") * step
-    length = F.when(F.col("block") == blocks - 1, size - F.col("block") * step).otherwise(step)
-    rest = _per_source(sources, lambda s: s.words) - start
-    return (slots.select("number", "block", (rest >= length).alias("whole"), rest.alias("rest"))
-            .groupBy("number", "block").agg(F.count_if("whole").alias("full"),
-                                            F.coalesce(F.max(F.when(~F.col("whole"), F.col("rest"))), F.lit(0)).alias("part")))
-
-
 def placed(docs: DataFrame, sources: list[Source]) -> DataFrame:
     """Add each document's source number and the word at which it starts in its source's shuffled run."""
     names = [s.name for s in sources if s.name is not None]
@@ -133,35 +106,38 @@ def placed(docs: DataFrame, sources: list[Source]) -> DataFrame:
         F.array_position(F.array(*[F.lit(n) for n in names]).cast("array<string>"), F.col("source")).cast("int") - 1))
     pieces = max(1, docs.count() // PIECE_ROWS)
     order = F.xxhash64(F.lit("mix"), "doc_id")
-    return running_total(numbered, "number", F.pmod(order, F.lit(pieces)), [order, F.col("doc_id"), F.col("size")],
-                         F.col("size"), "start")
+    keys = [F.col(c) for c in ["doc_id", "size", *ROW_KEY] if c in docs.columns]
+    return running_total(numbered, "number", F.pmod(order, F.lit(pieces)), [order, *keys], F.col("size"), "start")
 
 
 def taken_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Add to ``docs`` (doc_id, source, size in words) what the mix takes of each document.
 
-    Adds source_size, target (words the mix takes from the source) and taken (words it takes from the
-    document, repeats counted). A null source is a source of its own; documents without words give none.
+    Adds source_size, target (words the mix should take from the source), taken (words it takes from the document,
+    repeats counted) and first_slot (the slot that first reads its first word; null if none does). A null source is a
+    source of its own; documents without words give none.
     """
     docs = reuse(docs)
     sources = plan_sources(docs)
     if not sources:
-        return docs.withColumns({"source_size": F.lit(0).cast("long"), "target": F.lit(0.0), "taken": F.lit(0).cast("long")})
+        return docs.withColumns({"source_size": F.lit(0).cast("long"), "target": F.lit(0.0), "taken": F.lit(0).cast("long"),
+                                 "first_slot": F.lit(None).cast("long")})
     rows = reuse(placed(docs, sources))
     step, last = _per_source(sources, lambda s: s.block_words), _per_source(sources, lambda s: s.blocks - 1)
     first_block = F.least(F.floor(F.col("start") / step), last)
     last_block = F.least(F.floor((F.col("start") + F.col("size") - 1) / step), last)
+    begin = F.greatest("start", F.col("block") * step)
+    end = F.when(F.col("block") == last, F.col("start") + F.col("size")).otherwise(
+        F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * step))
     parts = (rows.where("size > 0").withColumn("block", F.explode(F.sequence(first_block, last_block)))
-             .withColumns({"from": F.greatest(F.col("start") - F.col("block") * step, F.lit(0)),
-                           "to": F.when(F.col("block") == last, F.col("start") + F.col("size") - F.col("block") * step)
-                           .otherwise(F.least(F.col("start") + F.col("size") - F.col("block") * step, step))}))
-    words = F.col("full") * (F.col("to") - F.col("from")) + F.greatest(F.least("part", "to") - F.col("from"), F.lit(0))
-    taken = (parts.join(block_takes(spark, sources), ["number", "block"], "left")
-             .groupBy("number", "start", *docs.columns).agg(F.sum(F.coalesce(words, F.lit(0))).alias("taken")))
-    empty = rows.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
+             .withColumns({"words": end - begin, "begins": F.col("block") == first_block}))
+    reads = schedule(spark, sources).groupBy("number", "block").agg(F.count("*").alias("reads"), F.min("position").alias("position"))
+    taken = (parts.join(reads, ["number", "block"], "left").groupBy("number", "start", *docs.columns)
+             .agg(F.sum(F.col("words") * F.coalesce("reads", F.lit(0))).alias("taken"), F.max(F.when(F.col("begins"), F.col("position"))).alias("first_slot")))
+    empty = rows.where("size = 0").withColumns({"taken": F.lit(0).cast("long"), "first_slot": F.lit(None).cast("long")})
     return taken.unionByName(empty).select(
         *docs.columns, _per_source(sources, lambda s: s.size).cast("long").alias("source_size"),
-        _per_source(sources, lambda s: s.target).alias("target"), F.col("taken").cast("long").alias("taken"))
+        _per_source(sources, lambda s: s.target).alias("target"), F.col("taken").cast("long").alias("taken"), "first_slot")
 
 
 def word_count(text: Column) -> Column:
@@ -170,22 +146,21 @@ def word_count(text: Column) -> Column:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` as often as the mix reads them: once for each time it takes their first word."""
-    keyed = with_row_key(docs).select("doc_id", "source", word_count(F.col("text")).alias("size"), *ROW_KEY)
-    keyed = reuse(keyed)
+    """The rows of ``docs`` in the order of the mix, once for each time it reads their first word."""
+    keyed = reuse(with_row_key(docs).select("doc_id", "source", word_count(F.col("text")).alias("size"), *ROW_KEY))
     sources = plan_sources(keyed)
     if not sources:
         return docs
     step, last = _per_source(sources, lambda s: s.block_words), _per_source(sources, lambda s: s.blocks - 1)
     rows = placed(keyed, sources).withColumn("block", F.least(F.floor(F.col("start") / step), last))
-    begins = F.col("full") + (F.col("start") - F.col("block") * step < F.col("part")).cast("int")
-    copies = (rows.join(block_takes(spark, sources), ["number", "block"])
-              .groupBy(*ROW_KEY).agg(F.sum(begins).alias("copies")))
-    return take_rows(docs, copies)
+    reads = rows.join(schedule(spark, sources), ["number", "block"]).select(*ROW_KEY, "position", "start")
+    one = with_row_key(docs).groupBy(*ROW_KEY).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("_row"))
+    order = ["position", "start", *ROW_KEY]
+    return one.join(reads, ROW_KEY).repartitionByRange(*order).sortWithinPartitions(*order).select("_row.*")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the mix takes of every document: doc_id, size, source_size, target, taken, source."""
+    """Words that the mix takes of every document: doc_id, size, source_size, target, taken, source, first_slot."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.select("doc_id", word_count(F.col("text")).alias("size"), "source")
-    return taken_words(spark, docs).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken_words(spark, docs).select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")

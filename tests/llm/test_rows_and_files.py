@@ -137,25 +137,62 @@ def test_targets_share_everything_within_the_limit(sizes, expected):
     assert got == pytest.approx(expected)
 
 
-def test_mix_takes_the_target_of_every_source(spark, monkeypatch):
+def plain_mix(placed, sources):
+    """Words taken of each document and the slot that first reads it, slot by slot and word by word."""
+    words = {s.number: sorted((r.start, i) for i, r in enumerate(placed) if r.number == s.number and r["size"]) for s in sources}
+    lines = {n: [i for _, i in docs for _ in range(placed[i]["size"])] for n, docs in words.items()}
+    slots, taken, first, rank = [s.slots for s in sources], Counter(), {}, Counter()
+    for position in range(round(sum(slots))):
+        point = position * 0x9E3779B97F4A7C15 % 2**64 / 2**64 * sum(slots)
+        source = next(s for s in sources if point < sum(slots[:s.number + 1]))
+        turn, block = divmod(rank[source.number], source.blocks)
+        rank[source.number] += 1
+        if turn < 3:
+            start = block * source.block_words
+            end = source.size if block == source.blocks - 1 else start + source.block_words
+            line = lines[source.number]
+            for at in range(start, end):
+                taken[line[at]] += 1
+                if turn == 0 and (at == 0 or line[at - 1] != line[at]):
+                    first[line[at]] = position
+    return taken, first
+
+
+def test_mix_equals_reading_slot_by_slot(spark, monkeypatch):
     monkeypatch.setattr(mixing, "PIECE_ROWS", 40)
     rng = np.random.default_rng(10)
     rows = [(int(i), ["a", "b", "c", None][min(3, i % 7)], int(rng.integers(0, 900))) for i in range(400)] + [(1, "b", 50), (1, "b", 50), (None, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
     got = mixing.taken_words(spark, docs).collect()
-    assert len(got) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in got)
-    taken, target = Counter(), {}
+    assert len(got) == len(rows) and all(0 <= r.taken <= 3 * r["size"] for r in got)
+    total, target = Counter(), {}
     for r in got:
-        taken[r.source] += r.taken
+        total[r.source] += r.taken
         target[r.source] = r.target
-    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
-    assert Counter(map(tuple, got)) == Counter(map(tuple, mixing.taken_words(spark, docs).collect()))
-    sources = mixing.plan_sources(docs, block_words=64)
+    assert all(abs(total[s] - target[s]) <= 0.005 * target[s] for s in target)
+    sources = mixing.plan_sources(docs)
+    placed = mixing.placed(docs, sources).collect()
+    taken, first = plain_mix(placed, sources)
+    expected = Counter((r.doc_id, r["size"], taken[i], first.get(i)) for i, r in enumerate(placed))
+    assert Counter((r.doc_id, r["size"], r.taken, r.first_slot) for r in got) == expected
+    assert mixing.taken_words(spark, docs.limit(0)).count() == 0
+
     slots = mixing.schedule(spark, sources).orderBy("position").collect()
-    assert Counter(r.number for r in slots) == {s.number: s.slots for s in sources if s.slots}
     half = Counter(r.number for r in slots[:len(slots) // 2])
     assert all(abs(half[s.number] - s.slots / 2) <= 5 for s in sources)
-    assert mixing.taken_words(spark, docs.limit(0)).count() == 0
+    monkeypatch.setattr(mixing, "_GOLDEN", np.uint64(0))
+    assert Counter((r.doc_id, r["size"], r.taken, r.first_slot) for r in mixing.taken_words(spark, docs).collect()) != expected
+
+
+def test_mixed_documents_keep_the_order_of_the_mix(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "ab"[i % 3 == 0], f"{i} " * 40) for i in range(300)] + [(7, "a", "7 " * 40)],
+                                 "doc_id long, source string, text string")
+    counts = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    reads = {r.doc_id: r for r in mixing.taken_words(spark, counts).collect()}
+    mixing.mix_documents(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    rows = spark.read.parquet(f"{tmp_path}/mixed").select("*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"))
+    seen = list(dict.fromkeys(r.doc_id for r in sorted(rows.collect(), key=lambda r: (r.file, r.at)) if r.doc_id != 7))
+    assert len(seen) > 150 and seen == sorted(seen, key=lambda i: reads[i].first_slot)
 
 
 def test_shards_are_balanced_and_gapless(spark, monkeypatch):
