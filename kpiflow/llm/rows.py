@@ -77,20 +77,23 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
 
 
 def connected(edges: DataFrame) -> DataFrame:
-    """The smallest node that each node can reach: columns node, root, for every node with an edge.
+    """A common root for all nodes that can reach each other: columns node, root, for every node with an edge.
 
-    ``edges`` has the columns a and b. Each pass gives a node the smallest label among itself and its
-    neighbours, then the label of that label; passes double the distance covered.
+    ``edges`` has the columns a and b; the root is one of the nodes. Each pass merges every node into the smallest
+    among itself and its neighbours and keeps only edges between different merged nodes, so passes soon get small.
     """
-    both = reuse(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
-    labels = reuse(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")))
+    edges, roots = reuse(edges.select("a", "b").where("a <> b").distinct()), None
     while True:
-        near = (both.join(labels, both.b == labels.node).groupBy(F.col("a").alias("node"))
-                .agg(F.min("root").alias("near")))
-        lower = labels.join(near, "node").select("node", "root", F.least("root", "near").alias("low"))
-        jump = labels.select(F.col("node").alias("low"), F.col("root").alias("far"))
-        stepped = reuse(lower.join(jump, "low", "left")
-                        .select("node", F.least("low", "far").alias("root"), (F.least("low", "far") < F.col("root")).alias("moved")))
-        labels = stepped.select("node", "root")
-        if not stepped.where("moved").limit(1).count():
-            return labels
+        ends = F.explode(F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), F.col("a").alias("b"))))
+        merged = (edges.select(ends.alias("end")).groupBy("end.node").agg(F.min("end.b").alias("low"))
+                  .select("node", F.least("node", "low").alias("root")))
+        if roots is None:
+            roots = merged
+        else:
+            onward = merged.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            roots = roots.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        into = [merged.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in "ab"]
+        edges = reuse(edges.join(into[0], "a").join(into[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+                      .where("a <> b").distinct())
+        if not edges.limit(1).count():
+            return reuse(roots)
