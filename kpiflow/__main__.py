@@ -12,10 +12,10 @@ import inspect
 import json
 import sys
 
-from kpiflow.plans import (archive_metrics, chain, documents, inventory, maintenance, messages, network, returns, social,
+from kpiflow.plans import (archive_metrics, audits, chain, documents, inventory, maintenance, messages, network, returns, social,
                            streams, transfers)
 
-MODULES = [inventory, chain, transfers, documents, social, messages, archive_metrics, network, returns, maintenance, streams]
+MODULES = [inventory, chain, transfers, documents, social, messages, archive_metrics, network, returns, audits, maintenance, streams]
 
 
 def jobs() -> dict:

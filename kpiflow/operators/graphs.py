@@ -55,3 +55,39 @@ def rank_by_followers(links: DataFrame, damping: float = 0.85, tolerance: float
         ranks = reuse(ranks)
     total = ranks.agg(F.sum("rank").alias("total"))
     return ranks.join(F.broadcast(total)).select("node", (F.col("rank") / F.col("total")).alias("rank"))
+
+
+def circles_of_three(legs: DataFrame, by: str, sums: list[str]) -> DataFrame:
+    """Circles source -> target -> third -> source within each value of ``by``: by, node_1 to node_3 and ``sums``.
+
+    ``legs`` has one row per ``by``, source and target; the columns ``sums`` are added up over a circle's three legs.
+    node_1 is the smallest; a circle in the other direction is one of its own.
+
+    Two nodes count as a pair whatever the direction, and each pair hangs on the one with fewer partners. A node
+    then has few pairs, even the busiest, whose partners hold them instead; only these are matched with each other.
+    """
+    there = F.col("source") < F.col("target")
+    legs = legs.where("source <> target")
+    leg = F.struct(*sums)
+    pairs = reuse(legs.groupBy(by, F.least("source", "target").alias("u"), F.greatest("source", "target").alias("v")).agg(
+        F.max(F.when(there, leg)).alias("out"), F.max(F.when(~there, leg)).alias("back")))
+    partners = pairs.select(by, F.explode(F.array("u", "v")).alias("node")).groupBy(by, "node").agg(F.count("*").alias("n"))
+    for end in "uv":
+        pairs = pairs.join(partners.select(by, F.col("node").alias(end), F.struct("n", "node").alias(f"{end}_rank")), [by, end])
+    turn = F.col("u_rank") > F.col("v_rank")
+    hung = reuse(pairs.select(by, *[F.when(turn, F.col(b)).otherwise(F.col(a)).alias(name) for name, a, b in (
+        ("low", "u_rank", "v_rank"), ("high", "v_rank", "u_rank"), ("up", "out", "back"), ("down", "back", "out"))]))
+
+    def side(*names: str) -> DataFrame:
+        return hung.select(by, *[F.col(c).alias(n) for c, n in zip(("low", "high", "up", "down"), names)])
+
+    # a hangs below b and c, and b below c.
+    corners = side("a", "b", "ab", "ba").join(side("a", "c", "ac", "ca"), [by, "a"]).where(
+        (F.col("b") < F.col("c")) & ((F.col("ab").isNotNull() & F.col("ca").isNotNull()) | (F.col("ac").isNotNull() & F.col("ba").isNotNull())))
+    closed = corners.join(side("b", "c", "bc", "cb"), [by, "b", "c"])
+    ways = F.array(*[F.struct(F.array(*[F.col(f"{n}.node") for n in way]).alias("nodes"), F.array(*[F.col(x) for x in steps]).alias("legs"))
+                     for way, steps in (("abc", ("ab", "bc", "ca")), ("acb", ("ac", "cb", "ba")))])
+    circles = closed.select(by, F.explode(ways).alias("way")).select(by, "way.*").where(F.forall("legs", lambda x: x.isNotNull()))
+    first = F.array_position("nodes", F.array_min("nodes")).cast("int") - 1
+    return circles.select(by, *[F.get("nodes", (first + i) % 3).alias(f"node_{i + 1}") for i in range(3)],
+                          *[(F.get("legs", F.lit(0))[c] + F.get("legs", F.lit(1))[c] + F.get("legs", F.lit(2))[c]).alias(c) for c in sums])

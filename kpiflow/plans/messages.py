@@ -18,6 +18,7 @@ from kpiflow.functions import times as T
 from kpiflow.operators import resample as R
 from kpiflow.operators import search as S
 from kpiflow.operators import sentiment as SE
+from kpiflow.operators.bursts import bursts
 from kpiflow.operators.sequences import (check_rolling_window, global_positions, in_ranges, next_in_series,
                                          rolling_mean_dense)
 from kpiflow.plans.common import most_frequent, reuse, scalar
@@ -279,10 +280,25 @@ def author_estimates(messages: DataFrame, log_buckets: int = 14) -> DataFrame:
     return messages.groupBy("day").agg(F.count(F.lit(1)).alias("message_count"), authors.cast("double").alias("approx_authors"))
 
 
+def topic_bursts(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame:
+    """When each search term was suddenly talked about: first and last hour, statuses and strength of every burst."""
+    msgs = _messages(spark, root, ["created_at", "query"]).where("created_utc IS NOT NULL")
+    hour = F.floor(T.ntz_to_epoch_micros("created_utc") / F.lit(3_600_000_000))
+    hourly = msgs.groupBy(F.col("query").alias("topic"), hour.alias("hour")).agg(F.count("*").alias("n"))
+    found = bursts(hourly, "topic", factor)
+    return found.select("topic", *[T.seconds_to_ntz(F.col(c) * 3600).alias(f"burst_{end}") for c, end in (("first", "start"), ("last", "end"))],
+                        F.col("events").alias("message_count"), "strength")
+
+
+def arrival_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each status with the seconds to the next one of the whole archive (gap_seconds)."""
+    msgs = _messages(spark, root, ["created_at"]).where(F.col("created_utc").isNotNull())
+    return _arrival_gaps(msgs.select("message_ID", "created_utc"))
+
+
 def approx_arrival_gap_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per UTC day: count and approximate 50th, 90th and 99th percentiles of the gaps to the next status."""
-    msgs = _messages(spark, root, ["created_at"]).where(F.col("created_utc").isNotNull())
-    gaps = _arrival_gaps(msgs.select("message_ID", "created_utc"))
+    gaps = arrival_gaps(spark, root)
     q = F.percentile_approx("gap_seconds", [0.5, 0.9, 0.99], accuracy)
     daily = gaps.groupBy(F.to_date("created_utc").alias("day")).agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q"))
     return daily.select("day", "n_gaps", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
