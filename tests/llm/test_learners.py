@@ -52,6 +52,34 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     assert toxicity.score("anything", empty) < 0.01
 
 
+def test_toxicity_risk_and_gradient_equal_a_direct_calculation(spark):
+    rows = made_up_posts(60)
+    docs = spark.createDataFrame([(t, i % 8 == 0) for i, t, _ in rows] + [(None, False), ("", True)], "text string, confirmed boolean")
+    known = np.unique(np.concatenate([toxicity.features(t) for _, t, _ in rows[:3]]))
+    weights = np.random.default_rng(6).normal(size=len(known) + 1)
+
+    def direct(x):
+        missed, harmless = 0.0, 0.0
+        for r in docs.collect():
+            found = set(toxicity.features(r.text).tolist())
+            z = x[-1] + sum(w for f, w in zip(known.tolist(), x) if f in found) * (100 / max(len(found), 1)) ** 0.5
+            harmless += np.log1p(np.exp(z)) / 62 - r.confirmed * 0.25 * np.log1p(np.exp(z)) / 9
+            missed += r.confirmed * 3 * 0.25 * np.log1p(np.exp(-z)) / 9
+        return missed, harmless
+    missed, harmless, slope = toxicity.risk(toxicity.narrowed(docs.repartition(3), known), weights, 9, 62, 0.25, 3.0)
+    assert (missed, harmless) == pytest.approx(direct(weights), abs=1e-9)
+    for i in (0, 17, len(known)):
+        nudge = np.eye(len(weights))[i] * 1e-5
+        assert slope[i] == pytest.approx((sum(direct(weights + nudge)) - sum(direct(weights - nudge))) / 2e-5, abs=1e-5)
+
+
+def test_toxicity_features_come_from_all_texts(spark):
+    """Made-up texts: a word that marks 8 of 40 toxic examples is found, one that is as common elsewhere is not."""
+    made = [(f"common{' raremark' if i < 8 else ''}{' everywhere' if i % 2 else ''}", i < 40) for i in range(2000)]
+    found = toxicity.telling_features(spark.createDataFrame(made, "text string, confirmed boolean"), 40, 2000, 4.0)
+    assert found.tolist() == toxicity.features("raremark").tolist()
+
+
 def test_importance_resampling_draws_the_wanted_kind(spark):
     rng = np.random.default_rng(2)
     good = [(i, " ".join(f"w{j}" for j in rng.integers(0, 200, 40)), "n") for i in range(300)]
