@@ -190,7 +190,8 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 20_000, cost: flo
     if not size["confirmed"]:
         return Model(np.zeros(0, np.uint64), np.zeros(0), bias)
     known = telling_features(marked, size["confirmed"], size["texts"], least_sigmas)
-    rows = reuse(narrowed(marked, known))
+    # One task per core, each adding up its own rows, so that the sums to combine do not grow with the corpus.
+    rows = reuse(narrowed(marked, known)).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     found = minimise(lambda x: risk(rows, x, size["confirmed"], size["texts"], prior, cost),
                      np.append(np.zeros(len(known)), bias), decay, passes)
     return Model(known, found[:-1], float(found[-1]))
