@@ -13,9 +13,9 @@ import json
 import sys
 
 from kpiflow.plans import (archive_metrics, audits, chain, documents, inventory, maintenance, messages, network, returns, social,
-                           streams, transfers)
+                           streams, transfers, warehouse)
 
-MODULES = [inventory, chain, transfers, documents, social, messages, archive_metrics, network, returns, audits, maintenance, streams]
+MODULES = [inventory, chain, transfers, warehouse, documents, social, messages, archive_metrics, network, returns, audits, maintenance, streams]
 
 
 def jobs() -> dict:
