@@ -44,12 +44,14 @@ def document_words(doc_id: int | None, text: str | None, thin_out: int = 0) -> C
     words = Counter(re.findall(LETTERS, lower_ascii(text or "")))
     if thin_out:
         start = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode())
-        for word in list(words):
+        shortened = []
+        for word in words:
             code = zlib.crc32(word.encode(), start)
             if code % thin_out == 0:
-                at = code % len(word)
-                n = words.pop(word)
-                words[word[:at] + word[at + 1:]] += n
+                shortened.append((word, code % len(word)))
+        # Taken out before any is put back: what is left of one run may be another run of the text.
+        for word, at, n in [(word, at, words.pop(word)) for word, at in shortened]:
+            words[word[:at] + word[at + 1:]] += n
     return words
 
 

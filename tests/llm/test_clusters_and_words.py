@@ -96,6 +96,18 @@ def test_thinned_out_words_lose_one_character(spark):
     assert got == expected and len(got) > 2
 
 
+def test_a_run_loses_one_character_only():
+    """What is left of a shortened run may equal another run that is shortened too; both lose one character."""
+    runs = ["a" * n for n in range(12, 1, -1)]
+    for doc_id in range(50):
+        expected = {}
+        for run in runs:
+            code = zlib.crc32(f"{doc_id}:{run}".encode())
+            word = run[1:] if code % 2 == 0 else run
+            expected[word] = expected.get(word, 0) + 1
+        assert spelling.document_words(doc_id, " ".join(runs), thin_out=2) == expected
+
+
 def made_up_text(rng, syllables, length):
     return " ".join("".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(length))
 
