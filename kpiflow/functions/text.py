@@ -29,8 +29,8 @@ def word_tokens(text) -> Column:
     return F.transform(F.regexp_extract_all(_c(text), F.lit(TOKEN_REGEX), 0), lambda t: F.lower(t))
 
 
-def topic_terms(topic: str) -> Column:
-    """Lower-cased terms of a topic written as words separated by commas or spaces."""
+def topic_terms(topic: str | Column) -> Column:
+    """Lower-cased terms of a topic (a value or a column) written as words separated by commas or spaces."""
     parts = F.split(F.lower(F.lit(topic)), TERM_SEPARATOR_REGEX)
     return F.filter(parts, lambda t: t != F.lit(""))
 
@@ -40,13 +40,7 @@ def matches_topic(text, topic: str) -> Column:
 
     A topic without terms matches nothing; a null text never matches.
     """
-    return tokens_match_topic(word_tokens(text), topic)
-
-
-def tokens_match_topic(tokens, topic: str) -> Column:
-    """:func:`matches_topic` on an already tokenised text (so several topics share one tokenisation)."""
-    tokens = _c(tokens)
-    terms = topic_terms(topic)
+    tokens, terms = word_tokens(text), topic_terms(topic)
     hit = F.forall(terms, lambda t: F.array_contains(tokens, t))
     return F.coalesce((F.size(terms) > 0) & hit, F.lit(False))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,21 @@ def search_messages(messages: DataFrame, topic: str, since=None, text: str = "me
     return out
 
 
+def tag_topics(messages: DataFrame, topics: Sequence[str], text: str = "message_text", tags: str = "_topics") -> DataFrame:
+    """Messages that match at least one of ``topics``, with all they match in the array ``tags``.
+
+    A text's distinct tokens are looked up in one table of all topics' terms, so the work per text does not grow
+    with the number of topics. Rows must differ in some column.
+    """
+    terms = F.array_distinct(X.topic_terms(F.col("topic")))
+    wanted = (messages.sparkSession.range(1).select(F.explode(F.lit(list(topics)).cast("array<string>")).alias("topic")).distinct()
+              .select(F.col("topic").alias("_topic"), F.size(terms).alias("_terms"), F.explode(terms).alias("_term")))
+    tokens = messages.withColumn("_term", F.explode(F.array_distinct(X.word_tokens(text))))
+    found = tokens.join(wanted, "_term").groupBy(*messages.columns, "_topic", "_terms").agg(F.count("*").alias("_found"))
+    return (found.where("_found = _terms").groupBy(*messages.columns)
+            .agg(F.array_sort(F.collect_list("_topic")).alias(tags)))
+
+
 def newest(messages: DataFrame, n: int | None, ts: str = "created_utc", key: str = "message_ID",
            rank: str = "rank") -> DataFrame:
     """The ``n`` newest rows by (time, id) descending with ``rank`` 1 for the newest.

@@ -246,12 +246,7 @@ def topic_comparison_sentiment(spark: SparkSession, root: str, topics: Sequence[
     """Sentiment timelines for several topics (by default every search term) on one bucket grid, one series each."""
     topics = list(topics) if topics is not None else search_terms(spark, root)
     msgs = _messages(spark, root).where(F.col("created_utc").isNotNull() & F.col("message_text").isNotNull())
-    # Tokenise each text once and test every topic against the same tokens.
-    msgs = msgs.select("message_ID", "created_utc", "message_text", X.word_tokens(F.col("message_text")).alias("_tokens"))
-    labels = F.filter(F.array(*[F.when(X.tokens_match_topic("_tokens", t), F.lit(t)) for t in topics]),
-                      lambda x: x.isNotNull())
-    tagged = reuse(msgs.select("message_ID", "created_utc", "message_text", labels.alias("_topics"))
-                   .where(F.size("_topics") > 0))
+    tagged = reuse(S.tag_topics(msgs.select("message_ID", "created_utc", "message_text"), topics))
     scored = SE.score_texts(tagged, _lexicon(spark, root), carry=["created_utc", "_topics"])
     per_topic = scored.select(F.explode("_topics").alias("topic"), "message_ID", "created_utc", "pos", "neg", "neu")
     origin = R.origin_of(tagged, "created_utc")

@@ -240,3 +240,19 @@ def test_correlation_of_a_metric_that_never_changes_is_null(spark, small, tmp_pa
     assert got["flat", "tw_positive"].n == 40 and got["flat", "tw_positive"].correlation is None
     assert not got["flat", "tw_positive"].significant
     assert got["flat", "tw_neutral"].correlation == 1.0 and got["flat", "tw_neutral"].significant
+
+
+def test_topics_are_looked_up_in_one_pass_over_the_tokens(spark):
+    texts = ["Solar power, now!", "power to the SOLAR roof", "solar", "Élan7 vital", "", None, "solar"]
+    messages = spark.createDataFrame(list(enumerate(texts)), "id long, message_text string")
+    topics = ["solar", "solar power", "Solar,\u00a0POWER solar", "élan7", "elan7", ", ", "", "solar"]
+    got = {r.id: r._topics for r in S.tag_topics(messages, topics).collect()}
+    both = ["Solar,\u00a0POWER solar", "solar", "solar power"]
+    assert got == {0: both, 1: both, 2: ["solar"], 3: ["élan7"], 6: ["solar"]}
+    assert S.tag_topics(messages, []).collect() == []
+
+    def passes(n):
+        plan = S.tag_topics(messages, [f"topic {i}" for i in range(n)])._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("regexp_extract_all")
+
+    assert passes(200) == passes(1)
