@@ -6,6 +6,8 @@
    threshold falls below a tolerance (BayesLSH, Satuluri and Parthasarathy, 2012).
 3. What remains joins classes into clusters. Pairs within a cluster are pruned the same way and then verified on
    their exact shingle sets.
+4. Within each group, all pairs are then compared exactly to count the links of every document. Tiles of the group
+   multiply tables of the shingles that several texts share, and return one number per class.
 
 Buckets and clusters of any size are dealt to blocks, each compared within itself. That connects nearly all members
 of a large group, since each has many near copies. The group is dealt anew while it helps; then the members still
@@ -35,6 +37,10 @@ STEP = 25
 BLOCK = 256
 #: Most times a large group is dealt to blocks before the rest is compared with all.
 DEALS = 3
+#: Most classes of a group, and bytes of their shingles, on one side of a tile when links are counted.
+TILE, TILE_BYTES = 4096, 64_000_000
+#: Shingles, and classes of the first side, that one step of a tile takes.
+TILE_STEP = 1024
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, HASHES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -213,20 +219,76 @@ def _link_groups(members: DataFrame, group: str, about: DataFrame, compare) -> t
     return compared(waiting.unionByName(passing))[:2]
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+def shared_shingles(items: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each class of ``first`` shares with each of ``second``, both given as places in ``items``."""
+    _, codes, counts = np.unique(np.concatenate(items), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(items)), [len(x) for x in items])
+    # A shingle of a single class is shared with none.
+    rows, codes = rows[counts[codes] > 1], (np.cumsum(counts > 1) - 1)[codes[counts[codes] > 1]]
+    order = np.argsort(codes, kind="stable")
+    rows, codes = rows[order], codes[order]
+    shared = np.zeros((len(first), len(second)), np.float32)
+    for low in range(0, int(codes[-1]) + 1 if len(codes) else 0, TILE_STEP):
+        a, b = np.searchsorted(codes, (low, low + TILE_STEP))
+        has = np.zeros((len(items), codes[b - 1] - low + 1), np.float32)
+        has[rows[a:b], codes[a:b] - low] = 1
+        across = has[second].T
+        for at in range(0, len(first), TILE_STEP):
+            shared[at:at + TILE_STEP] += has[first[at:at + TILE_STEP]] @ across
+    return shared
+
+
+def _link_counts(groups: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Columns class and others: with how many documents of other classes in its group a class is linked.
+
+    ``groups`` has the columns root, class and copies (documents of the class), ``items`` class and packed shingles.
+    """
+    def count(tile: dict[str, np.ndarray]) -> list[tuple]:
+        first, second = np.flatnonzero(tile["side"] == 0), np.flatnonzero(tile["side"] == 1)
+        same = tile["first"][0] == tile["second"][0]
+        if same:
+            second = first
+        if not len(first) or not len(second):
+            return []
+        items, copies = [np.frombuffer(x, np.uint64) for x in tile["items"]], tile["copies"]
+        sizes, others = np.array([len(x) for x in items]), np.zeros(len(items), np.int64)
+        shared = shared_shingles(items, first, second)
+        for at in range(0, len(first), TILE_STEP):
+            part = first[at:at + TILE_STEP]
+            both = shared[at:at + TILE_STEP].astype(np.float64)
+            linked = both / (sizes[part, None] + sizes[second] - both) >= threshold
+            if same:
+                linked &= part[:, None] != second
+            else:
+                others[second] += copies[part] @ linked
+            others[part] += linked @ copies[second]
+        return [(tile["class"][i], int(others[i])) for i in np.flatnonzero(others)]
+
+    rows = reuse(groups.join(items, "class"))
+    sizes = rows.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / TILE, F.sum(F.length("items")) / TILE_BYTES)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64(F.lit("count"), "class"), F.col("blocks")).cast("int")
+    tiles = (rows.join(sizes, "root").withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+             .select("root", "class", "copies", "items", F.least("own", "other").alias("first"),
+                     F.greatest("own", "other").alias("second"), (F.col("own") > F.col("other")).cast("int").alias("side")))
+    return (map_runs(tiles, ["root", "first", "second"], count, "class long, others long")
+            .groupBy("class").agg(F.sum("others").alias("others")))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6, count_links: bool = True) -> DataFrame:
     """Groups of documents connected by links of at least ``threshold`` similarity.
 
     ``docs`` has doc_id, text and the row key of ``with_row_key``. Returns every row without its text, with
     ``class_id`` (smallest id among documents with the same shingles), ``group_id`` (smallest id of the group),
     ``near_id`` (class_id of a similar text with other shingles that connects it to its group; null if there is none),
-    ``similarity`` (to that text) and ``group`` (a number of the group). Fewer than five words make one shingle. A text
-    without words is similar to nothing: its group is null and its own id stands in for class_id and group_id.
+    ``similarity`` (to that text), ``group`` (a number of the group) and, with ``count_links``, ``links`` (number of all
+    other documents at least that similar, copies included). Fewer than five words make one shingle. A text without
+    words is similar to nothing: its group is null and its own id stands in for class_id and group_id.
     """
     bounds = least_matches(threshold, tolerance)
     read = reuse(shingle_classes(docs))
     known = read.where("class IS NOT NULL")
     classes = reuse(known.groupBy("class").agg(
-        F.min("doc_id").alias("class_id"), F.min(F.struct(*ROW_KEY)).alias("row"),
+        F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("row"),
         F.first("signature").alias("signature"), F.first("bands").alias("bands")))
 
     buckets = classes.select("class", F.explode("bands").alias("bucket"))
@@ -244,24 +306,31 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     # One document of each clustered class is read again for its exact shingles.
     chosen = reuse(clusters.join(classes, "class").select("class", "row.*"))
     items = docs.join(broadcast_if_small(chosen), ROW_KEY).select("class", packed("text").alias("items")).dropDuplicates(["class"])
-    links, roots = _link_groups(clusters, "cluster", reuse(items.join(signatures, "class")), _comparison(bounds, threshold))
+    members = reuse(items.join(signatures, "class"))
+    links, roots = _link_groups(clusters, "cluster", members, _comparison(bounds, threshold))
+    roots = roots.withColumnRenamed("node", "class")
 
     ends = F.array(F.struct(F.col("a").alias("class"), F.col("b").alias("near")), F.struct(F.col("b").alias("class"), F.col("a").alias("near")))
     near = (links.select(F.explode(ends).alias("end"), "similarity").groupBy("end.class")
             .agg(F.max(F.struct("similarity", "end.near")).alias("best")).select("class", "best.*")
             .join(classes.select(F.col("class").alias("near"), F.col("class_id").alias("near_id")), "near").drop("near"))
-    named = (classes.select("class", "class_id").join(roots.withColumnRenamed("node", "class"), "class", "left").join(near, "class", "left")
+    named = (classes.select("class", "class_id", "copies").join(roots, "class", "left").join(near, "class", "left")
              .withColumn("group", F.coalesce("root", "class")).drop("root"))
-    groups = named.groupBy("group").agg(F.min("class_id").alias("group_id"))
-    named = reuse(named.join(groups, "group").select("class", "class_id", "group_id", "near_id", "similarity", "group"))
     own = {c: F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col(c)) for c in ("class_id", "group_id")}
+    counted = []
+    if count_links:
+        others = _link_counts(roots.join(classes.select("class", "copies"), "class"), members.select("class", "items"), threshold)
+        named = named.join(others, "class", "left").withColumn("links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+        own["links"], counted = F.coalesce("links", F.lit(0)), ["links"]
+    groups = named.groupBy("group").agg(F.min("class_id").alias("group_id"))
+    named = reuse(named.join(groups, "group").select("class", "class_id", "group_id", "near_id", "similarity", "group", *counted))
     return read.drop("signature", "bands").join(named, "class", "left").drop("class").withColumns(own)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the one with the smallest id stays."""
     keyed = with_row_key(docs).select("doc_id", "text", *ROW_KEY)
-    found = near_duplicates(keyed)
+    found = near_duplicates(keyed, count_links=False)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)).alias("kept")
     kept = found.where("group IS NOT NULL").groupBy("group").agg(first).select("kept._row_a", "kept._row_b", F.lit(1).alias("copies"))
     empty = found.where("group IS NULL").groupBy(*ROW_KEY).agg(F.count("*").cast("int").alias("copies"))
@@ -269,6 +338,6 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Near duplicates among all documents, one row each: doc_id, class_id, group_id, near_id and similarity."""
+    """Near duplicates among all documents, one row each: doc_id, class_id, group_id, near_id, similarity and links."""
     docs = with_row_key(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    return near_duplicates(docs).select("doc_id", "class_id", "group_id", "near_id", "similarity")
+    return near_duplicates(docs).select("doc_id", "class_id", "group_id", "near_id", "similarity", "links")

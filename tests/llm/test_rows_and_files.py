@@ -28,6 +28,7 @@ def texts(n, seed, length=60):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, deals):
     monkeypatch.setattr(similar, "BLOCK", 3)
     monkeypatch.setattr(similar, "DEALS", deals)
+    monkeypatch.setattr(similar, "TILE", deals)
     base, rows = texts(12, 5), []
     rng = np.random.default_rng(6)
     for b in base:
@@ -52,16 +53,27 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, deals):
             group |= new
             todo += new
         others = {j for j in near[i] if sets[j] != sets[i]}
+        assert got[i].links == len(near[i])
         assert got[i].group_id == min(group) and (got[i].near_id is None) == (not others)
         if others:
             shared, both = sets[i] & sets[got[i].near_id], sets[i] | sets[got[i].near_id]
             assert got[i].near_id in others and got[i].similarity == pytest.approx(len(shared) / len(both))
         same = [j for j in range(len(rows)) if sets[j] == sets[i]]
         assert got[i].class_id == (min(same) if sets[i] else i)
-    assert len(got) == len(rows) + 1 and got[None].near_id is None
+    assert len(got) == len(rows) + 1 and got[None].near_id is None and got[None].links == 0
     assert similar.near_duplicates(with_row_key(docs.limit(0))).count() == 0
 
 
+def test_shared_shingles_in_steps(monkeypatch):
+    monkeypatch.setattr(similar, "TILE_STEP", 3)
+    rng = np.random.default_rng(15)
+    items = [np.unique(rng.integers(0, 40, n)).astype(np.uint64) for n in rng.integers(1, 30, 20)]
+    first, second = np.arange(0, 20, 2), np.arange(1, 20, 2)
+    expected = [[len(set(items[i].tolist()) & set(items[j].tolist())) for j in second] for i in first]
+    assert similar.shared_shingles(items, first, second).tolist() == expected
+    assert similar.shared_shingles([items[0][:0] + 1, items[1][:1]], first[:1], second[:1]).tolist() == [[0]]
+
+
 def test_rows_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
     moved = []
 
